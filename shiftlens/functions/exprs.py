@@ -12,6 +12,21 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Money and user counts are summed as exact decimals, so a sum does not depend on the
+# order in which partitions combine; the result is converted back to a double.
+EXACT = "decimal(38,9)"
+
+
+def exact(c: Column | str) -> Column:
+    """A double measure as an exact decimal for summing."""
+    return col(c).cast(EXACT)
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Order-independent sum of a double measure, as a double (NULL if all inputs are NULL)."""
+    return F.sum(exact(c)).cast("double")
+
+
 def ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double; NULL when den is 0 or NULL."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))

@@ -32,7 +32,7 @@ from shiftlens.config import (
     TOP_MEMBERS,
     Periods,
 )
-from shiftlens.functions.exprs import pct_change, per_mille, ratio, round_half_away
+from shiftlens.functions.exprs import exact, exact_sum, pct_change, per_mille, ratio, round_half_away
 
 UNKNOWN = "(unknown)"
 # Which fact table carries each kind of member.
@@ -129,11 +129,13 @@ def campaign_map(top: DataFrame, campaigns_unified: DataFrame, bounded: bool = T
     ).distinct()
 
 
-def _period_sums(prefix_measures: tuple[str, ...]) -> list[Column]:
+def _period_sums(measures: tuple[str, ...]) -> list[Column]:
+    """Partial period sums; spend stays an exact decimal until the final aggregate."""
     out = []
-    for m in prefix_measures:
-        out.append(F.sum(F.when(F.col("period") == PREVIOUS, F.col(m))).alias(f"prev_{m}"))
-        out.append(F.sum(F.when(F.col("period") == CURRENT, F.col(m))).alias(f"curr_{m}"))
+    for m in measures:
+        value = exact(m) if m == "spend" else F.col(m)
+        out.append(F.sum(F.when(F.col("period") == PREVIOUS, value)).alias(f"prev_{m}"))
+        out.append(F.sum(F.when(F.col("period") == CURRENT, value)).alias(f"curr_{m}"))
     return out
 
 
@@ -165,9 +167,11 @@ def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, period
     joined = pre.join(cmap, pre["title"] == cmap["campaign_name"], "inner")
     sums = []
     for m in MEASURES:
-        zero = F.lit(0.0) if m == "spend" else F.lit(0).cast("long")
         for p in ("prev", "curr"):
-            sums.append(F.coalesce(F.sum(f"{p}_{m}"), zero).alias(f"{p}_{m}"))
+            if m == "spend":
+                sums.append(F.coalesce(F.sum(f"{p}_{m}").cast("double"), F.lit(0.0)).alias(f"{p}_{m}"))
+            else:
+                sums.append(F.coalesce(F.sum(f"{p}_{m}"), F.lit(0).cast("long")).alias(f"{p}_{m}"))
     return joined.groupBy("detail_type", "segment_key", *SEGMENT, *DIMS).agg(*sums)
 
 
@@ -184,7 +188,7 @@ def spend_share(df: DataFrame, bounded: bool = True) -> DataFrame:
     """
     keys = ["detail_type", *SEGMENT]
     totals = df.groupBy(*keys).agg(
-        F.sum("prev_spend").alias("_prev_total"), F.sum("curr_spend").alias("_curr_total")
+        exact_sum("prev_spend").alias("_prev_total"), exact_sum("curr_spend").alias("_curr_total")
     )
     if bounded:
         totals = F.broadcast(totals)
@@ -276,8 +280,8 @@ def event_rollup(campaign_rows: DataFrame) -> DataFrame:
     ).otherwise(F.col("dim_sub"))
     grouped = campaign_rows.withColumn("event", event).groupBy(*SEGMENT, "event").agg(
         F.min("member_rank").alias("event_rank"),
-        F.sum(F.coalesce(F.col("prev_spend"), F.lit(0.0))).alias("prev_spend"),
-        F.sum(F.coalesce(F.col("curr_spend"), F.lit(0.0))).alias("curr_spend"),
+        exact_sum(F.coalesce(F.col("prev_spend"), F.lit(0.0))).alias("prev_spend"),
+        exact_sum(F.coalesce(F.col("curr_spend"), F.lit(0.0))).alias("curr_spend"),
         F.sum(F.coalesce(F.col("prev_installs"), F.lit(0))).cast("long").alias("prev_installs"),
         F.sum(F.coalesce(F.col("curr_installs"), F.lit(0))).cast("long").alias("curr_installs"),
     )
@@ -285,7 +289,7 @@ def event_rollup(campaign_rows: DataFrame) -> DataFrame:
     zero = F.lit(0.0)
 
     def share(p: str) -> Column:
-        return F.coalesce(F.lit(100.0) * ratio(f"{p}_spend", F.sum(f"{p}_spend").over(seg)), zero)
+        return F.coalesce(F.lit(100.0) * ratio(f"{p}_spend", F.sum(exact(f"{p}_spend")).over(seg)), zero)
 
     def cpi(p: str) -> Column:
         return F.coalesce(ratio(f"{p}_spend", f"{p}_installs"), zero)

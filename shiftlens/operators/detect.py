@@ -18,7 +18,7 @@ from shiftlens.config import (
     TOP_SEGMENTS,
     Periods,
 )
-from shiftlens.functions.exprs import pct_change, ratio, round_half_away, segment_key
+from shiftlens.functions.exprs import exact_sum, pct_change, ratio, round_half_away, segment_key
 from shiftlens.sources.unify import region_daily_unified
 
 FLAG_COLUMNS = (
@@ -38,7 +38,7 @@ FLAG_DIGITS = {
 
 def period_sum(measure: str, period: str) -> F.Column:
     """Sum of a measure over one period's rows; NULL adds nothing and an absent period is 0."""
-    return F.coalesce(F.sum(F.when(F.col("period") == period, F.col(measure))), F.lit(0.0))
+    return F.coalesce(exact_sum(F.when(F.col("period") == period, F.col(measure))), F.lit(0.0))
 
 
 def segment_metrics(df: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def eligible_segments(totals: DataFrame) -> DataFrame:
     return totals.filter(F.col("eligible")).select(*METRIC_COLUMNS)
 
 
-def flag_segments(eligible: DataFrame, threshold: float = CHANGE_PCT) -> DataFrame:
+def flag_segments(eligible: DataFrame, threshold: float = CHANGE_PCT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep segments whose CPI or DNU moved by threshold percent or more (tested unrounded),
-    and label the trigger and direction."""
+    and label the trigger and direction. `keep` names extra leading columns to carry."""
     cpi, dnu = F.col("cpi_chg_pct"), F.col("dnu_chg_pct")
     cpi_moved, dnu_moved = F.abs(cpi) >= threshold, F.abs(dnu) >= threshold
     return (
@@ -99,7 +99,7 @@ def flag_segments(eligible: DataFrame, threshold: float = CHANGE_PCT) -> DataFra
             .when(dnu >= threshold, F.lit("dnu_up"))
             .otherwise(F.lit("dnu_down")),
         )
-        .select(*FLAG_COLUMNS)
+        .select(*keep, *FLAG_COLUMNS)
     )
 
 

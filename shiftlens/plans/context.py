@@ -98,3 +98,13 @@ class Report:
     @cached_property
     def events(self) -> DataFrame:
         return breakdown.event_rollup(self.kind_details("campaign"))
+
+    def use(self, **frames: DataFrame) -> "Report":
+        """Replace derived frames (e.g. flags, details) with tables already written and read back,
+        so later results build on stored data instead of recomputing the whole lineage."""
+        allowed = {"flags", "flags_raw", "details", "top", "campaign_map", "all_members", "events"}
+        for name, df in frames.items():
+            if name not in allowed:
+                raise KeyError(name)
+            self.__dict__[name] = df
+        return self

@@ -8,12 +8,17 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftlens.config import SEGMENT
-from shiftlens.operators import breakdown, detect, diagnose, report
+from shiftlens.config import DEFAULT_RUN_DATE, SEGMENT
+from shiftlens.operators import advice, breakdown, cohorts, detect, diagnose, edits, market, report, weekly
 from shiftlens.plans.context import Report
-from shiftlens.sources.sinks import result_path
+from shiftlens.sources.sinks import result_path, stream_checkpoint, write_partitions
+from shiftlens.streaming import jobs as streams
+from shiftlens.sources.unify import IncompleteDataError, assert_coverage, coverage_check
 
 # ---------------------------------------------------------------- sources
 
@@ -275,3 +280,230 @@ def overview_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The detail display table: first ten members per segment and kind."""
     return report.detail_table(Report(spark, source_dir).details)
+
+
+# ---------------------------------------------------------------- market and edit history
+
+
+def market_period_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Industry CPI and CPM per country and OS in both periods, with changes."""
+    r = Report(spark, source_dir)
+    return market.market_period_metrics(r.src.market_daily, r.periods)
+
+
+def _comparison(r: Report) -> DataFrame:
+    return market.market_comparison(r.flags, market.market_period_metrics(r.src.market_daily, r.periods))
+
+
+def market_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each flag's CPI change against its market's, as a gap in points."""
+    return _comparison(Report(spark, source_dir))
+
+
+def _competition(r: Report) -> DataFrame:
+    return market.competition_signal(r.details, r.all_members, _comparison(r))
+
+
+def competition_signal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether CPM evidence supports a 'more competition' reading per segment."""
+    return _competition(Report(spark, source_dir))
+
+
+def budget_values_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Budget and bid edits with their text values read as numbers."""
+    return edits.budget_values_numeric(Report(spark, source_dir).src.edit_log)
+
+
+def _ops(r: Report) -> DataFrame:
+    return diagnose.operation_evidence(_exits(r))
+
+
+def _matches(r: Report, ops: DataFrame) -> DataFrame:
+    return edits.edit_matches(ops, r.src.edit_log, r.periods)
+
+
+def edit_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each suspected operation tied to the logged status edit that explains it."""
+    r = Report(spark, source_dir)
+    return _matches(r, _ops(r))
+
+
+def budget_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged budget moves from A to B per flagged segment and campaign or ad group."""
+    r = Report(spark, source_dir)
+    return edits.budget_changes(r.flags, r.src.edit_log, r.periods)
+
+
+def evidence_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each suspected operation graded confirmed, likely or correlated."""
+    r = Report(spark, source_dir)
+    ops = _ops(r)
+    return edits.evidence_grades(ops, _matches(r, ops), r.flags)
+
+
+def _advice_frame(r: Report) -> DataFrame:
+    comp = _comparison(r).select(*SEGMENT, "market_cpi_chg_pct", "gap_pp", "near_market")
+    competition = _competition(r).select(*SEGMENT, "competition")
+    return _reasons_frame(r).join(comp, list(SEGMENT), "left").join(competition, list(SEGMENT), "left")
+
+
+def recommended_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered actions per flagged segment, each naming its object."""
+    return advice.recommended_actions(_advice_frame(Report(spark, source_dir)))
+
+
+def client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One copy-ready sentence per flagged segment."""
+    return advice.client_summary(_advice_frame(Report(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- weekly report and cohorts
+
+
+def _weekly_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> Report:
+    periods = weekly.weekly_periods(run_date)
+    r = Report(spark, source_dir, periods=periods)
+    assert_coverage(coverage_check(r.src.android_region_daily, r.src.ios_region_daily, periods.curr_end))
+    return r
+
+
+def weekly_flags(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Flags of the last full week before a Monday run date against the week before it."""
+    r = _weekly_report(spark, source_dir, run_date)
+    return r.flags.select(F.lit(r.periods.curr_start).alias("week_start"), *detect.FLAG_COLUMNS)
+
+
+def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly flags for every Monday whose two weeks lie inside the data, written per run_date."""
+    src = Report(spark, source_dir).src
+    a, i = src.android_region_daily, src.ios_region_daily
+    bounds = a.select(F.lit("Android").alias("s"), "p_date").unionByName(i.select(F.lit("iOS").alias("s"), "p_date")).groupBy("s").agg(
+        F.min("p_date").alias("lo"), F.max("p_date").alias("hi")
+    ).collect()
+    if len(bounds) < 2:
+        raise IncompleteDataError("a region source has no dated rows")
+    first = max(b["lo"] for b in bounds)
+    last = min(b["hi"] for b in bounds)
+    run_dates = weekly.backfill_run_dates(first, last)
+    history = weekly.weekly_flag_history(a, i, run_dates)
+    path = result_path(spark, "weekly_flag_backfill", source_dir)
+    write_partitions(history, path, "run_date")
+    return spark.read.parquet(path).filter(F.col("run_date").isin(*run_dates)).select(
+        "run_date", "week_start", *detect.FLAG_COLUMNS
+    )
+
+
+def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The weekly report per flagged segment: diagnosis, market gap, graded findings, actions, sentence."""
+    r = _weekly_report(spark, source_dir, run_date)
+    frame = _advice_frame(r)
+    ops = _ops(r)
+    grades = edits.evidence_grades(ops, _matches(r, ops), r.flags).groupBy(*SEGMENT).agg(
+        *[F.count_if(F.col("grade") == g).alias(f"n_{g}") for g in ("confirmed", "likely", "correlated")]
+    )
+    diag = diagnosis_of(r).select(*SEGMENT, "headline", "reason_line", "evidence")
+    actions = frame.select(*SEGMENT, F.transform(advice.action_array(frame), lambda a: a["text"]).alias("actions"),
+                           advice.client_sentence(frame).alias("client_sentence"), "mode", "gap_pp", "near_market")
+    out = actions.join(diag, list(SEGMENT), "left").join(grades, list(SEGMENT), "left")
+    return out.select(
+        F.lit(r.periods.curr_start).alias("week_start"), *SEGMENT, "mode", "headline", "reason_line", "evidence",
+        "gap_pp", "near_market",
+        *[F.coalesce(F.col(f"n_{g}"), F.lit(0)).alias(f"n_{g}") for g in ("confirmed", "likely", "correlated")],
+        "actions", "client_sentence",
+    )
+
+
+def _cohort_inputs(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE):
+    r = Report(spark, source_dir, periods=weekly.weekly_periods(run_date))
+    return r, r.campaign_unified, r.region_unified
+
+
+def cohort_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly cohort-campaign new users, spend and CPI per segment against the country."""
+    _, camp, reg = _cohort_inputs(spark, source_dir)
+    return cohorts.cohort_by_country(camp, reg)
+
+
+def cohort_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly cost per cohort campaign, test and reuse apart, with scale-or-adjust advice."""
+    _, camp, reg = _cohort_inputs(spark, source_dir)
+    return cohorts.cohort_by_campaign(camp, reg)
+
+
+def cpi_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign and week: reported CPI, else platform spend over new users."""
+    r, camp, _ = _cohort_inputs(spark, source_dir)
+    return cohorts.cpi_with_fallback(camp, r.src.fact_core, r.periods)
+
+
+def _max_common_date(r: Report):
+    return r.coverage.first()["max_common_date"]
+
+
+def top_creatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top single creatives of cohort campaigns by spend with their latest asset details."""
+    r = Report(spark, source_dir)
+    return cohorts.top_creatives(r.src.fact_creative, r.src.creative_assets, _max_common_date(r))
+
+
+def cohort_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cohort tab as one long table: country rows, campaign rows (test and reuse apart), top creatives."""
+    r, camp, reg = _cohort_inputs(spark, source_dir)
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    country = cohorts.cohort_by_country(camp, reg).select(
+        F.lit("country").alias("section"), *SEGMENT, none_s.alias("name"), none_s.alias("cohort_group"),
+        F.col("cohort_spend").alias("spend"), F.col("cohort_dnu").alias("dnu"), F.col("cohort_cpi").alias("cpi"),
+        F.col("cohort_cpi_chg_pct").alias("cpi_chg_pct"), "country_cpi", F.col("dnu_share").alias("share"), none_s.alias("advice"),
+    )
+    campaign = cohorts.cohort_by_campaign(camp, reg).select(
+        F.lit("campaign").alias("section"), *SEGMENT, F.col("campaign_name").alias("name"), "cohort_group",
+        F.col("curr_spend").alias("spend"), F.col("curr_dnu").alias("dnu"), "cpi", "cpi_chg_pct", "country_cpi",
+        none_d.alias("share"), "advice",
+    )
+    creative = cohorts.top_creatives(r.src.fact_creative, r.src.creative_assets, _max_common_date(r)).select(
+        F.lit("creative").alias("section"), none_s.alias("region"), none_s.alias("os"), none_s.alias("app_id"),
+        F.col("creative_id").alias("name"), F.col("group_title").alias("cohort_group"), "spend", none_d.alias("dnu"),
+        none_d.alias("cpi"), none_d.alias("cpi_chg_pct"), none_d.alias("country_cpi"), none_d.alias("share"),
+        F.concat_ws(" | ", F.concat(F.lit("rank "), F.col("rank").cast("string")), F.col("theme"),
+                    F.when(F.col("name_inferred"), F.lit("theme inferred from name")), F.col("aspect_ratio"), F.col("placement"),
+                    F.concat(F.lit("stats date "), F.col("stats_date").cast("string")),
+                    F.when(F.col("unfinished"), F.lit("unfinished day"))).alias("advice"),
+    )
+    return country.unionByName(campaign).unionByName(creative)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_segment_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flags kept current by a stream over the region files arriving in source_dir."""
+    name = "streaming_segment_flags"
+    return streams.streaming_segment_flags(
+        spark, source_dir, result_path(spark, name, source_dir), stream_checkpoint(spark, name, source_dir)
+    )
+
+
+def streaming_coverage_watch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest loaded date per region source, tracked by a stream over arriving files."""
+    name = "streaming_coverage_watch"
+    return streams.streaming_coverage_watch(
+        spark, source_dir, result_path(spark, name, source_dir), stream_checkpoint(spark, name, source_dir)
+    )
+
+
+def streaming_member_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign and exchange period totals for the top flagged segments, kept by a stream over delivery files."""
+    name = "streaming_member_totals"
+    out = result_path(spark, name, source_dir)
+    cmap_path = f"{out}/campaign_map"
+    Report(spark, source_dir).campaign_map.write.mode("overwrite").parquet(cmap_path)
+    cmap = spark.read.parquet(cmap_path)
+    return streams.streaming_member_totals(spark, source_dir, cmap, out, stream_checkpoint(spark, name, source_dir))
+
+
+def edit_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean edit table, one row per edit, appended by a stream over arriving edit-log files."""
+    name = "edit_log_ingest"
+    return streams.edit_log_ingest(
+        spark, source_dir, result_path(spark, name, source_dir), stream_checkpoint(spark, name, source_dir)
+    )
