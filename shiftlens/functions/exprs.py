@@ -12,19 +12,25 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Money and user counts are summed as exact decimals, so a sum does not depend on the
-# order in which partitions combine; the result is converted back to a double.
-EXACT = "decimal(38,9)"
+# Money and user counts are summed exactly as whole micro-units (1e-6) in a long,
+# so a sum does not depend on the order in which partitions combine, and stays on
+# Spark's fast primitive aggregation path. Inputs carry at most six decimals.
+MICRO = 1_000_000
 
 
 def exact(c: Column | str) -> Column:
-    """A double measure as an exact decimal for summing."""
-    return col(c).cast(EXACT)
+    """A double measure as whole micro-units (long) for exact summing."""
+    return F.floor(col(c).cast("double") * F.lit(float(MICRO)) + F.lit(0.5))
+
+
+def from_exact(c: Column | str) -> Column:
+    """A sum of micro-units back to a double."""
+    return col(c).cast("double") / F.lit(float(MICRO))
 
 
 def exact_sum(c: Column | str) -> Column:
     """Order-independent sum of a double measure, as a double (NULL if all inputs are NULL)."""
-    return F.sum(exact(c)).cast("double")
+    return from_exact(F.sum(exact(c)))
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

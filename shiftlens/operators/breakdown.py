@@ -3,16 +3,18 @@
 Plan, per fact table (a fact serving two kinds is scanned once):
 
 1. scan only the compared days and the needed (nested) columns;
-2. keep rows whose campaign title is mapped (left-semi join against the
-   distinct mapped titles; AQE broadcasts that list when it is small);
-3. pre-aggregate by (title, member, period) *before* the fan-out join, so a
-   hot title or bundle collapses to one row per member on the map side;
+2. when the distinct mapped titles are few enough (counted first, see
+   BROADCAST_TITLES_MAX), broadcast them and drop unmapped rows map-side;
+   beyond that bound no filter is broadcast and step 4's join does the work;
+3. pre-aggregate by (title, member, period) *before* any shuffle, so a hot
+   title or bundle collapses to one row per member on the map side;
 4. join the aggregated rows to the campaign map (one title may serve several
    segments and counts in full in each), then sum per segment and member.
 
-Shares use per-segment totals from an aggregate joined back (not a window), so
-no task ever holds all members of one large segment; the top-12 cut is a
-`row_number` filter that Spark turns into a partial WindowGroupLimit.
+The member totals are stored once by the caller; shares use per-segment totals
+from an aggregate joined back (not a window), so no task ever holds all members
+of one large segment; the top-12 cut is a `row_number` filter that Spark turns
+into a partial WindowGroupLimit.
 """
 
 from __future__ import annotations
@@ -32,9 +34,11 @@ from shiftlens.config import (
     TOP_MEMBERS,
     Periods,
 )
-from shiftlens.functions.exprs import exact, exact_sum, pct_change, per_mille, ratio, round_half_away
+from shiftlens.functions.exprs import exact, exact_sum, from_exact, pct_change, per_mille, ratio, round_half_away
 
 UNKNOWN = "(unknown)"
+# Distinct mapped campaign titles broadcast to filter facts map-side, at most (about 100 bytes each).
+BROADCAST_TITLES_MAX = 200_000
 # Which fact table carries each kind of member.
 FACT_OF_KIND = {"campaign": "fact_core", "media": "fact_core", "creative": "fact_creative", "bundle": "fact_publisher"}
 
@@ -130,7 +134,7 @@ def campaign_map(top: DataFrame, campaigns_unified: DataFrame, bounded: bool = T
 
 
 def _period_sums(measures: tuple[str, ...]) -> list[Column]:
-    """Partial period sums; spend stays an exact decimal until the final aggregate."""
+    """Partial period sums; spend stays in exact micro-units until the final aggregate."""
     out = []
     for m in measures:
         value = exact(m) if m == "spend" else F.col(m)
@@ -142,11 +146,18 @@ def _period_sums(measures: tuple[str, ...]) -> list[Column]:
 MEASURES = ("spend", "installs", "impressions")
 
 
-def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, periods: Periods) -> DataFrame:
+def titles_fit_broadcast(cmap: DataFrame, limit: int = BROADCAST_TITLES_MAX) -> bool:
+    """Size check before broadcasting the mapped titles (one small aggregate over the map)."""
+    return cmap.select("campaign_name").distinct().limit(limit + 1).count() <= limit
+
+
+def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, periods: Periods,
+                         broadcast_titles: bool = False) -> DataFrame:
     """Per detail_type, segment and member: period sums of spend, installs and impressions.
 
     `facts` maps each kind to its fact DataFrame; kinds given the same
     DataFrame object are read in one scan. Sums are 0 for an absent period.
+    `broadcast_titles` must only be set after titles_fit_broadcast said so.
     """
     by_source: dict[int, tuple[DataFrame, list[str]]] = {}
     for kind, fact in facts.items():
@@ -158,7 +169,8 @@ def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, period
     for fact, kinds in by_source.values():
         rows = project_dimension(fact.filter(periods.covers("date_utc")), tuple(kinds))
         rows = rows.withColumn("period", periods.tag("date_utc")).filter(F.col("period").isNotNull())
-        rows = rows.join(titles, "title", "left_semi")
+        if broadcast_titles:
+            rows = rows.join(F.broadcast(titles), "title", "left_semi")
         parts.append(rows.groupBy("detail_type", "title", *DIMS).agg(*_period_sums(MEASURES)))
     pre = parts[0]
     for p in parts[1:]:
@@ -169,7 +181,7 @@ def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, period
     for m in MEASURES:
         for p in ("prev", "curr"):
             if m == "spend":
-                sums.append(F.coalesce(F.sum(f"{p}_{m}").cast("double"), F.lit(0.0)).alias(f"{p}_{m}"))
+                sums.append(F.coalesce(from_exact(F.sum(f"{p}_{m}")), F.lit(0.0)).alias(f"{p}_{m}"))
             else:
                 sums.append(F.coalesce(F.sum(f"{p}_{m}"), F.lit(0).cast("long")).alias(f"{p}_{m}"))
     return joined.groupBy("detail_type", "segment_key", *SEGMENT, *DIMS).agg(*sums)
@@ -237,18 +249,13 @@ def top_members(df: DataFrame, k: int = TOP_MEMBERS) -> DataFrame:
     return df.withColumn("member_rank", F.row_number().over(w)).filter(F.col("member_rank") <= k)
 
 
-def all_member_metrics(facts: Mapping[str, DataFrame], cmap: DataFrame, periods: Periods,
-                       bounded: bool = True, min_spend: float = MIN_MEMBER_SPEND) -> DataFrame:
+def member_metrics(member_totals: DataFrame, bounded: bool = True, min_spend: float = MIN_MEMBER_SPEND) -> DataFrame:
     """Every material member of every kind, unrounded, with shares, rates and changes."""
-    totals = material_members(member_period_totals(facts, cmap, periods), min_spend)
-    return unit_metrics(spend_share(totals, bounded))
+    return unit_metrics(spend_share(material_members(member_totals, min_spend), bounded))
 
 
-def breakdown_details(facts: Mapping[str, DataFrame], cmap: DataFrame, periods: Periods,
-                      bounded: bool = True, k: int = TOP_MEMBERS,
-                      min_spend: float = MIN_MEMBER_SPEND) -> DataFrame:
-    """The details table: top k members per kind and segment, rounded for output."""
-    metrics = all_member_metrics(facts, cmap, periods, bounded, min_spend)
+def breakdown_details(metrics: DataFrame, k: int = TOP_MEMBERS) -> DataFrame:
+    """The details table from member_metrics: top k members per kind and segment, rounded for output."""
     ranked = top_members(metrics, k)
     rounded = ranked.withColumns({c: round_half_away(c, d) for c, d in DETAIL_DIGITS.items()})
     return rounded.select("detail_type", *DETAIL_COLUMNS)
@@ -260,13 +267,6 @@ def order_details(details: DataFrame) -> DataFrame:
     )
 
 
-def single_breakdown(kind: str, fact: DataFrame, cmap: DataFrame, periods: Periods,
-                     bounded: bool = True, k: int = TOP_MEMBERS) -> DataFrame:
-    """One kind's breakdown rows (no detail_type column)."""
-    details = breakdown_details({check_kind(kind): fact}, cmap, periods, bounded, k)
-    return details.select(*DETAIL_COLUMNS)
-
-
 def event_rollup(campaign_rows: DataFrame) -> DataFrame:
     """Regroup each segment's campaign rows by conversion event.
 
@@ -289,7 +289,7 @@ def event_rollup(campaign_rows: DataFrame) -> DataFrame:
     zero = F.lit(0.0)
 
     def share(p: str) -> Column:
-        return F.coalesce(F.lit(100.0) * ratio(f"{p}_spend", F.sum(exact(f"{p}_spend")).over(seg)), zero)
+        return F.coalesce(F.lit(100.0) * ratio(f"{p}_spend", from_exact(F.sum(exact(f"{p}_spend")).over(seg))), zero)
 
     def cpi(p: str) -> Column:
         return F.coalesce(ratio(f"{p}_spend", f"{p}_installs"), zero)

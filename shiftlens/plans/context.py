@@ -7,13 +7,15 @@ shared frames (flags, details) so that the fact scans are not repeated.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.config import CHANGE_PCT, TOP_SEGMENTS, Periods
-from shiftlens.operators import breakdown, detect
+from shiftlens.config import CHANGE_PCT, SEGMENT, TOP_SEGMENTS, Periods
+from shiftlens.operators import breakdown, detect, diagnose, edits, market
+from shiftlens.sources.sinks import checkpoint_root
 from shiftlens.sources.tables import Sources
 from shiftlens.sources.unify import campaign_daily_unified, coverage_check, region_daily_unified
 
@@ -26,7 +28,8 @@ class Report:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, periods: Periods = Periods(),
-                 top_n: int | None = TOP_SEGMENTS, threshold: float = CHANGE_PCT):
+                 top_n: int | None = TOP_SEGMENTS, threshold: float = CHANGE_PCT, materialize: bool = True):
+        self.materialize = materialize
         self.spark = spark
         self.source_dir = source_dir
         self.periods = periods
@@ -57,7 +60,7 @@ class Report:
     @cached_property
     def flags_raw(self) -> DataFrame:
         """Flagged segments, unrounded."""
-        return detect.flag_segments(detect.eligible_segments(self.totals), self.threshold)
+        return self._stored(detect.flag_segments(detect.eligible_segments(self.totals), self.threshold))
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -71,9 +74,20 @@ class Report:
             return self.flags_raw.select("segment_key", "region", "os", "app_id", "curr_spend", "cpi_chg_pct")
         return detect.top_segments(self.flags_raw, self.top_n)
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """Write a frame that several results reuse as a Parquet table in the session's shared
+        checkpoint folder and read it back: consumers plan against the stored rows (with file
+        statistics), the fact scans behind it run once, and a lost executor recomputes from the
+        stored copy instead of from the sources."""
+        if not self.materialize:
+            return df
+        path = f"{checkpoint_root(self.spark)}/shiftlens-stored/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def campaign_map(self) -> DataFrame:
-        return breakdown.campaign_map(self.top, self.campaign_unified, self.bounded)
+        return self._stored(breakdown.campaign_map(self.top, self.campaign_unified, self.bounded))
 
     @cached_property
     def facts(self) -> dict[str, DataFrame]:
@@ -83,14 +97,34 @@ class Report:
     def facts_for(self, *kinds: str) -> dict[str, DataFrame]:
         return {k: self.facts[breakdown.check_kind(k)] for k in kinds}
 
+    @cached_property
+    def broadcast_titles(self) -> bool:
+        return breakdown.titles_fit_broadcast(self.campaign_map)
+
+    def member_totals_for(self, *kinds: str) -> DataFrame:
+        """Stored per-segment member period sums of the given kinds (the only fact scans)."""
+        totals = breakdown.member_period_totals(
+            self.facts_for(*kinds), self.campaign_map, self.periods, self.broadcast_titles
+        )
+        return self._stored(totals)
+
+    @cached_property
+    def member_totals(self) -> DataFrame:
+        return self.member_totals_for(*breakdown.KINDS)
+
     @cached_property
     def all_members(self) -> DataFrame:
-        return breakdown.all_member_metrics(self.facts, self.campaign_map, self.periods, self.bounded)
+        return breakdown.member_metrics(self.member_totals, self.bounded)
 
     @cached_property
     def details(self) -> DataFrame:
         """The details table (all four kinds), rounded, unordered."""
-        return breakdown.breakdown_details(self.facts, self.campaign_map, self.periods, self.bounded)
+        return self._stored(breakdown.breakdown_details(self.all_members))
+
+    def kind_breakdown(self, kind: str) -> DataFrame:
+        """One kind's breakdown rows, scanning only that kind's fact table."""
+        metrics = breakdown.member_metrics(self.member_totals_for(kind), self.bounded)
+        return breakdown.breakdown_details(metrics).select(*breakdown.DETAIL_COLUMNS)
 
     def kind_details(self, kind: str) -> DataFrame:
         return self.details.filter(F.col("detail_type") == breakdown.check_kind(kind))
@@ -99,6 +133,73 @@ class Report:
     def events(self) -> DataFrame:
         return breakdown.event_rollup(self.kind_details("campaign"))
 
+    # ------------------------------------------------------------ attribution
+
+    @cached_property
+    def modes(self) -> DataFrame:
+        return diagnose.attribution_mode(self.flags)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Breakdown and event rows with mode and driver score."""
+        return diagnose.driver_scores(diagnose.driver_rows(self.details, self.events), self.modes, self.bounded)
+
+    @cached_property
+    def best(self) -> DataFrame:
+        return diagnose.best_drivers(self.scored)
+
+    @cached_property
+    def reasons_frame(self) -> DataFrame:
+        """One row per flag with its best drivers, reasons and scale signal."""
+        return self._stored(diagnose.main_reasons_frame(self.flags, diagnose.drivers_wide(self.best)))
+
+    @cached_property
+    def exits(self) -> DataFrame:
+        return diagnose.suspected_exits(self.details, self.flags, self.bounded)
+
+    @cached_property
+    def ops(self) -> DataFrame:
+        return self._stored(diagnose.operation_evidence(self.exits))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Reasons frame plus the ordered evidence items of each flag."""
+        return diagnose.evidence_items(self.reasons_frame, self.ops, diagnose.event_counts(self.events), self.bounded)
+
+    @cached_property
+    def diagnosis(self) -> DataFrame:
+        return diagnose.segment_diagnosis(self.items)
+
+    # ------------------------------------------------------------ market and edits
+
+    @cached_property
+    def market_metrics(self) -> DataFrame:
+        return market.market_period_metrics(self.src.market_daily, self.periods)
+
+    @cached_property
+    def comparison(self) -> DataFrame:
+        return market.market_comparison(self.flags, self.market_metrics)
+
+    @cached_property
+    def competition(self) -> DataFrame:
+        return market.competition_signal(self.details, self.all_members, self.comparison)
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        return edits.edit_matches(self.ops, self.src.edit_log, self.periods)
+
+    @cached_property
+    def grades(self) -> DataFrame:
+        return edits.evidence_grades(self.ops, self.matches, self.flags)
+
+    @cached_property
+    def advice_frame(self) -> DataFrame:
+        """Reasons frame with the market gap and the competition signal, for actions and sentences."""
+        comp = self.comparison.select(*SEGMENT, "market_cpi_chg_pct", "gap_pp", "near_market")
+        competition = self.competition.select(*SEGMENT, "competition")
+        frame = self.reasons_frame.join(comp, list(SEGMENT), "left").join(competition, list(SEGMENT), "left")
+        return self._stored(frame)
+
     def use(self, **frames: DataFrame) -> "Report":
         """Replace derived frames (e.g. flags, details) with tables already written and read back,
         so later results build on stored data instead of recomputing the whole lineage."""

@@ -96,8 +96,7 @@ def campaign_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _single(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    r = Report(spark, source_dir)
-    return breakdown.single_breakdown(kind, r.facts[kind], r.campaign_map, r.periods, r.bounded)
+    return Report(spark, source_dir).kind_breakdown(kind)
 
 
 def campaign_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,25 +137,16 @@ def event_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- attribution
 
 
-def _modes(r: Report) -> DataFrame:
-    return diagnose.attribution_mode(r.flags)
-
-
-def _scored(r: Report) -> DataFrame:
-    rows = diagnose.driver_rows(r.details, r.events)
-    return diagnose.driver_scores(rows, _modes(r), r.bounded)
-
-
 def driver_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each breakdown member and event scored as a driver of its segment's move."""
-    return _scored(Report(spark, source_dir)).select(
+    return Report(spark, source_dir).scored.select(
         "detail_type", *SEGMENT, "dim_name", "dim_sub", "dim_extra", "member_rank", "mode", "score"
     )
 
 
 def best_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per segment and kind, the member most likely to drive the move."""
-    return diagnose.best_drivers(_scored(Report(spark, source_dir))).select(
+    return Report(spark, source_dir).best.select(
         "detail_type", *SEGMENT, "dim_name", "dim_sub", "dim_extra", "member_rank", "score", "curr_share"
     )
 
@@ -176,54 +166,36 @@ def top_spender(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnose.top_spender(Report(spark, source_dir).details)
 
 
-def _exits(r: Report) -> DataFrame:
-    return diagnose.suspected_exits(r.details, r.flags, r.bounded)
-
-
 def suspected_exits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per segment and kind, the largest stopped member that was unusually dear or cheap."""
-    return _exits(Report(spark, source_dir)).select(
+    return Report(spark, source_dir).exits.select(
         "detail_type", *SEGMENT, "cost_mode", "dim_name", "member_rank", "prev_spend", "prev_share", "prev_cpi"
     )
 
 
 def operation_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to two suspected operations per segment with their likely effect."""
-    return diagnose.operation_evidence(_exits(Report(spark, source_dir))).drop("cost_mode")
-
-
-def _reasons_frame(r: Report) -> DataFrame:
-    wide = diagnose.drivers_wide(diagnose.best_drivers(_scored(r)))
-    return diagnose.main_reasons_frame(r.flags, wide)
+    return Report(spark, source_dir).ops.drop("cost_mode")
 
 
 def main_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to three gated main reasons per flag, a structural mark and the scale signal."""
-    return diagnose.main_reasons(_reasons_frame(Report(spark, source_dir)))
-
-
-def _items(r: Report) -> DataFrame:
-    ops = diagnose.operation_evidence(_exits(r))
-    return diagnose.evidence_items(_reasons_frame(r), ops, diagnose.event_counts(r.events), r.bounded)
+    return diagnose.main_reasons(Report(spark, source_dir).reasons_frame)
 
 
 def evidence_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ordered evidence items behind each flag's diagnosis (at most seven)."""
-    return diagnose.evidence_list(_items(Report(spark, source_dir)))
-
-
-def diagnosis_of(r: Report) -> DataFrame:
-    return diagnose.segment_diagnosis(_items(r))
+    return diagnose.evidence_list(Report(spark, source_dir).items)
 
 
 def segment_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One diagnosis per flag: headline figures, reasons, evidence and sentences."""
-    return diagnosis_of(Report(spark, source_dir))
+    return Report(spark, source_dir).diagnosis
 
 
 def diagnosis_all_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breakdowns and diagnosis for every flagged segment, not only the top 100."""
-    return diagnosis_of(Report(spark, source_dir, top_n=None))
+    return Report(spark, source_dir, top_n=None).diagnosis
 
 
 # ---------------------------------------------------------------- report tables
@@ -287,26 +259,17 @@ def detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def market_period_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Industry CPI and CPM per country and OS in both periods, with changes."""
-    r = Report(spark, source_dir)
-    return market.market_period_metrics(r.src.market_daily, r.periods)
-
-
-def _comparison(r: Report) -> DataFrame:
-    return market.market_comparison(r.flags, market.market_period_metrics(r.src.market_daily, r.periods))
+    return Report(spark, source_dir).market_metrics
 
 
 def market_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each flag's CPI change against its market's, as a gap in points."""
-    return _comparison(Report(spark, source_dir))
-
-
-def _competition(r: Report) -> DataFrame:
-    return market.competition_signal(r.details, r.all_members, _comparison(r))
+    return Report(spark, source_dir).comparison
 
 
 def competition_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether CPM evidence supports a 'more competition' reading per segment."""
-    return _competition(Report(spark, source_dir))
+    return Report(spark, source_dir).competition
 
 
 def budget_values_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,18 +277,9 @@ def budget_values_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     return edits.budget_values_numeric(Report(spark, source_dir).src.edit_log)
 
 
-def _ops(r: Report) -> DataFrame:
-    return diagnose.operation_evidence(_exits(r))
-
-
-def _matches(r: Report, ops: DataFrame) -> DataFrame:
-    return edits.edit_matches(ops, r.src.edit_log, r.periods)
-
-
 def edit_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each suspected operation tied to the logged status edit that explains it."""
-    r = Report(spark, source_dir)
-    return _matches(r, _ops(r))
+    return Report(spark, source_dir).matches
 
 
 def budget_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,25 +290,17 @@ def budget_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def evidence_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each suspected operation graded confirmed, likely or correlated."""
-    r = Report(spark, source_dir)
-    ops = _ops(r)
-    return edits.evidence_grades(ops, _matches(r, ops), r.flags)
-
-
-def _advice_frame(r: Report) -> DataFrame:
-    comp = _comparison(r).select(*SEGMENT, "market_cpi_chg_pct", "gap_pp", "near_market")
-    competition = _competition(r).select(*SEGMENT, "competition")
-    return _reasons_frame(r).join(comp, list(SEGMENT), "left").join(competition, list(SEGMENT), "left")
+    return Report(spark, source_dir).grades
 
 
 def recommended_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered actions per flagged segment, each naming its object."""
-    return advice.recommended_actions(_advice_frame(Report(spark, source_dir)))
+    return advice.recommended_actions(Report(spark, source_dir).advice_frame)
 
 
 def client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One copy-ready sentence per flagged segment."""
-    return advice.client_summary(_advice_frame(Report(spark, source_dir)))
+    return advice.client_summary(Report(spark, source_dir).advice_frame)
 
 
 # ---------------------------------------------------------------- weekly report and cohorts
@@ -396,12 +342,11 @@ def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The weekly report per flagged segment: diagnosis, market gap, graded findings, actions, sentence."""
     r = _weekly_report(spark, source_dir, run_date)
-    frame = _advice_frame(r)
-    ops = _ops(r)
-    grades = edits.evidence_grades(ops, _matches(r, ops), r.flags).groupBy(*SEGMENT).agg(
+    frame = r.advice_frame
+    grades = r.grades.groupBy(*SEGMENT).agg(
         *[F.count_if(F.col("grade") == g).alias(f"n_{g}") for g in ("confirmed", "likely", "correlated")]
     )
-    diag = diagnosis_of(r).select(*SEGMENT, "headline", "reason_line", "evidence")
+    diag = r.diagnosis.select(*SEGMENT, "headline", "reason_line", "evidence")
     actions = frame.select(*SEGMENT, F.transform(advice.action_array(frame), lambda a: a["text"]).alias("actions"),
                            advice.client_sentence(frame).alias("client_sentence"), "mode", "gap_pp", "near_market")
     out = actions.join(diag, list(SEGMENT), "left").join(grades, list(SEGMENT), "left")

@@ -29,15 +29,25 @@ def period(col: str, ps: str = PREV_START, pe: str = PREV_END, cs: str = CURR_ST
             f"WHEN {col} BETWEEN DATE '{ps}' AND DATE '{pe}' THEN 'previous' END")
 
 
+def micro(col: str) -> str:
+    """A double measure as whole micro-units, summed exactly."""
+    return f"CAST(floor(CAST({col} AS DOUBLE) * 1000000.0 + 0.5) AS BIGINT)"
+
+
+def isum(col: str, p: str) -> str:
+    """Period sum of an integer measure."""
+    return f"CAST(COALESCE(SUM(CASE WHEN f.period = '{p}' THEN {col} END), 0) AS BIGINT)"
+
+
 def psum(col: str, p: str) -> str:
-    """Period sum; double measures are summed as exact decimals, then read back as doubles."""
-    return f"COALESCE(CAST(SUM(CASE WHEN period = '{p}' THEN CAST({col} AS DECIMAL(38,9)) END) AS DOUBLE), 0)"
+    """Period sum; double measures are summed as exact micro-unit integers, then read back as doubles."""
+    return f"COALESCE(SUM(CASE WHEN period = '{p}' THEN {micro(col)} END) / 1000000.0, 0)"
 
 
 def xsum(col: str, over: str = "") -> str:
-    """Exact decimal sum of a double column (optionally a window sum), read back as a double."""
+    """Exact sum of a double column (optionally a window sum), read back as a double."""
     window = f" OVER ({over})" if over else ""
-    return f"CAST(SUM(CAST({col} AS DECIMAL(38,9))){window} AS DOUBLE)"
+    return f"(SUM({micro(col)}){window} / 1000000.0)"
 
 
 def region_src(ps: str = PREV_START, ce: str = CURR_END) -> str:
@@ -168,10 +178,10 @@ m_{kind} AS (
   SELECT '{kind}' AS detail_type, m.segment_key, m.region, m.os, m.app_id, f.dim_name, f.dim_sub, f.dim_extra,
     {psum('f.spend', 'previous').replace('period', 'f.period')} AS prev_spend,
     {psum('f.spend', 'current').replace('period', 'f.period')} AS curr_spend,
-    CAST({psum('f.installs', 'previous').replace('period', 'f.period')} AS BIGINT) AS prev_installs,
-    CAST({psum('f.installs', 'current').replace('period', 'f.period')} AS BIGINT) AS curr_installs,
-    CAST({psum('f.impressions', 'previous').replace('period', 'f.period')} AS BIGINT) AS prev_impressions,
-    CAST({psum('f.impressions', 'current').replace('period', 'f.period')} AS BIGINT) AS curr_impressions
+    {isum('f.installs', 'previous')} AS prev_installs,
+    {isum('f.installs', 'current')} AS curr_installs,
+    {isum('f.impressions', 'previous')} AS prev_impressions,
+    {isum('f.impressions', 'current')} AS curr_impressions
   FROM (
     SELECT struct_extract(campaign, 'title') AS title, {period('date_utc')} AS period,
       {name} AS dim_name, {sub} AS dim_sub, {extra} AS dim_extra,
@@ -385,8 +395,8 @@ FROM flags f LEFT JOIN c ON f.region = c.region AND f.os = c.os AND f.app_id = c
 MARKET_CTE = f"""
 mk AS (
   SELECT region, os,
-    COALESCE(CAST(sum(CASE WHEN {period('p_date')} = 'previous' THEN CAST(spend AS DECIMAL(38,9)) END) AS DOUBLE), 0) AS ps,
-    COALESCE(CAST(sum(CASE WHEN {period('p_date')} = 'current' THEN CAST(spend AS DECIMAL(38,9)) END) AS DOUBLE), 0) AS cs,
+    COALESCE(sum(CASE WHEN {period('p_date')} = 'previous' THEN {micro('spend')} END) / 1000000.0, 0) AS ps,
+    COALESCE(sum(CASE WHEN {period('p_date')} = 'current' THEN {micro('spend')} END) / 1000000.0, 0) AS cs,
     COALESCE(sum(CASE WHEN {period('p_date')} = 'previous' THEN installs END), 0) AS pi,
     COALESCE(sum(CASE WHEN {period('p_date')} = 'current' THEN installs END), 0) AS ci,
     COALESCE(sum(CASE WHEN {period('p_date')} = 'previous' THEN impressions END), 0) AS pm,

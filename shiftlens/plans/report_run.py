@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shiftlens.config import TOP_SEGMENTS, Periods
 from shiftlens.operators import report
-from shiftlens.plans import jobs
 from shiftlens.plans.context import Report
 from shiftlens.sources.sinks import result_path, write_partitions
 from shiftlens.sources.unify import assert_coverage
@@ -50,7 +49,7 @@ def run_report(spark: SparkSession, source_dir: str, out_dir: str, periods: Peri
     _write_period(r.details, paths["details"], end)
     r.use(flags=_read_period(spark, paths["flags"], end), details=_read_period(spark, paths["details"], end))
 
-    _write_period(jobs.diagnosis_of(r), paths["diagnosis"], end)
+    _write_period(r.diagnosis, paths["diagnosis"], end)
     _write_period(report.overview_table(r.flags), paths["overview"], end)
     _write_period(report.detail_table(r.details), paths["detail_view"], end)
 

@@ -69,4 +69,4 @@ def write_report(spark: SparkSession, tables: dict[str, DataFrame], path: str, p
 
 def stream_checkpoint(spark: SparkSession, name: str, source_dir: str) -> str:
     """Checkpoint folder of a streaming job over one source folder (progress and state)."""
-    return f"{checkpoint_root(spark)}/shiftlens-streams/{name}/{source_tag(source_dir)}"
+    return f"{output_root(spark)}/_streams/{name}/{source_tag(source_dir)}"
