@@ -1,4 +1,9 @@
-"""Column expressions shared by every operator: ratios, changes, rounding, classes."""
+"""Column expressions shared by every operator: ratios, changes, exact sums, rounding, classes.
+
+Helpers accept a column name (or any Spark SQL expression text) or a Column.
+Given text, they compose SQL text and return a single `F.expr`, so a large
+expression costs one call into the JVM instead of one call per node.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,16 @@ from pyspark.sql import functions as F
 
 from shiftlens.config import CHANGE_PCT
 
+Expr = Column | str
+
+
+def col(c: Expr) -> Column:
+    return F.expr(c) if isinstance(c, str) else c
+
 
-def col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def dbl(x: float) -> str:
+    """A double literal in Spark SQL (a bare 1.5 would be a decimal)."""
+    return f"{float(x)!r}D"
 
 
 # Money and user counts are summed exactly as whole micro-units (1e-6) in a long,
@@ -18,74 +30,104 @@ def col(c: Column | str) -> Column:
 MICRO = 1_000_000
 
 
-def exact(c: Column | str) -> Column:
+def exact_sql(x: str) -> str:
+    return f"floor(CAST({x} AS DOUBLE) * {dbl(MICRO)} + 0.5D)"
+
+
+def exact(c: Expr) -> Column:
     """A double measure as whole micro-units (long) for exact summing."""
-    return F.floor(col(c).cast("double") * F.lit(float(MICRO)) + F.lit(0.5))
+    if isinstance(c, str):
+        return F.expr(exact_sql(c))
+    return F.floor(c.cast("double") * F.lit(float(MICRO)) + F.lit(0.5))
 
 
-def from_exact(c: Column | str) -> Column:
+def from_exact(c: Expr) -> Column:
     """A sum of micro-units back to a double."""
     return col(c).cast("double") / F.lit(float(MICRO))
 
 
-def exact_sum(c: Column | str) -> Column:
+def exact_sum(c: Expr) -> Column:
     """Order-independent sum of a double measure, as a double (NULL if all inputs are NULL)."""
+    if isinstance(c, str):
+        return F.expr(f"CAST(sum({exact_sql(c)}) AS DOUBLE) / {dbl(MICRO)}")
     return from_exact(F.sum(exact(c)))
 
 
-def ratio(num: Column | str, den: Column | str) -> Column:
+def ratio_sql(num: str, den: str) -> str:
+    return f"try_divide(CAST({num} AS DOUBLE), CAST({den} AS DOUBLE))"
+
+
+def ratio(num: Expr, den: Expr) -> Column:
     """num / den as a double; NULL when den is 0 or NULL."""
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(ratio_sql(num, den))
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
-def per_mille(num: Column | str, den: Column | str) -> Column:
+def per_mille(num: Expr, den: Expr) -> Column:
     """num / den * 1000 (CPM, IPM); NULL on a zero denominator."""
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(f"{ratio_sql(num, den)} * 1000.0D")
     return ratio(num, den) * F.lit(1000.0)
 
 
-def pct_change(curr: Column | str, prev: Column | str) -> Column:
+def pct_change_sql(curr: str, prev: str) -> str:
+    return f"(({ratio_sql(curr, prev)} - 1.0D) * 100.0D)"
+
+
+def pct_change(curr: Expr, prev: Expr) -> Column:
     """(curr / prev - 1) * 100; NULL when prev is 0 or either side is NULL."""
+    if isinstance(curr, str) and isinstance(prev, str):
+        return F.expr(pct_change_sql(curr, prev))
     return (ratio(curr, prev) - F.lit(1.0)) * F.lit(100.0)
 
 
-def pos(c: Column | str) -> Column:
+def pos(c: Column) -> Column:
     """max(c, 0)."""
-    return F.greatest(col(c), F.lit(0.0))
+    return F.greatest(c, F.lit(0.0))
+
+
+def zero_sql(x: str) -> str:
+    return f"coalesce(CAST({x} AS DOUBLE), 0.0D)"
 
 
-def zero_if_null(c: Column | str) -> Column:
-    return F.coalesce(col(c).cast("double"), F.lit(0.0))
+def zero_if_null(c: Expr) -> Column:
+    if isinstance(c, str):
+        return F.expr(zero_sql(c))
+    return F.coalesce(c.cast("double"), F.lit(0.0))
 
 
-def round_half_away(c: Column | str, digits: int) -> Column:
+def round_sql(x: str, digits: int) -> str:
+    """sign(x) * floor(|x| * 10^n + 0.5) / 10^n + 0.0 as Spark SQL text."""
+    scale = dbl(10**digits)
+    v = f"CAST({x} AS DOUBLE)"
+    return f"(signum({v}) * CAST(floor(abs({v}) * {scale} + 0.5D) AS DOUBLE) / {scale} + 0.0D)"
+
+
+def round_half_away(c: Expr, digits: int) -> Column:
     """Round half away from zero on the binary value: sign(x) * floor(|x| * 10^n + 0.5) / 10^n.
 
     The same formula is used by the DuckDB test SQL, so both engines agree to the
     last digit; adding 0.0 turns a negative zero into zero.
     """
-    x = col(c).cast("double")
+    if isinstance(c, str):
+        return F.expr(round_sql(c, digits))
+    x = c.cast("double")
     scale = float(10**digits)
     return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale) + F.lit(0.0)
 
 
-def change_class(c: Column | str, threshold: float = CHANGE_PCT) -> Column:
+def change_class(c: Expr, threshold: float = CHANGE_PCT) -> Column:
     """'up' at or above +threshold, 'down' at or below -threshold, else 'flat' (NULL too)."""
-    x = col(c)
-    return F.when(x >= threshold, F.lit("up")).when(x <= -threshold, F.lit("down")).otherwise(F.lit("flat"))
+    if isinstance(c, str):
+        t = dbl(threshold)
+        return F.expr(f"CASE WHEN {c} >= {t} THEN 'up' WHEN {c} <= -{t} THEN 'down' ELSE 'flat' END")
+    return F.when(c >= threshold, F.lit("up")).when(c <= -threshold, F.lit("down")).otherwise(F.lit("flat"))
 
 
 def segment_key(region: str = "region", os: str = "os", app_id: str = "app_id") -> Column:
     """region|os|app_id; NULL if any part is NULL (display only, never a join key)."""
-    return F.concat(F.col(region), F.lit("|"), F.col(os), F.lit("|"), F.col(app_id))
-
-
-def join_on(left, right, names) -> Column:
-    """Equality of several columns of two DataFrames (NULL matches nothing)."""
-    cond = None
-    for n in names:
-        c = left[n] == right[n]
-        cond = c if cond is None else cond & c
-    return cond
+    return F.expr(f"concat({region}, '|', {os}, '|', {app_id})")
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

@@ -28,7 +28,7 @@ ACTION_ORDER = (
 
 
 def _d(kind: str, field: str) -> Column:
-    return z(F.col(f"{kind}.{field}"))
+    return z(f"{kind}.{field}")
 
 
 def _action(code: str, present: Column, kind: str | None, name: Column, text: Column) -> Column:
@@ -55,10 +55,10 @@ def action_array(frame: DataFrame) -> Column:
                 F.lit("Keep scaling: more spend brought more new users at a stable CPI; no budget cut.")),
         _action("cut_dear_event", ~keep_scaling & has["event"] & (_d("event", "cpi_chg_pct") >= T), "event", F.col("event.dim_name"),
                 F.format_string("Lower the budget of the high-cost %s event or move it to cheaper events (event CPI %s).",
-                                F.col("event.dim_name"), percent_label(F.col("event.cpi_chg_pct")))),
+                                F.col("event.dim_name"), percent_label("event.cpi_chg_pct"))),
         _action("cut_dear_campaign", ~keep_scaling & has["campaign"] & (_d("campaign", "cpi_chg_pct") >= T), "campaign", F.col("campaign.dim_name"),
                 F.format_string("Lower the budget of campaign %s (CPI %s).",
-                                F.col("campaign.dim_name"), percent_label(F.col("campaign.cpi_chg_pct")))),
+                                F.col("campaign.dim_name"), percent_label("campaign.cpi_chg_pct"))),
         _action("address_dnu_drop", (dnu <= -T) & vm.isin("budget_down", "budget_down_cost_up"), None, F.lit(None),
                 F.lit("New users fell with spend: confirm whether the budget cut was deliberate or spend moved away after a cost rise.")),
         _action("address_dnu_drop", (dnu <= -T) & (vm == "cost_up"), None, F.lit(None),
@@ -66,20 +66,20 @@ def action_array(frame: DataFrame) -> Column:
         _action("block_dear_media", has["media"] & ((_d("media", "cpm_chg_pct") >= T) | (_d("media", "cpi_chg_pct") >= T)), "media",
                 F.col("media.dim_name"),
                 F.format_string("Block or reduce exchange %s (CPI %s, CPM %s).", F.coalesce(F.col("media.dim_name"), F.lit("(none)")),
-                                percent_label(F.col("media.cpi_chg_pct")), percent_label(F.col("media.cpm_chg_pct")))),
+                                percent_label("media.cpi_chg_pct"), percent_label("media.cpm_chg_pct"))),
         _action("block_dear_bundle", has["bundle"] & (_d("bundle", "cpi_chg_pct") >= T) & (_d("bundle", "curr_share") >= MAJOR_SHARE), "bundle",
                 F.col("bundle.dim_name"),
                 F.format_string("Block or reduce bundle %s (CPI %s, share %s%%).", F.col("bundle.dim_name"),
-                                percent_label(F.col("bundle.cpi_chg_pct")), F.format_string("%.1f", _d("bundle", "curr_share")))),
+                                percent_label("bundle.cpi_chg_pct"), F.format_string("%.1f", _d("bundle", "curr_share")))),
         _action("remove_decaying_creative", creative_decay, "creative", F.col("creative.dim_name"),
                 F.format_string("Remove creative group %s: CPI %s while IPM %s.", F.col("creative.dim_name"),
-                                percent_label(F.col("creative.cpi_chg_pct")), percent_label(F.col("creative.ipm_chg_pct")))),
+                                percent_label("creative.cpi_chg_pct"), percent_label("creative.ipm_chg_pct"))),
         _action("test_new_creatives", creative_decay | main_placement_tired, "creative", F.col("creative.dim_extra"),
                 F.format_string("Add new creative tests, especially for the tiring %s placement.",
                                 F.coalesce(F.col("creative.dim_extra"), F.lit("main")))),
         _action("note_market_rise", F.coalesce(F.col("near_market"), F.lit(False)), None, F.lit(None),
                 F.format_string("The market CPI rose as well (%s): control high-cost traffic and keep budget stable "
-                                "rather than attributing the whole rise to operations.", percent_label(F.col("market_cpi_chg_pct")))),
+                                "rather than attributing the whole rise to operations.", percent_label("market_cpi_chg_pct"))),
     ]
     return F.array_compact(F.array(*items))
 
@@ -111,16 +111,16 @@ def client_sentence(frame: DataFrame) -> Column:
     )
     event_part = F.when(F.col("event").isNotNull(), F.format_string(
         "event %s spend share %s%%, CPI %s", F.col("event.dim_name"), F.format_string("%.1f", _d("event", "curr_share")),
-        percent_label(F.col("event.cpi_chg_pct")),
+        percent_label("event.cpi_chg_pct"),
     ))
     media_part = F.when(F.col("media").isNotNull(), F.format_string(
         "exchange %s spend share %s%%, CPI %s, CPM %s", F.coalesce(F.col("media.dim_name"), F.lit("(none)")),
-        F.format_string("%.1f", _d("media", "curr_share")), percent_label(F.col("media.cpi_chg_pct")),
-        percent_label(F.col("media.cpm_chg_pct")),
+        F.format_string("%.1f", _d("media", "curr_share")), percent_label("media.cpi_chg_pct"),
+        percent_label("media.cpm_chg_pct"),
     ))
     details = F.concat_ws("; ", event_part, media_part)
     market = F.when(F.col("market_cpi_chg_pct").isNotNull(), F.format_string(
-        "Market: CPI %s, this app %s against it.", percent_label(F.col("market_cpi_chg_pct")), points_label(F.col("gap_pp"))
+        "Market: CPI %s, this app %s against it.", percent_label("market_cpi_chg_pct"), points_label("gap_pp")
     )).otherwise(F.lit("Market: no benchmark for this country and OS."))
     first_action = F.try_element_at(action_array(frame), F.lit(1))
     action = F.coalesce(first_action["text"], F.lit("Keep monitoring; no single action stands out."))

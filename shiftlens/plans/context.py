@@ -60,7 +60,7 @@ class Report:
     @cached_property
     def flags_raw(self) -> DataFrame:
         """Flagged segments, unrounded."""
-        return self._stored(detect.flag_segments(detect.eligible_segments(self.totals), self.threshold))
+        return detect.flag_segments(detect.eligible_segments(self.totals), self.threshold)
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -151,7 +151,7 @@ class Report:
     @cached_property
     def reasons_frame(self) -> DataFrame:
         """One row per flag with its best drivers, reasons and scale signal."""
-        return self._stored(diagnose.main_reasons_frame(self.flags, diagnose.drivers_wide(self.best)))
+        return diagnose.main_reasons_frame(self.flags, diagnose.drivers_wide(self.best))
 
     @cached_property
     def exits(self) -> DataFrame:
@@ -159,7 +159,7 @@ class Report:
 
     @cached_property
     def ops(self) -> DataFrame:
-        return self._stored(diagnose.operation_evidence(self.exits))
+        return diagnose.operation_evidence(self.exits)
 
     @cached_property
     def items(self) -> DataFrame:
@@ -197,8 +197,7 @@ class Report:
         """Reasons frame with the market gap and the competition signal, for actions and sentences."""
         comp = self.comparison.select(*SEGMENT, "market_cpi_chg_pct", "gap_pp", "near_market")
         competition = self.competition.select(*SEGMENT, "competition")
-        frame = self.reasons_frame.join(comp, list(SEGMENT), "left").join(competition, list(SEGMENT), "left")
-        return self._stored(frame)
+        return self.reasons_frame.join(comp, list(SEGMENT), "left").join(competition, list(SEGMENT), "left")
 
     def use(self, **frames: DataFrame) -> "Report":
         """Replace derived frames (e.g. flags, details) with tables already written and read back,
