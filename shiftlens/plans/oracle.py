@@ -435,6 +435,321 @@ WEEKLY_FLAGS_SQL = (
     f"SELECT DATE '2026-07-05' AS week_start, {FLAG_COLS} FROM flags"
 )
 
+
+# ---------------------------------------------------------------- labels (DuckDB)
+
+
+def fixed(x: str, n: int) -> str:
+    return f"printf('%.{n}f', {rnd(x, n)})"
+
+
+def zsql(x: str) -> str:
+    return f"COALESCE(CAST({x} AS DOUBLE), 0.0)"
+
+
+def count_lbl(x: str) -> str:
+    z = zsql(x)
+    return (f"CASE WHEN abs({z}) >= 1000000 THEN {fixed(z + ' / 1000000.0', 2)} || 'M' "
+            f"WHEN abs({z}) >= 1000 THEN {fixed(z + ' / 1000.0', 1)} || 'K' ELSE {fixed(z, 0)} END")
+
+
+def money_lbl(x: str) -> str:
+    return f"'$' || ({count_lbl(x)})"
+
+
+def rate_lbl(x: str) -> str:
+    return f"'$' || {fixed(zsql(x), 2)}"
+
+
+def pct_lbl(x: str, null_text: str = "-") -> str:
+    v = f"CAST({x} AS DOUBLE)"
+    return (f"CASE WHEN {v} IS NULL THEN '{null_text}' WHEN {v} > 0 THEN '+' || {fixed(v, 1)} || '%' "
+            f"ELSE {fixed(v, 1)} || '%' END")
+
+
+def pp_lbl(x: str) -> str:
+    z = zsql(x)
+    return f"CASE WHEN {z} > 0 THEN '+' || {fixed(z, 1)} || 'pp' ELSE {fixed(z, 1)} || 'pp' END"
+
+
+def cls(x: str) -> str:
+    return f"CASE WHEN {x} >= 10 THEN 'up' WHEN {x} <= -10 THEN 'down' ELSE 'flat' END"
+
+
+STREAMING_MEMBER_TOTALS_SQL = f"""WITH {details_ctes(('campaign', 'media'))}
+SELECT detail_type, region, os, app_id, dim_name, dim_sub, prev_spend, curr_spend, prev_installs, curr_installs,
+  prev_impressions, curr_impressions FROM members"""
+
+EDIT_LOG_INGEST_SQL = """
+SELECT edit_id, edit_ts, logged_at, region,
+  CASE WHEN lower(os) = 'android' THEN 'Android' WHEN lower(os) = 'ios' THEN 'iOS' ELSE os END AS os,
+  app_id, entity_type, entity_name, field, old_value, new_value, actor
+FROM (SELECT *, row_number() OVER (PARTITION BY edit_id) AS rn FROM edit_log) WHERE rn = 1"""
+
+REPORT_SNAPSHOT_WRITE_SQL = f"WITH {totals_ctes()}\nSELECT DATE '{CURR_END}' AS period_end, {FLAG_COLS} FROM flags"
+
+COUNTS = ("CAST(count(*) AS BIGINT) AS flagged, "
+          "CAST(count(*) FILTER (WHERE COALESCE(cpi_chg_pct, 0) >= 10) AS BIGINT) AS cpi_up, "
+          "CAST(count(*) FILTER (WHERE COALESCE(cpi_chg_pct, 0) <= -10) AS BIGINT) AS cpi_down, "
+          "CAST(count(*) FILTER (WHERE abs(COALESCE(dnu_chg_pct, 0)) >= 10) AS BIGINT) AS dnu_moved")
+
+SUMMARY_CUBE_SQL = f"""WITH {totals_ctes()},
+c AS (SELECT os, app_id, GROUPING(os) AS go, GROUPING(app_id) AS ga, {COUNTS} FROM flags GROUP BY CUBE (os, app_id))
+SELECT CASE WHEN go = 1 THEN 'all' ELSE os END AS os_filter, CASE WHEN ga = 1 THEN 'all' ELSE app_id END AS app_filter,
+  flagged, cpi_up, cpi_down, dnu_moved FROM c WHERE NOT (go = 1 AND ga = 1)
+UNION ALL SELECT 'all', 'all', {COUNTS.replace(' AS flagged', ' AS flagged')} FROM flags"""
+
+METRIC_LABELS_SQL = f"""WITH {totals_ctes()}
+SELECT region, os, app_id, {money_lbl('prev_spend')} AS prev_spend_label, {money_lbl('curr_spend')} AS curr_spend_label,
+  {count_lbl('curr_dnu')} AS curr_dnu_label, {rate_lbl('prev_cpi')} AS prev_cpi_label, {rate_lbl('curr_cpi')} AS curr_cpi_label,
+  {pct_lbl('cpi_chg_pct')} AS cpi_chg_label, {pct_lbl('dnu_chg_pct')} AS dnu_chg_label
+FROM flags"""
+
+OVERVIEW_TABLE_SQL = f"""WITH {totals_ctes()},
+o AS (SELECT *, {SPEND_CHG} AS s FROM flags)
+SELECT CAST(row_number() OVER (ORDER BY curr_spend DESC, abs(cpi_chg_pct) DESC, region NULLS LAST, os NULLS LAST,
+  app_id NULLS LAST) AS INTEGER) AS position, region, os, app_id, trigger_metric, s AS spend_chg_pct,
+  {pct_lbl('s', 'new')} AS spend_chg_label, {cls('s')} AS spend_class, {cls('cpi_chg_pct')} AS cpi_class,
+  {cls('dnu_chg_pct')} AS dnu_class
+FROM o"""
+
+
+def shown(m: str) -> str:
+    return f"CASE WHEN status = 'exit' THEN prev_{m} ELSE curr_{m} END"
+
+
+def chg_lbl(m: str) -> str:
+    return f"CASE WHEN status = 'exit' THEN '-' WHEN status = 'new' THEN 'new' ELSE {pct_lbl(m + '_chg_pct')} END"
+
+
+def part(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL AND {c} <> '' AND {c} <> 'NULL' THEN {c} END"
+
+
+DETAIL_TABLE_SQL = f"""{DETAILS_WITH},
+s AS (SELECT *, {STATUS} AS status FROM details WHERE member_rank <= 10)
+SELECT detail_type, region, os, app_id, member_rank, dim_name,
+  COALESCE(concat_ws(' · ', {part('dim_sub')}, {part('dim_extra')}), '') AS subline, status, curr_spend, curr_share,
+  {pp_lbl('share_chg_pp')} AS share_chg_label,
+  {shown('cpi')} AS shown_cpi, {chg_lbl('cpi')} AS cpi_change_label,
+  {shown('cpm')} AS shown_cpm, {chg_lbl('cpm')} AS cpm_change_label,
+  {shown('ipm')} AS shown_ipm, {chg_lbl('ipm')} AS ipm_change_label
+FROM s"""
+
+CHANGE_CLASSES_SQL = f"""{DETAILS_WITH},
+u AS (
+  SELECT 'flags' AS source, CAST(NULL AS VARCHAR) AS detail_type, region, os, app_id, CAST(NULL AS VARCHAR) AS dim_name,
+    CAST(NULL AS VARCHAR) AS dim_sub, CAST(NULL AS VARCHAR) AS dim_extra, m.metric, m.value
+  FROM flags, (SELECT unnest([{{'metric': 'cpi_chg_pct', 'value': cpi_chg_pct}}, {{'metric': 'dnu_chg_pct', 'value': dnu_chg_pct}}]) AS m)
+  UNION ALL
+  SELECT 'details', detail_type, region, os, app_id, dim_name, dim_sub, dim_extra, m.metric, m.value
+  FROM details, (SELECT unnest([{{'metric': 'share_chg_pp', 'value': share_chg_pp}}, {{'metric': 'cpi_chg_pct', 'value': cpi_chg_pct}},
+    {{'metric': 'cpm_chg_pct', 'value': cpm_chg_pct}}, {{'metric': 'ipm_chg_pct', 'value': ipm_chg_pct}}]) AS m)
+)
+SELECT source, detail_type, region, os, app_id, dim_name, dim_sub, dim_extra, metric, value, {cls('value')} AS class FROM u"""
+
+EXITS_CTE = f"""
+fseg AS (SELECT region, os, app_id, {MODE} AS mode, COALESCE(prev_cpi, 0) AS seg_cpi,
+  CASE WHEN {MODE} = 'up' THEN 'low' ELSE 'high' END AS cost_mode FROM flags),
+cand AS (
+  SELECT d.*, f.mode, f.cost_mode FROM details d JOIN fseg f ON d.region = f.region AND d.os = f.os AND d.app_id = f.app_id
+  WHERE d.detail_type IN ('bundle', 'creative', 'campaign')
+    AND {STATUS.replace('prev_spend', 'd.prev_spend').replace('curr_spend', 'd.curr_spend')} = 'exit'
+    AND (COALESCE(d.prev_share, 0) >= 1 OR COALESCE(d.prev_spend, 0) >= 100)
+    AND COALESCE(d.prev_cpi, 0) > 0 AND f.seg_cpi > 0
+    AND CASE WHEN f.cost_mode = 'high' THEN COALESCE(d.prev_cpi, 0) >= f.seg_cpi * 1.10e0
+             ELSE COALESCE(d.prev_cpi, 0) <= f.seg_cpi * 0.90e0 END
+),
+exits AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY detail_type, region, os, app_id
+    ORDER BY COALESCE(prev_spend, 0) DESC, member_rank) AS rn FROM cand) WHERE rn = 1
+),
+ops AS (
+  SELECT region, os, app_id, CAST(row_number() OVER (PARTITION BY region, os, app_id
+      ORDER BY CASE detail_type WHEN 'bundle' THEN 1 WHEN 'creative' THEN 2 ELSE 3 END) AS INTEGER) AS position,
+    detail_type, dim_name, prev_spend, prev_share, prev_cpi,
+    CASE mode WHEN 'up' THEN 'cheap_traffic_left' WHEN 'down' THEN 'dear_traffic_left' ELSE 'volume_or_mix' END AS effect, cost_mode
+  FROM exits QUALIFY position <= 2
+)"""
+
+SUSPECTED_EXITS_SQL = f"""{DETAILS_WITH},{EXITS_CTE}
+SELECT detail_type, region, os, app_id, cost_mode, dim_name, member_rank, prev_spend, prev_share, prev_cpi FROM exits"""
+
+OPERATION_EVIDENCE_SQL = f"""{DETAILS_WITH},{EXITS_CTE}
+SELECT region, os, app_id, position, detail_type, dim_name, prev_spend, prev_share, prev_cpi, effect FROM ops"""
+
+EDIT_WINDOW = f"edit_ts >= TIMESTAMP '{PREV_START} 00:00:00' AND edit_ts < TIMESTAMP '2026-07-12 00:00:00'"
+
+MATCHES_CTE = f"""
+em AS (
+  SELECT o.region, o.os, o.app_id, o.position, e.edit_id, e.edit_ts, e.old_value, e.new_value,
+    row_number() OVER (PARTITION BY o.region, o.os, o.app_id, o.position ORDER BY e.edit_ts DESC, e.edit_id DESC) AS rn
+  FROM ops o JOIN edit_log e ON e.entity_type = o.detail_type AND e.entity_name = o.dim_name AND e.region = o.region
+    AND e.app_id = o.app_id AND lower(e.os) = lower(o.os)
+  WHERE e.field = 'status' AND e.new_value IN ('paused', 'removed', 'blocked') AND {EDIT_WINDOW.replace('edit_ts', 'e.edit_ts')}
+),
+matches AS (
+  SELECT o.region, o.os, o.app_id, o.position, o.detail_type, o.dim_name, em.edit_id, em.edit_ts, em.old_value, em.new_value
+  FROM ops o LEFT JOIN em ON em.rn = 1 AND em.region = o.region AND em.os = o.os AND em.app_id = o.app_id AND em.position = o.position
+)"""
+
+EDIT_MATCHES_SQL = f"{DETAILS_WITH},{EXITS_CTE},{MATCHES_CTE}\nSELECT * FROM matches"
+
+EVIDENCE_GRADES_SQL = f"""{DETAILS_WITH},{EXITS_CTE},{MATCHES_CTE},
+g AS (
+  SELECT o.region, o.os, o.app_id, o.position, m.edit_id,
+    (o.cost_mode = 'high' AND COALESCE(f.cpi_chg_pct, 0) <= -10) OR (o.cost_mode = 'low' AND COALESCE(f.cpi_chg_pct, 0) >= 10) AS agrees
+  FROM ops o JOIN matches m ON m.region = o.region AND m.os = o.os AND m.app_id = o.app_id AND m.position = o.position
+  LEFT JOIN flags f ON f.region = o.region AND f.os = o.os AND f.app_id = o.app_id
+)
+SELECT region, os, app_id, position, agrees,
+  CASE WHEN edit_id IS NOT NULL AND agrees THEN 'confirmed' WHEN edit_id IS NULL AND agrees THEN 'likely' ELSE 'correlated' END AS grade
+FROM g"""
+
+BUDGET_CHANGES_SQL = f"""WITH {totals_ctes()},
+e AS (
+  SELECT *, COALESCE({clean_num('old_value')}, 0.0) AS old_num, COALESCE({clean_num('new_value')}, 0.0) AS new_num
+  FROM (SELECT *, row_number() OVER (PARTITION BY edit_id) AS rn FROM edit_log) WHERE rn = 1
+    AND field = 'daily_budget' AND entity_type IN ('campaign', 'ad_group') AND {EDIT_WINDOW}
+)
+SELECT f.region, f.os, f.app_id, e.entity_type, e.entity_name,
+  arg_min(e.old_num, (e.edit_ts, e.edit_id)) AS budget_from, arg_max(e.new_num, (e.edit_ts, e.edit_id)) AS budget_to,
+  CAST(count(*) AS BIGINT) AS n_edits
+FROM e JOIN flags f ON e.region = f.region AND e.app_id = f.app_id AND lower(e.os) = lower(f.os)
+GROUP BY ALL"""
+
+WEEK_PS, WEEK_PE, WEEK_CS, WEEK_CE = "2026-06-28", "2026-07-04", "2026-07-05", "2026-07-11"
+
+WEEKLY_CTE = f"""
+cw AS (
+  SELECT region, os, app_id, campaign_name, {period('p_date', WEEK_PS, WEEK_PE, WEEK_CS, WEEK_CE)} AS period, spend, dnu FROM (
+    SELECT region, 'Android' AS os, CAST(app_id AS VARCHAR) AS app_id, p_date, campaign_name, spend, dnu FROM android_campaign_daily
+    UNION ALL
+    SELECT region, 'iOS', CAST(app_id AS VARCHAR), p_date, campaign_name, rebate_cost_daily_avg, bs_ios_dc_new_user_daily_avg
+    FROM ios_campaign_daily
+  ) WHERE p_date BETWEEN DATE '{WEEK_PS}' AND DATE '{WEEK_CE}'
+),
+rw AS (
+  SELECT region, os, app_id, {period('p_date', WEEK_PS, WEEK_PE, WEEK_CS, WEEK_CE)} AS period, spend, dnu
+  FROM region_src WHERE p_date BETWEEN DATE '{WEEK_PS}' AND DATE '{WEEK_CE}' AND (spend IS NOT NULL OR dnu IS NOT NULL)
+),
+country AS (
+  SELECT region, os, app_id, COALESCE({xsum('dnu')}, 0) AS country_dnu, COALESCE({xsum('spend')}, 0) AS country_spend
+  FROM rw WHERE period = 'current' GROUP BY ALL
+)"""
+
+COHORT_FILTER = "(campaign_name LIKE '%cohort\\_test%' ESCAPE '\\' OR campaign_name LIKE '%cohortreuse%')"
+
+COHORT_BY_COUNTRY_SQL = f"""WITH {region_src()},{WEEKLY_CTE},
+c AS (
+  SELECT region, os, app_id, {psum('dnu', 'current')} AS cohort_dnu, {psum('spend', 'current')} AS cohort_spend,
+    {psum('dnu', 'previous')} AS pd, {psum('spend', 'previous')} AS ps
+  FROM cw WHERE {COHORT_FILTER} GROUP BY ALL
+)
+SELECT c.region, c.os, c.app_id, c.cohort_dnu, k.country_dnu, 100 * {div('c.cohort_dnu', 'k.country_dnu')} AS dnu_share,
+  c.cohort_spend, {div('c.cohort_spend', 'c.cohort_dnu')} AS cohort_cpi,
+  {chg(div('c.cohort_spend', 'c.cohort_dnu'), div('c.ps', 'c.pd'))} AS cohort_cpi_chg_pct,
+  {div('k.country_spend', 'k.country_dnu')} AS country_cpi
+FROM c LEFT JOIN country k ON c.region = k.region AND c.os = k.os AND c.app_id = k.app_id"""
+
+COHORT_BY_CAMPAIGN_SQL = f"""WITH {region_src()},{WEEKLY_CTE},
+c AS (
+  SELECT CASE WHEN contains(campaign_name, 'cohort_test') THEN 'test' ELSE 'reuse' END AS cohort_group,
+    region, os, app_id, campaign_name, {psum('spend', 'current')} AS curr_spend, {psum('dnu', 'current')} AS curr_dnu,
+    {psum('spend', 'previous')} AS ps, {psum('dnu', 'previous')} AS pd
+  FROM cw WHERE {COHORT_FILTER} GROUP BY ALL
+),
+k AS (SELECT region, os, app_id, {div('country_spend', 'country_dnu')} AS country_cpi FROM country)
+SELECT c.cohort_group, c.region, c.os, c.app_id, c.campaign_name, c.curr_spend, c.curr_dnu,
+  {div('c.curr_spend', 'c.curr_dnu')} AS cpi, {chg(div('c.curr_spend', 'c.curr_dnu'), div('c.ps', 'c.pd'))} AS cpi_chg_pct,
+  k.country_cpi,
+  CASE WHEN {div('c.curr_spend', 'c.curr_dnu')} <= k.country_cpi THEN 'scale'
+       WHEN {div('c.curr_spend', 'c.curr_dnu')} > k.country_cpi THEN 'adjust' END AS advice
+FROM c LEFT JOIN k ON c.region = k.region AND c.os = k.os AND c.app_id = k.app_id"""
+
+CPI_WITH_FALLBACK_SQL = f"""WITH {region_src()},{WEEKLY_CTE},
+c AS (SELECT campaign_name, period AS week, {xsum('dnu')} AS dnu, {xsum('spend')} AS spend, count(spend) AS n_spend
+      FROM cw GROUP BY ALL),
+p AS (SELECT struct_extract(campaign, 'title') AS campaign_name,
+        {period('date_utc', WEEK_PS, WEEK_PE, WEEK_CS, WEEK_CE)} AS week, {xsum('gross_spend_usd')} AS platform
+      FROM fact_core WHERE date_utc BETWEEN DATE '{WEEK_PS}' AND DATE '{WEEK_CE}' AND struct_extract(campaign, 'title') IS NOT NULL
+      GROUP BY ALL),
+j AS (SELECT c.*, p.platform,
+        CASE WHEN c.n_spend > 0 AND c.dnu > 0 THEN {div('c.spend', 'c.dnu')} END AS reported,
+        CASE WHEN c.dnu > 0 THEN {div('p.platform', 'c.dnu')} END AS fallback
+      FROM c LEFT JOIN p ON p.campaign_name = c.campaign_name AND p.week = c.week)
+SELECT campaign_name, week, dnu, COALESCE(reported, fallback) AS cpi,
+  CASE WHEN reported IS NOT NULL THEN 'reported' WHEN fallback IS NOT NULL THEN 'platform' END AS source
+FROM j"""
+
+WEEKLY_FLAG_BACKFILL_SQL = f"""WITH {region_src()},
+b AS (
+  SELECT greatest((SELECT min(p_date) FROM android_region_daily), (SELECT min(p_date) FROM ios_region_daily)) AS lo,
+         least((SELECT max(p_date) FROM android_region_daily), (SELECT max(p_date) FROM ios_region_daily)) AS hi
+),
+runs AS (
+  SELECT CAST(r AS DATE) AS run_date FROM b, generate_series(CAST(lo AS TIMESTAMP) + INTERVAL 15 DAY,
+    CAST(hi AS TIMESTAMP) + INTERVAL 2 DAY, INTERVAL 1 DAY) AS g(r)
+  WHERE dayofweek(r) = 1
+),
+rows AS (
+  SELECT r.run_date, s.region, s.os, s.app_id,
+    CASE WHEN s.p_date BETWEEN r.run_date - 8 AND r.run_date - 2 THEN 'current' ELSE 'previous' END AS period, s.spend, s.dnu
+  FROM region_src s JOIN runs r ON s.p_date BETWEEN r.run_date - 15 AND r.run_date - 2
+  WHERE s.spend IS NOT NULL OR s.dnu IS NOT NULL
+),
+sums AS (
+  SELECT run_date, region, os, app_id, {psum('spend', 'previous')} AS prev_spend, {psum('spend', 'current')} AS curr_spend,
+    {psum('dnu', 'previous')} AS prev_dnu, {psum('dnu', 'current')} AS curr_dnu
+  FROM rows GROUP BY ALL
+),
+m AS (SELECT *, {div('prev_spend', 'prev_dnu')} AS prev_cpi, {div('curr_spend', 'curr_dnu')} AS curr_cpi FROM sums),
+m2 AS (SELECT *, {chg('curr_cpi', 'prev_cpi')} AS cpi_chg_pct, {chg('curr_dnu', 'prev_dnu')} AS dnu_chg_pct FROM m
+       WHERE prev_spend >= 100 AND curr_spend >= 100 AND prev_dnu > 0 AND curr_dnu > 0)
+SELECT run_date, CAST(run_date - 8 AS DATE) AS week_start, region || '|' || os || '|' || app_id AS segment_key, region, os, app_id,
+  {rnd('prev_spend', 2)} AS prev_spend, {rnd('curr_spend', 2)} AS curr_spend, {rnd('prev_dnu', 2)} AS prev_dnu,
+  {rnd('curr_dnu', 2)} AS curr_dnu, {rnd('prev_cpi', 4)} AS prev_cpi, {rnd('curr_cpi', 4)} AS curr_cpi,
+  {rnd('cpi_chg_pct', 1)} AS cpi_chg_pct, {rnd('dnu_chg_pct', 1)} AS dnu_chg_pct,
+  CASE WHEN abs(cpi_chg_pct) >= 10 AND abs(dnu_chg_pct) >= 10 THEN 'CPI & DNU' WHEN abs(cpi_chg_pct) >= 10 THEN 'CPI' ELSE 'DNU' END
+    AS trigger_metric,
+  CASE WHEN cpi_chg_pct >= 10 THEN 'cpi_up' WHEN cpi_chg_pct <= -10 THEN 'cpi_down' WHEN dnu_chg_pct >= 10 THEN 'dnu_up'
+    ELSE 'dnu_down' END AS direction
+FROM m2 WHERE abs(cpi_chg_pct) >= 10 OR abs(dnu_chg_pct) >= 10"""
+
+COMPETITION_SIGNAL_SQL = f"""{DETAILS_WITH},{MARKET_CTE},
+segm AS (SELECT region, os, app_id, {xsum('prev_spend')} AS ps, {xsum('curr_spend')} AS cs,
+           sum(prev_impressions) AS pi, sum(curr_impressions) AS ci FROM metrics WHERE detail_type = 'media' GROUP BY ALL),
+rising AS (SELECT region, os, app_id, CAST(count(*) FILTER (WHERE curr_share >= 5 AND cpm_chg_pct >= 10) AS BIGINT) AS rising_media
+           FROM details WHERE detail_type = 'media' GROUP BY ALL),
+j AS (SELECT r.*, {chg(div('s.cs', 's.ci') + ' * 1000', div('s.ps', 's.pi') + ' * 1000')} AS seg_cpm, m.cpm_chg_pct AS mkt
+      FROM rising r LEFT JOIN segm s ON s.region = r.region AND s.os = r.os AND s.app_id = r.app_id
+      LEFT JOIN market m ON m.region = r.region AND m.os = r.os)
+SELECT region, os, app_id, seg_cpm AS seg_cpm_chg_pct, rising_media,
+  COALESCE(seg_cpm >= 10 AND seg_cpm > mkt, false) OR rising_media >= 2 AS competition
+FROM j"""
+
+TOP_CREATIVES_SQL = f"""WITH {region_src()},
+r AS (SELECT struct_extract(creative, 'id') AS creative_id, struct_extract(creative, 'group_title') AS group_title,
+        struct_extract(creative, 'inventory_format') AS placement, gross_spend_usd AS spend
+      FROM fact_creative WHERE date_utc BETWEEN DATE '2026-07-06' AND DATE '2026-07-12'
+        AND (contains(struct_extract(campaign, 'title'), 'cohort_test') OR contains(struct_extract(campaign, 'title'), 'cohortreuse'))
+        AND struct_extract(creative, 'id') IS NOT NULL),
+tot AS (SELECT creative_id, COALESCE({xsum('spend')}, 0) AS spend FROM r GROUP BY ALL),
+gt AS (SELECT creative_id, group_title FROM (SELECT creative_id, group_title, row_number() OVER (PARTITION BY creative_id
+         ORDER BY COALESCE({xsum('spend')}, 0) DESC, group_title NULLS LAST) AS rn FROM r GROUP BY creative_id, group_title) WHERE rn = 1),
+pl AS (SELECT creative_id, placement FROM (SELECT creative_id, placement, row_number() OVER (PARTITION BY creative_id
+         ORDER BY COALESCE({xsum('spend')}, 0) DESC, placement NULLS LAST) AS rn FROM r GROUP BY creative_id, placement) WHERE rn = 1),
+top AS (SELECT CAST(row_number() OVER (ORDER BY spend DESC, creative_id) AS INTEGER) AS rank, * FROM tot QUALIFY rank <= 10),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY creative_id ORDER BY snapshot_ts DESC) AS rn FROM creative_assets
+        WHERE snapshot_ts < TIMESTAMP '2026-07-13 00:00:00') WHERE rn = 1),
+cov AS (SELECT least((SELECT max(p_date) FROM android_region_daily), (SELECT max(p_date) FROM ios_region_daily)) AS mcd)
+SELECT t.rank, t.creative_id, g.group_title, t.spend, a.theme,
+  CASE WHEN a.creative_id IS NOT NULL THEN COALESCE(a.theme_source = 'name', false) END AS name_inferred,
+  a.duration_s, a.aspect_ratio, p.placement, a.screenshot_uri, DATE '2026-07-12' AS stats_date,
+  COALESCE(DATE '2026-07-12' > (SELECT mcd FROM cov), true) AS unfinished
+FROM top t LEFT JOIN gt g ON g.creative_id = t.creative_id LEFT JOIN pl p ON p.creative_id = t.creative_id
+LEFT JOIN a ON a.creative_id = t.creative_id"""
+
 ORACLE_SQL = {
     "segment_flags": SEGMENT_FLAGS_SQL,
     "segment_period_totals": SEGMENT_PERIOD_TOTALS_SQL,
@@ -468,4 +783,25 @@ ORACLE_SQL = {
     "market_comparison": MARKET_COMPARISON_SQL,
     "budget_values_numeric": BUDGET_VALUES_NUMERIC_SQL,
     "weekly_flags": WEEKLY_FLAGS_SQL,
+    "streaming_segment_flags": SEGMENT_FLAGS_SQL,
+    "streaming_coverage_watch": DATA_COVERAGE_CHECK_SQL,
+    "streaming_member_totals": STREAMING_MEMBER_TOTALS_SQL,
+    "edit_log_ingest": EDIT_LOG_INGEST_SQL,
+    "report_snapshot_write": REPORT_SNAPSHOT_WRITE_SQL,
+    "summary_cube": SUMMARY_CUBE_SQL,
+    "metric_labels": METRIC_LABELS_SQL,
+    "overview_table": OVERVIEW_TABLE_SQL,
+    "detail_table": DETAIL_TABLE_SQL,
+    "change_classes": CHANGE_CLASSES_SQL,
+    "suspected_exits": SUSPECTED_EXITS_SQL,
+    "operation_evidence": OPERATION_EVIDENCE_SQL,
+    "edit_matches": EDIT_MATCHES_SQL,
+    "evidence_grades": EVIDENCE_GRADES_SQL,
+    "budget_changes": BUDGET_CHANGES_SQL,
+    "cohort_by_country": COHORT_BY_COUNTRY_SQL,
+    "cohort_by_campaign": COHORT_BY_CAMPAIGN_SQL,
+    "cpi_with_fallback": CPI_WITH_FALLBACK_SQL,
+    "weekly_flag_backfill": WEEKLY_FLAG_BACKFILL_SQL,
+    "competition_signal": COMPETITION_SIGNAL_SQL,
+    "top_creatives": TOP_CREATIVES_SQL,
 }

@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from shiftlens.plans import jobs
+from shiftlens.plans import jobs, report_run
 from shiftlens.plans.oracle import ORACLE_SQL
 from shiftlens.sources.tables import SCHEMAS
 from tests.conftest import assert_same_rows, rows_of
@@ -30,7 +30,8 @@ def _py(v):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_sql(spark, sf001, duck, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = getattr(jobs, name, None) or getattr(report_run, name)
+    df = df(spark, sf001)
     expected_rel = duck.sql(ORACLE_SQL[name])
     assert [c.lower() for c in expected_rel.columns] == df.columns, f"columns differ: {expected_rel.columns} vs {df.columns}"
     expected = [tuple(_py(v) for v in r) for r in expected_rel.fetchall()]
