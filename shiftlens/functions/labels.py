@@ -89,8 +89,3 @@ def points_label(c: Expr) -> Column:
     x = zero_if_null(c)
     body = F.concat(_fixed(x, 1), F.lit("pp"))
     return F.when(x > 0, F.concat(F.lit("+"), body)).otherwise(body)
-
-
-def plain_sql(x: str, digits: int) -> str:
-    """A number with a fixed number of decimals; NULL reads as 0."""
-    return _fixed_sql(zero_sql(x), digits)

@@ -21,11 +21,6 @@ T = CHANGE_PCT
 MAIN_CREATIVE_SHARE = 50.0
 MAJOR_SHARE = 5.0
 
-ACTION_ORDER = (
-    "keep_scaling", "cut_dear_event", "cut_dear_campaign", "address_dnu_drop", "block_dear_media",
-    "block_dear_bundle", "remove_decaying_creative", "test_new_creatives", "note_market_rise",
-)
-
 
 def _d(kind: str, field: str) -> Column:
     return z(f"{kind}.{field}")

@@ -39,8 +39,6 @@ from shiftlens.functions.exprs import exact, exact_sum, from_exact, pct_change,
 UNKNOWN = "(unknown)"
 # Distinct mapped campaign titles broadcast to filter facts map-side, at most (about 100 bytes each).
 BROADCAST_TITLES_MAX = 200_000
-# Which fact table carries each kind of member.
-FACT_OF_KIND = {"campaign": "fact_core", "media": "fact_core", "creative": "fact_creative", "bundle": "fact_publisher"}
 
 DETAIL_COLUMNS = (
     "segment_key", "region", "os", "app_id", "dim_name", "dim_sub", "dim_extra", "member_rank",

@@ -152,9 +152,3 @@ def filter_segments(flags: DataFrame, os: str | None = None, app_id: str | None
     if app_id:
         out = out.filter(F.col("app_id") == F.lit(app_id))
     return out
-
-
-def attribution_mode(flags_rounded: DataFrame, threshold: float = CHANGE_PCT) -> F.Column:
-    """'up', 'down' or 'volume' from the rounded CPI change."""
-    cpi = F.coalesce(flags_rounded["cpi_chg_pct"], F.lit(0.0))
-    return F.when(cpi >= threshold, F.lit("up")).when(cpi <= -threshold, F.lit("down")).otherwise(F.lit("volume"))

@@ -17,9 +17,6 @@ from shiftlens.config import CHANGE_PCT, CURRENT, DEFAULT_RUN_DATE, MIN_SEGMENT_
 from shiftlens.operators import detect
 from shiftlens.sources.unify import drop_empty_measures, unify_region_sources
 
-WEEKLY_COLUMNS = ("week_start", *detect.FLAG_COLUMNS)
-
-
 def weekly_periods(run_date: dt.date = DEFAULT_RUN_DATE) -> Periods:
     if run_date.weekday() != 0:
         raise ValueError(f"weekly run date {run_date} is not a Monday")

@@ -186,7 +186,7 @@ class Report:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return edits.edit_matches(self.ops, self.src.edit_log, self.periods)
+        return edits.edit_matches(self.ops, self.src.edit_log, self.periods, self.bounded)
 
     @cached_property
     def grades(self) -> DataFrame:

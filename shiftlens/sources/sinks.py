@@ -56,17 +56,6 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def write_report(spark: SparkSession, tables: dict[str, DataFrame], path: str, partition_col: str = "period_end") -> dict[str, str]:
-    """Write each result table under path/<name>, partitioned by partition_col; a rerun of a
-    period replaces only that period's partition. Returns the folder of each table."""
-    written = {}
-    for name, df in tables.items():
-        target = f"{path.rstrip('/')}/{name}"
-        write_partitions(df, target, partition_col)
-        written[name] = target
-    return written
-
-
 def stream_checkpoint(spark: SparkSession, name: str, source_dir: str) -> str:
     """Checkpoint folder of a streaming job over one source folder (progress and state)."""
     return f"{output_root(spark)}/_streams/{name}/{source_tag(source_dir)}"

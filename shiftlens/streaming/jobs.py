@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftlens.config import CURRENT, DEFAULT_CURR_END, PREVIOUS, SEGMENT, Periods
 from shiftlens.functions.exprs import exact_sum
 from shiftlens.operators import breakdown, detect
-from shiftlens.operators.edits import EDIT_COLUMNS, normalize_os
+from shiftlens.operators.edits import EDIT_COLUMNS, clean_edits
 from shiftlens.sources.tables import SCHEMAS
 from shiftlens.sources.unify import drop_empty_measures, unify_region_sources
 
@@ -156,10 +156,9 @@ def edit_log_ingest(spark: SparkSession, folder: str, out_dir: str, checkpoint_d
     Deduplication by edit_id keeps the seen ids in the state store; no
     watermark is set because late entries must never be dropped.
     """
-    edits = stream_table(spark, folder, "edit_log").withColumn("os", normalize_os(F.col("os")))
     target = f"{out_dir}/edits"
     q = (
-        edits.dropDuplicates(["edit_id"]).select(*EDIT_COLUMNS)
+        clean_edits(stream_table(spark, folder, "edit_log"))
         .writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/edits")
         .trigger(availableNow=True)

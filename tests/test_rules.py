@@ -296,3 +296,22 @@ def test_region_unified_keeps_repeats(spark):
     a = spark.createDataFrame([(1, "US", PREV, 1.0, 1.0)] * 2 + [(1, "US", PREV, None, None)], REGION_SCHEMA)
     i = spark.createDataFrame([], IOS_SCHEMA)
     assert region_daily_unified(a, i, Periods()).count() == 2
+
+
+def test_clean_numeric_columns_and_clean_edits(spark):
+    from shiftlens.operators.edits import clean_edits
+    from shiftlens.sources.unify import clean_numeric_columns
+
+    # Made-up export rows: text measures with a currency sign, a blank and junk.
+    raw = spark.createDataFrame([("$1,000.50", " 7 "), ("junk", None)], "spend string, dnu string")
+    assert [tuple(r) for r in clean_numeric_columns(raw, ["spend", "dnu"]).collect()] == [(1000.5, 7.0), (0.0, 0.0)]
+    ts = dt.datetime(2026, 7, 1, 9, 30)
+    # Made-up edit-log rows: one edit sent twice, os in mixed case.
+    log = spark.createDataFrame(
+        [(1, ts, ts, "US", "ANDROID", "1", "campaign", "c", "status", "active", "paused", "ops_1")] * 2
+        + [(2, ts, ts, "US", "ios", "1", "bundle", "b", "status", "active", "blocked", "ops_2")],
+        "edit_id long, edit_ts timestamp_ntz, logged_at timestamp_ntz, region string, os string, app_id string, "
+        "entity_type string, entity_name string, field string, old_value string, new_value string, actor string",
+    )
+    out = sorted((r["edit_id"], r["os"]) for r in clean_edits(log).collect())
+    assert out == [(1, "Android"), (2, "iOS")]
