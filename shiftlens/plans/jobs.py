@@ -92,11 +92,16 @@ def scale_mechanic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top flagged segments mapped to the campaign names that spent in them."""
-    return Report(spark, source_dir).campaign_map
+    return _once(spark, source_dir).campaign_map
+
+
+def _once(spark: SparkSession, source_dir: str) -> Report:
+    """A report whose frames feed a single result: nothing is stored on the way."""
+    return Report(spark, source_dir, materialize=False)
 
 
 def _single(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    return Report(spark, source_dir).kind_breakdown(kind)
+    return _once(spark, source_dir).kind_breakdown(kind)
 
 
 def campaign_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,17 +126,17 @@ def bundle_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def breakdown_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """All four breakdowns in one details table, ordered by segment, kind and rank."""
-    return breakdown.order_details(Report(spark, source_dir).details)
+    return breakdown.order_details(_once(spark, source_dir).details)
 
 
 def all_member_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every material member of every kind, without the top-12 cut, unrounded."""
-    return Report(spark, source_dir).all_members.select(*breakdown.ALL_MEMBER_COLUMNS)
+    return _once(spark, source_dir).all_members.select(*breakdown.ALL_MEMBER_COLUMNS)
 
 
 def event_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top campaign rows regrouped by conversion event per segment."""
-    return Report(spark, source_dir).events
+    return _once(spark, source_dir).events
 
 
 # ---------------------------------------------------------------- attribution
@@ -153,29 +158,29 @@ def best_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_mechanic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per breakdown member: price, conversion or mix explanation of its CPI move."""
-    return diagnose.cost_mechanic(Report(spark, source_dir).details)
+    return diagnose.cost_mechanic(_once(spark, source_dir).details)
 
 
 def delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per breakdown member: stopped, newly started or continuing."""
-    return diagnose.delivery_status(Report(spark, source_dir).details)
+    return diagnose.delivery_status(_once(spark, source_dir).details)
 
 
 def top_spender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per segment and kind, the member with the highest current spend."""
-    return diagnose.top_spender(Report(spark, source_dir).details)
+    return diagnose.top_spender(_once(spark, source_dir).details)
 
 
 def suspected_exits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per segment and kind, the largest stopped member that was unusually dear or cheap."""
-    return Report(spark, source_dir).exits.select(
+    return _once(spark, source_dir).exits.select(
         "detail_type", *SEGMENT, "cost_mode", "dim_name", "member_rank", "prev_spend", "prev_share", "prev_cpi"
     )
 
 
 def operation_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to two suspected operations per segment with their likely effect."""
-    return Report(spark, source_dir).ops.drop("cost_mode")
+    return _once(spark, source_dir).ops.drop("cost_mode")
 
 
 def main_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,13 +208,13 @@ def diagnosis_all_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segments_with_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every flag with per-kind detail counts and a has_details mark."""
-    r = Report(spark, source_dir)
+    r = _once(spark, source_dir)
     return report.segments_with_details(r.flags, r.details, r.bounded)
 
 
 def nested_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Details as one row per segment: kind -> ordered member rows."""
-    return report.nested_details(Report(spark, source_dir).details)
+    return report.nested_details(_once(spark, source_dir).details)
 
 
 def summary_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,13 +234,13 @@ def filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the flags and details tables."""
-    r = Report(spark, source_dir)
+    r = _once(spark, source_dir)
     return report.report_row_counts(r.flags, r.details)
 
 
 def change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change of the flags and details classed up, down or flat."""
-    r = Report(spark, source_dir)
+    r = _once(spark, source_dir)
     return report.change_classes(r.flags, r.details)
 
 
@@ -251,7 +256,7 @@ def overview_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The detail display table: first ten members per segment and kind."""
-    return report.detail_table(Report(spark, source_dir).details)
+    return report.detail_table(_once(spark, source_dir).details)
 
 
 # ---------------------------------------------------------------- market and edit history

@@ -750,6 +750,85 @@ SELECT t.rank, t.creative_id, g.group_title, t.spend, a.theme,
 FROM top t LEFT JOIN gt g ON g.creative_id = t.creative_id LEFT JOIN pl p ON p.creative_id = t.creative_id
 LEFT JOIN a ON a.creative_id = t.creative_id"""
 
+
+BEST_CTE = """
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY detail_type, region, os, app_id
+      ORDER BY (COALESCE(curr_spend, 0) > 0) DESC, score DESC, member_rank) AS rn
+    FROM scored WHERE COALESCE(curr_spend, 0) > 0 OR COALESCE(prev_spend, 0) > 0
+  ) WHERE rn = 1
+),
+wide AS (
+  SELECT f.region, f.os, f.app_id, f.cpi_chg_pct, f.prev_spend, f.curr_spend, """ + MODE.replace("cpi_chg_pct", "f.cpi_chg_pct") + """ AS mode,
+    c.dim_name AS c_name, COALESCE(c.cpi_chg_pct, 0) AS c_cpi, c.region IS NOT NULL AS has_c,
+    m.dim_name AS m_name, COALESCE(m.cpm_chg_pct, 0) AS m_cpm, COALESCE(m.ipm_chg_pct, 0) AS m_ipm,
+      COALESCE(m.share_chg_pp, 0) AS m_d, m.region IS NOT NULL AS has_m,
+    r.dim_name AS r_name, COALESCE(r.cpi_chg_pct, 0) AS r_cpi, COALESCE(r.curr_share, 0) AS r_s, r.region IS NOT NULL AS has_r,
+    b.dim_name AS b_name, COALESCE(b.cpi_chg_pct, 0) AS b_cpi, COALESCE(b.curr_share, 0) AS b_s, b.region IS NOT NULL AS has_b,
+    e.dim_name AS e_name, COALESCE(e.share_chg_pp, 0) AS e_d, e.region IS NOT NULL AS has_e
+  FROM flags f
+  LEFT JOIN best c ON c.detail_type = 'campaign' AND c.region = f.region AND c.os = f.os AND c.app_id = f.app_id
+  LEFT JOIN best m ON m.detail_type = 'media' AND m.region = f.region AND m.os = f.os AND m.app_id = f.app_id
+  LEFT JOIN best r ON r.detail_type = 'creative' AND r.region = f.region AND r.os = f.os AND r.app_id = f.app_id
+  LEFT JOIN best b ON b.detail_type = 'bundle' AND b.region = f.region AND b.os = f.os AND b.app_id = f.app_id
+  LEFT JOIN best e ON e.detail_type = 'event' AND e.region = f.region AND e.os = f.os AND e.app_id = f.app_id
+),
+gated AS (
+  SELECT *, list_filter([
+      CASE WHEN has_c AND ((mode = 'up' AND c_cpi >= 10) OR (mode = 'down' AND c_cpi <= -10) OR mode = 'volume')
+        THEN {'k': 'campaign', 'n': c_name} END,
+      CASE WHEN has_m AND ((mode = 'up' AND (m_cpm >= 10 OR m_ipm <= -10 OR m_d >= 3)) OR (mode = 'down' AND (m_cpm <= -10 OR m_ipm >= 10)))
+        THEN {'k': 'media', 'n': m_name} END,
+      CASE WHEN has_r AND ((mode = 'up' AND r_cpi >= 10) OR (mode = 'down' AND r_cpi <= -10)) AND r_s >= 5
+        THEN {'k': 'creative', 'n': r_name} END,
+      CASE WHEN has_b AND ((mode = 'up' AND b_cpi >= 10) OR (mode = 'down' AND b_cpi <= -10)) AND b_s >= 5
+        THEN {'k': 'bundle', 'n': b_name} END
+    ], lambda x: x IS NOT NULL)[1:3] AS passing
+  FROM wide
+)"""
+
+MAIN_REASONS_SQL = f"""{DETAILS_WITH},{EVENTS_CTE},{SCORED_CTE},{BEST_CTE}
+SELECT region, os, app_id, list_transform(passing, lambda x: x.k) AS reasons, list_transform(passing, lambda x: x.n) AS reason_names,
+  len(passing) = 0 AS is_structural,
+  CASE WHEN {SPEND_CHG} IS NULL OR abs({SPEND_CHG}) < 10 THEN NULL
+       WHEN {SPEND_CHG} >= 10 AND COALESCE(cpi_chg_pct, 0) >= 10 THEN 'marginal_cost_up'
+       WHEN {SPEND_CHG} <= -10 AND COALESCE(cpi_chg_pct, 0) <= -10 THEN 'inefficient_volume_left'
+       WHEN {SPEND_CHG} <= -10 AND COALESCE(cpi_chg_pct, 0) >= 10 THEN 'shrunk_but_dearer'
+       WHEN {SPEND_CHG} >= 10 AND COALESCE(cpi_chg_pct, 0) <= -10 THEN 'healthy_scale_up'
+       WHEN mode = 'volume' THEN CASE WHEN {SPEND_CHG} > 0 THEN 'scale_up' ELSE 'scale_down' END END AS scale
+FROM gated"""
+
+EVIDENCE_LIST_SQL = f"""{DETAILS_WITH},{EVENTS_CTE},{SCORED_CTE},{BEST_CTE},{EXITS_CTE},
+nev AS (SELECT region, os, app_id, count(*) AS n FROM events GROUP BY ALL),
+items AS (
+  SELECT w.region, w.os, w.app_id, list_filter(
+      [CASE WHEN {SPEND_CHG.replace('curr_spend', 'w.curr_spend').replace('prev_spend', 'w.prev_spend')} IS NOT NULL
+        THEN {{'item': 'budget', 'dim_name': CAST(NULL AS VARCHAR)}} END]
+      || COALESCE((SELECT list({{'item': 'exit', 'dim_name': o.dim_name}} ORDER BY o.position) FROM ops o
+                   WHERE o.region = w.region AND o.os = w.os AND o.app_id = w.app_id), [])
+      || [CASE WHEN w.has_e AND (COALESCE(n.n, 0) > 1 OR abs(w.e_d) >= 2) THEN {{'item': 'event', 'dim_name': w.e_name}} END,
+          CASE WHEN w.has_c THEN {{'item': 'campaign', 'dim_name': w.c_name}} END,
+          CASE WHEN w.has_m THEN {{'item': 'media', 'dim_name': w.m_name}} END,
+          CASE WHEN w.has_r THEN {{'item': 'creative', 'dim_name': w.r_name}} END,
+          CASE WHEN w.has_b THEN {{'item': 'bundle', 'dim_name': w.b_name}} END],
+      lambda x: x IS NOT NULL) AS all_items
+  FROM wide w LEFT JOIN nev n ON n.region = w.region AND n.os = w.os AND n.app_id = w.app_id
+),
+kept AS (
+  SELECT region, os, app_id, CASE WHEN len(all_items) = 0 THEN [{{'item': 'not_enough_data', 'dim_name': CAST(NULL AS VARCHAR)}}]
+    ELSE all_items[1:7] END AS ev FROM items
+)
+SELECT region, os, app_id, CAST(p AS INTEGER) AS position, ev[p].item AS item, ev[p].dim_name AS dim_name
+FROM kept, range(1, len(ev) + 1) AS r(p)"""
+
+ATTRIBUTION_REPORT_RUN_SQL = f"""{DETAILS_WITH}
+SELECT 'flags' AS table_name, DATE '{CURR_END}' AS period_end, CAST(count(*) AS BIGINT) AS row_count FROM flags
+UNION ALL SELECT 'details', DATE '{CURR_END}', CAST(count(*) AS BIGINT) FROM details
+UNION ALL SELECT 'diagnosis', DATE '{CURR_END}', CAST(count(*) AS BIGINT) FROM flags
+UNION ALL SELECT 'overview', DATE '{CURR_END}', CAST(count(*) AS BIGINT) FROM flags
+UNION ALL SELECT 'detail_view', DATE '{CURR_END}', CAST(count(*) AS BIGINT) FROM details WHERE member_rank <= 10"""
+
 ORACLE_SQL = {
     "segment_flags": SEGMENT_FLAGS_SQL,
     "segment_period_totals": SEGMENT_PERIOD_TOTALS_SQL,
@@ -804,4 +883,7 @@ ORACLE_SQL = {
     "weekly_flag_backfill": WEEKLY_FLAG_BACKFILL_SQL,
     "competition_signal": COMPETITION_SIGNAL_SQL,
     "top_creatives": TOP_CREATIVES_SQL,
+    "main_reasons": MAIN_REASONS_SQL,
+    "evidence_list": EVIDENCE_LIST_SQL,
+    "attribution_report_run": ATTRIBUTION_REPORT_RUN_SQL,
 }
