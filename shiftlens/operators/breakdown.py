@@ -265,13 +265,29 @@ def order_details(details: DataFrame) -> DataFrame:
     )
 
 
-def event_rollup(campaign_rows: DataFrame) -> DataFrame:
+def with_impressions(campaign_rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Campaign breakdown rows with their period impressions, looked up in the unrounded member
+    table (one row per member, so the join keeps the row count)."""
+    keys = ["detail_type", *SEGMENT, *DIMS]
+    imps = members.select(*keys, "prev_impressions", "curr_impressions")
+    cond = None
+    for k in keys:
+        c = campaign_rows[k].eqNullSafe(imps[k])
+        cond = c if cond is None else cond & c
+    joined = campaign_rows.join(imps, cond, "left")
+    return joined.select(campaign_rows["*"], imps["prev_impressions"], imps["curr_impressions"])
+
+
+def event_rollup(campaign_rows: DataFrame, carry_impressions: bool = False) -> DataFrame:
     """Regroup each segment's campaign rows by conversion event.
 
     Input: rounded campaign breakdown rows (at most k per segment), so the
     per-segment windows here see a bounded number of rows. A zero installs
-    count gives CPI 0, and a zero previous CPI gives a NULL change. The rows
-    carry no impressions, so event CPM and IPM are 0.
+    count gives CPI 0, and a zero previous CPI gives a NULL change. Breakdown
+    rows carry no impressions, so event CPM and IPM are 0; with
+    carry_impressions the rows must hold prev/curr_impressions (see
+    with_impressions) and the events also get CPM and IPM per period and
+    their changes.
     """
     event = F.when(
         F.col("dim_sub").isNull() | (F.col("dim_sub") == "") | (F.col("dim_sub") == "NULL"), F.lit("n/a")
@@ -282,6 +298,8 @@ def event_rollup(campaign_rows: DataFrame) -> DataFrame:
         exact_sum(F.coalesce(F.col("curr_spend"), F.lit(0.0))).alias("curr_spend"),
         F.sum(F.coalesce(F.col("prev_installs"), F.lit(0))).cast("long").alias("prev_installs"),
         F.sum(F.coalesce(F.col("curr_installs"), F.lit(0))).cast("long").alias("curr_installs"),
+        *([F.sum(F.coalesce(F.col(f"{p}_impressions"), F.lit(0))).cast("long").alias(f"{p}_impressions") for p in ("prev", "curr")]
+          if carry_impressions else []),
     )
     seg = Window.partitionBy(*SEGMENT)
     zero = F.lit(0.0)
@@ -299,11 +317,19 @@ def event_rollup(campaign_rows: DataFrame) -> DataFrame:
         .withColumn("prev_cpi", cpi("prev"))
         .withColumn("curr_cpi", cpi("curr"))
         .withColumn("cpi_chg_pct", pct_change("curr_cpi", "prev_cpi"))
-        .withColumn("curr_cpm", zero)
-        .withColumn("curr_ipm", zero)
     )
-    return out.select(
+    cols = [
         *SEGMENT, "event", F.col("event_rank").cast("int").alias("event_rank"), "prev_spend", "curr_spend",
         "prev_installs", "curr_installs", "prev_share", "curr_share", "share_chg_pp",
-        "prev_cpi", "curr_cpi", "cpi_chg_pct", "curr_cpm", "curr_ipm",
-    )
+        "prev_cpi", "curr_cpi", "cpi_chg_pct",
+    ]
+    if not carry_impressions:
+        return out.withColumns({"curr_cpm": zero, "curr_ipm": zero}).select(*cols, "curr_cpm", "curr_ipm")
+    for p in ("prev", "curr"):
+        out = out.withColumns({
+            f"{p}_cpm": F.coalesce(per_mille(f"{p}_spend", f"{p}_impressions"), zero),
+            f"{p}_ipm": F.coalesce(per_mille(f"{p}_installs", f"{p}_impressions"), zero),
+        })
+    out = out.withColumns({m: pct_change(f"curr_{m[:3]}", f"prev_{m[:3]}") for m in ("cpm_chg_pct", "ipm_chg_pct")})
+    return out.select(*cols, "curr_cpm", "curr_ipm", "prev_impressions", "curr_impressions",
+                      "prev_cpm", "cpm_chg_pct", "prev_ipm", "ipm_chg_pct")

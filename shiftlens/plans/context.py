@@ -28,8 +28,10 @@ class Report:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, periods: Periods = Periods(),
-                 top_n: int | None = TOP_SEGMENTS, threshold: float = CHANGE_PCT, materialize: bool = True):
+                 top_n: int | None = TOP_SEGMENTS, threshold: float = CHANGE_PCT, materialize: bool = True,
+                 carry_impressions: bool = False):
         self.materialize = materialize
+        self.carry_impressions = carry_impressions
         self.spark = spark
         self.source_dir = source_dir
         self.periods = periods
@@ -131,7 +133,11 @@ class Report:
 
     @cached_property
     def events(self) -> DataFrame:
-        return breakdown.event_rollup(self.kind_details("campaign"))
+        """Campaign rows regrouped by event; with carry_impressions, events get real CPM and IPM."""
+        rows = self.kind_details("campaign")
+        if self.carry_impressions:
+            rows = breakdown.with_impressions(rows, self.all_members)
+        return breakdown.event_rollup(rows, self.carry_impressions)
 
     # ------------------------------------------------------------ attribution
 

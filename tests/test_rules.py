@@ -315,3 +315,18 @@ def test_clean_numeric_columns_and_clean_edits(spark):
     )
     out = sorted((r["edit_id"], r["os"]) for r in clean_edits(log).collect())
     assert out == [(1, "Android"), (2, "iOS")]
+
+
+def test_event_rollup_can_carry_impressions(spark):
+    rows = [
+        ("campaign", "US", "iOS", "1", "c1", "install", None, 1, 100.0, 200.0, 50.0, 50.0, 0.0, 10, 20, 10.0, 10.0, 0.0, 0.0, 0.0, None, 0.0, 0.0, None),
+        ("campaign", "US", "iOS", "1", "c2", "install", None, 2, 100.0, 200.0, 50.0, 50.0, 0.0, 10, 20, 10.0, 10.0, 0.0, 0.0, 0.0, None, 0.0, 0.0, None),
+    ]
+    details = spark.createDataFrame(rows, DETAIL_SCHEMA)
+    members = details.select("detail_type", "region", "os", "app_id", "dim_name", "dim_sub", "dim_extra").withColumns(
+        {"prev_impressions": F.lit(1000).cast("long"), "curr_impressions": F.lit(1000).cast("long")})
+    ev = breakdown.event_rollup(breakdown.with_impressions(details, members), carry_impressions=True).collect()[0]
+    assert ev["curr_cpm"] == 200.0 and ev["prev_cpm"] == 100.0 and ev["cpm_chg_pct"] == 100.0
+    assert ev["curr_ipm"] == 20.0 and ev["ipm_chg_pct"] == 100.0
+    plain = breakdown.event_rollup(details).collect()[0]
+    assert plain["curr_cpm"] == 0.0 and plain["curr_ipm"] == 0.0
