@@ -25,6 +25,8 @@ class Report:
 
     top_n: number of flagged segments broken down; None breaks down every
     flagged segment (then no side of the detail joins is broadcast by hint).
+    materialize: store frames that several results reuse (campaign map, details);
+    the member totals are stored in any case.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, periods: Periods = Periods(),
@@ -76,12 +78,12 @@ class Report:
             return self.flags_raw.select("segment_key", "region", "os", "app_id", "curr_spend", "cpi_chg_pct")
         return detect.top_segments(self.flags_raw, self.top_n)
 
-    def _stored(self, df: DataFrame) -> DataFrame:
+    def _stored(self, df: DataFrame, always: bool = False) -> DataFrame:
         """Write a frame that several results reuse as a Parquet table in the session's shared
         checkpoint folder and read it back: consumers plan against the stored rows (with file
         statistics), the fact scans behind it run once, and a lost executor recomputes from the
         stored copy instead of from the sources."""
-        if not self.materialize:
+        if not (self.materialize or always):
             return df
         path = f"{checkpoint_root(self.spark)}/shiftlens-stored/{uuid.uuid4().hex}"
         df.write.parquet(path)
@@ -108,7 +110,9 @@ class Report:
         totals = breakdown.member_period_totals(
             self.facts_for(*kinds), self.campaign_map, self.periods, self.broadcast_titles
         )
-        return self._stored(totals)
+        # Always stored: the member rows and their per-segment totals both read it, and
+        # without the stored copy each would rescan the fact tables.
+        return self._stored(totals, always=True)
 
     @cached_property
     def member_totals(self) -> DataFrame:

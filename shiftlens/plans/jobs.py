@@ -96,7 +96,7 @@ def campaign_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _once(spark: SparkSession, source_dir: str) -> Report:
-    """A report whose frames feed a single result: nothing is stored on the way."""
+    """A report whose frames feed a single result: only the member totals are stored on the way."""
     return Report(spark, source_dir, materialize=False)
 
 

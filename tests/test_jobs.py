@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftlens.config import Periods
+from shiftlens.operators import breakdown
 from shiftlens.plans import jobs, report_run
 from shiftlens.plans.context import Report
 from shiftlens.sources.tables import SCHEMAS
@@ -81,7 +82,8 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
 
 def test_fact_scan_prunes_columns_and_pushes_dates(spark, sf001):
     r = Report(spark, sf001, materialize=False)
-    plan = r.member_totals_for("bundle")._jdf.queryExecution().executedPlan().toString()
+    totals = breakdown.member_period_totals(r.facts_for("bundle"), r.campaign_map, r.periods, r.broadcast_titles)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date_utc), GreaterThanOrEqual(date_utc,2026-06-14)" in plan
     assert "clicks" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
