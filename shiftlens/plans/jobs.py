@@ -457,3 +457,16 @@ def edit_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.edit_log_ingest(
         spark, source_dir, result_path(spark, name, source_dir), stream_checkpoint(spark, name, source_dir)
     )
+
+
+# ---------------------------------------------------------------- further views
+
+
+def weekly_segment_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The per-segment diagnosis for the weekly periods: one row per weekly flag."""
+    return _weekly_report(spark, source_dir).diagnosis
+
+
+def event_rollup_with_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events of the top campaign rows with their impressions carried, so event CPM and IPM are real."""
+    return Report(spark, source_dir, carry_impressions=True).events
