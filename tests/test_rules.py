@@ -330,3 +330,45 @@ def test_event_rollup_can_carry_impressions(spark):
     assert ev["curr_ipm"] == 20.0 and ev["ipm_chg_pct"] == 100.0
     plain = breakdown.event_rollup(details).collect()[0]
     assert plain["curr_cpm"] == 0.0 and plain["curr_ipm"] == 0.0
+
+
+def _advice_frame(spark, flag_row, detail_rows, near_market=False, market_chg=12.0, competition=False):
+    flags = spark.createDataFrame([flag_row], FLAG_SCHEMA)
+    details = spark.createDataFrame(detail_rows, DETAIL_SCHEMA)
+    events = breakdown.event_rollup(details.filter(F.col("detail_type") == "campaign"))
+    scored = diagnose.driver_scores(diagnose.driver_rows(details, events), diagnose.attribution_mode(flags))
+    frame = diagnose.main_reasons_frame(flags, diagnose.drivers_wide(diagnose.best_drivers(scored)))
+    return frame.withColumns({
+        "market_cpi_chg_pct": F.lit(market_chg), "gap_pp": F.lit(1.0), "near_market": F.lit(near_market),
+        "competition": F.lit(competition),
+    })
+
+
+def test_actions_name_their_objects_in_priority_order(spark):
+    from shiftlens.operators import advice
+
+    rows = [
+        _detail(kind="campaign", name="camp_a", cpi=25.0, curr_share=60.0),
+        _detail(kind="media", name="EXCH_1", cpi=15.0, cpm=20.0, curr_share=40.0),
+        _detail(kind="creative", name="grp_1", cpi=30.0, ipm=-20.0, curr_share=70.0),
+        _detail(kind="bundle", name="com.example.app", cpi=40.0, curr_share=8.0),
+    ]
+    frame = _advice_frame(spark, ("US", "iOS", "1", 1000.0, 1000.0, 100.0, 80.0, 10.0, 12.5, 25.0, -20.0), rows, near_market=True)
+    acts = [(r["action"], r["object_name"]) for r in advice.recommended_actions(frame).orderBy("position").collect()]
+    codes = [a for a, _ in acts]
+    assert codes.index("cut_dear_campaign") < codes.index("block_dear_media") < codes.index("remove_decaying_creative")
+    assert ("cut_dear_campaign", "camp_a") in acts and ("block_dear_media", "EXCH_1") in acts
+    assert ("block_dear_bundle", "com.example.app") in acts and ("remove_decaying_creative", "grp_1") in acts
+    assert codes[-1] == "note_market_rise" and "test_new_creatives" in codes
+    sentence = advice.client_summary(frame).collect()[0]["summary"]
+    assert "CPI rose (+25.0%)" in sentence and "EXCH_1" in sentence and "Next: Lower the budget" in sentence
+
+
+def test_no_cut_when_spend_growth_brought_users_at_stable_cpi(spark):
+    from shiftlens.operators import advice
+
+    rows = [_detail(kind="campaign", name="camp_b", cpi=12.0, curr_share=90.0)]
+    # Spend +30%, new users +30%, CPI flat: the budget_up case.
+    frame = _advice_frame(spark, ("US", "iOS", "1", 1000.0, 1300.0, 100.0, 130.0, 10.0, 10.0, 0.0, 30.0), rows)
+    codes = [r["action"] for r in advice.recommended_actions(frame).collect()]
+    assert "keep_scaling" in codes and "cut_dear_campaign" not in codes and "cut_dear_event" not in codes
