@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.config import CURRENT, PREVIOUS, SEGMENT, Periods
 from shiftlens.functions.exprs import exact_sum, pct_change, ratio
+from shiftlens.operators.edits import ntz
 
 # Name patterns of cohort campaigns: test campaigns and reuse campaigns.
 COHORT_PATTERNS = ("cohort_test", "cohortreuse")
@@ -136,7 +137,7 @@ def top_creatives(fact_creative: DataFrame, assets: DataFrame, max_common_date:
     top = top.join(largest("group_title"), "creative_id", "left").join(largest("placement"), "creative_id", "left")
 
     cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    snaps = assets.filter(F.col("snapshot_ts") < F.lit(cutoff).cast("timestamp_ntz")).join(
+    snaps = assets.filter(F.col("snapshot_ts") < ntz(cutoff)).join(
         F.broadcast(top.select("creative_id")), "creative_id", "left_semi"
     )
     latest = snaps.groupBy("creative_id").agg(

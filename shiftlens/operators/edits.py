@@ -51,10 +51,15 @@ def edit_window(periods: Periods) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal, independent of the session time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+
+
 def _in_window(periods: Periods) -> Column:
     start, end = edit_window(periods)
     ts = F.col("edit_ts")
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= ntz(start)) & (ts < ntz(end))
 
 
 def edit_matches(ops: DataFrame, edit_log: DataFrame, periods: Periods = Periods(), bounded: bool = True) -> DataFrame:
