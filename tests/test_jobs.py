@@ -183,3 +183,35 @@ def test_jobs_run_on_odd_tables(spark, data_root, name):
     odd = f"{data_root}/../odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
     df = getattr(jobs, name)(spark, odd)
     assert df.count() >= 0
+
+
+def test_coverage_watch_keeps_maxima_across_restarts(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out, ckpt = tempfile.mkdtemp(prefix="cov-out-"), tempfile.mkdtemp(prefix="cov-ckpt-")
+    batches = dict(_split_into_arrivals(spark, sf001, ["android_region_daily", "ios_region_daily"], folder))
+    for name, parts in batches.items():
+        pq.write_table(parts[2].toArrow(), f"{folder}/{name}-late-days.parquet")
+    first = streams.streaming_coverage_watch(spark, folder, out, ckpt).collect()[0]
+    for name, parts in batches.items():
+        pq.write_table(parts[0].toArrow(), f"{folder}/{name}-early-days.parquet")   # older days arrive after a restart
+    again = streams.streaming_coverage_watch(spark, folder, out, ckpt).collect()[0]
+    batch = jobs.data_coverage_check(spark, sf001).collect()[0]
+    assert tuple(first) == tuple(again) == tuple(batch)
+
+
+def test_member_totals_stream_matches_batch_sums(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out, ckpt = tempfile.mkdtemp(prefix="mem-out-"), tempfile.mkdtemp(prefix="mem-ckpt-")
+    batches = dict(_split_into_arrivals(spark, sf001, ["fact_core"], folder))
+    r = Report(spark, sf001)
+    cmap = r.campaign_map
+    for i in (0, 1):
+        pq.write_table(batches["fact_core"][i].toArrow(), f"{folder}/fact_core-{i}.parquet")
+    streams.streaming_member_totals(spark, folder, cmap, out, ckpt)
+    for i in (2, 3, 4):
+        pq.write_table(batches["fact_core"][i].toArrow(), f"{folder}/fact_core-{i}.parquet")
+    got = streams.streaming_member_totals(spark, folder, cmap, out, ckpt)
+    cols = ["detail_type", "region", "os", "app_id", "dim_name", "dim_sub", "prev_spend", "curr_spend",
+            "prev_installs", "curr_installs", "prev_impressions", "curr_impressions"]
+    expected = r.member_totals_for("campaign", "media").select(*cols)
+    assert_same_rows(rows_of(got.select(*cols)), rows_of(expected), cols)
