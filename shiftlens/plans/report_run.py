@@ -9,6 +9,7 @@ partition overwrite, so a rerun replaces only its own period.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,14 @@ def _write_period(df: DataFrame, path: str, period_end) -> None:
     write_partitions(df.withColumn(PARTITION, F.lit(period_end)), path, PARTITION)
 
 
+def _write_all(tables: dict[str, DataFrame], paths: dict[str, str], period_end) -> None:
+    """Write independent tables as concurrent Spark jobs (one driver thread each)."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(_write_period, df, paths[name], period_end) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def _read_period(spark: SparkSession, path: str, period_end) -> DataFrame:
     return spark.read.parquet(path).filter(F.col(PARTITION) == F.lit(period_end)).drop(PARTITION)
 
@@ -46,13 +55,13 @@ def run_report(spark: SparkSession, source_dir: str, out_dir: str, periods: Peri
     end = periods.curr_end
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in REPORT_TABLES}
 
-    _write_period(r.flags, paths["flags"], end)
-    _write_period(r.details, paths["details"], end)
+    _write_all({"flags": r.flags, "details": r.details}, paths, end)
     r.use(flags=_read_period(spark, paths["flags"], end), details=_read_period(spark, paths["details"], end))
-
-    _write_period(r.diagnosis, paths["diagnosis"], end)
-    _write_period(report.overview_table(r.flags), paths["overview"], end)
-    _write_period(report.detail_table(r.details), paths["detail_view"], end)
+    _write_all({
+        "diagnosis": r.diagnosis,
+        "overview": report.overview_table(r.flags),
+        "detail_view": report.detail_table(r.details),
+    }, paths, end)
 
     counts = [
         spark.read.parquet(paths[name]).filter(F.col(PARTITION) == F.lit(end)).agg(F.count(F.lit(1)).alias("row_count"))
