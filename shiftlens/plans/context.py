@@ -1,8 +1,9 @@
 """One report's shared lazy DataFrames, built once per run and reused by every table.
 
 Each property is a lazy DataFrame; nothing is computed until a result is
-written or returned. Jobs that produce several tables persist or write the
-shared frames (flags, details) so that the fact scans are not repeated.
+written or returned, except the stored frames: the member totals (always) and
+the campaign map and details (when several results reuse them) are written
+once to the checkpoint folder, so the fact scans are never repeated.
 """
 
 from __future__ import annotations
@@ -68,8 +69,8 @@ class Report:
 
     @cached_property
     def flags(self) -> DataFrame:
-        """The rounded flags table, in report order."""
-        return detect.round_flags(self.flags_raw).orderBy(*detect.segment_order())
+        """The rounded flags table (unordered; jobs that return it sort it)."""
+        return detect.round_flags(self.flags_raw)
 
     @cached_property
     def top(self) -> DataFrame:

@@ -59,7 +59,7 @@ def eligible_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segments whose CPI or new users moved 10% or more, largest current spend first."""
-    return Report(spark, source_dir).flags
+    return Report(spark, source_dir).flags.orderBy(*detect.segment_order())
 
 
 def top_flagged_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def top_flagged_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filtered_segments(spark: SparkSession, source_dir: str, os: str | None = None, app_id: str | None = None) -> DataFrame:
     """Flags narrowed by optional OS and app filters (none given: all flags)."""
-    return detect.filter_segments(Report(spark, source_dir).flags, os, app_id)
+    return detect.filter_segments(Report(spark, source_dir).flags, os, app_id).orderBy(*detect.segment_order())
 
 
 def attribution_mode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +321,8 @@ def _weekly_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEF
 def weekly_flags(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Flags of the last full week before a Monday run date against the week before it."""
     r = _weekly_report(spark, source_dir, run_date)
-    return r.flags.select(F.lit(r.periods.curr_start).alias("week_start"), *detect.FLAG_COLUMNS)
+    flags = r.flags.select(F.lit(r.periods.curr_start).alias("week_start"), *detect.FLAG_COLUMNS)
+    return flags.orderBy(*detect.segment_order())
 
 
 def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
