@@ -17,8 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftlens.config import CURRENT, DEFAULT_CURR_END, PREVIOUS, SEGMENT, Periods
@@ -65,9 +67,24 @@ def run_update_stream(agg: DataFrame, changelog_path: str, checkpoint: str, name
     return q
 
 
-def latest_per_key(spark: SparkSession, changelog_path: str, keys: list[str]) -> DataFrame:
+def _schema(df: DataFrame) -> StructType:
+    """A copy of a frame's schema that can be extended."""
+    return StructType(list(df.schema.fields))
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at path, or no rows with the given schema when nothing has arrived yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_per_key(spark: SparkSession, changelog_path: str, keys: list[str], schema) -> DataFrame:
     """Current value of every group: its row from the most recent batch (one aggregate, no sort)."""
-    log = spark.read.parquet(changelog_path)
+    log = _read_or_empty(spark, changelog_path, schema.add(BATCH_COL, "long"))
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v"))
     return latest.select(*keys, "v.*")
@@ -97,8 +114,9 @@ def streaming_segment_flags(spark: SparkSession, folder: str, out_dir: str, chec
     a = stream_table(spark, folder, "android_region_daily")
     i = stream_table(spark, folder, "ios_region_daily")
     totals_log = f"{out_dir}/segment_totals_log"
-    run_update_stream(segment_totals_stream(a, i, periods), totals_log, f"{checkpoint_dir}/segment_totals", "segment_totals")
-    totals = latest_per_key(spark, totals_log, list(SEGMENT)).select(
+    agg = segment_totals_stream(a, i, periods)
+    run_update_stream(agg, totals_log, f"{checkpoint_dir}/segment_totals", "segment_totals")
+    totals = latest_per_key(spark, totals_log, list(SEGMENT), _schema(agg)).select(
         *SEGMENT, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("prev_spend", "curr_spend", "prev_dnu", "curr_dnu")]
     )
     scored = detect.segment_metrics(totals).filter(detect.eligible_expr())
@@ -113,7 +131,7 @@ def streaming_coverage_watch(spark: SparkSession, folder: str, out_dir: str, che
     agg = a.unionByName(i).groupBy("src").agg(F.max("p_date").alias("max_date"))
     log = f"{out_dir}/coverage_log"
     run_update_stream(agg, log, f"{checkpoint_dir}/coverage", "coverage_watch")
-    latest = latest_per_key(spark, log, ["src"])
+    latest = latest_per_key(spark, log, ["src"], _schema(agg))
     one = latest.agg(
         F.max(F.when(F.col("src") == "Android", F.col("max_date"))).alias("android_max_date"),
         F.max(F.when(F.col("src") == "iOS", F.col("max_date"))).alias("ios_max_date"),
@@ -142,7 +160,7 @@ def streaming_member_totals(spark: SparkSession, folder: str, cmap: DataFrame, o
     )
     log = f"{out_dir}/member_totals_log"
     run_update_stream(agg, log, f"{checkpoint_dir}/member_totals", "member_totals")
-    latest = latest_per_key(spark, log, ["detail_type", *SEGMENT, "dim_name", "dim_sub"])
+    latest = latest_per_key(spark, log, ["detail_type", *SEGMENT, "dim_name", "dim_sub"], _schema(agg))
     fill = {"prev_spend": 0.0, "curr_spend": 0.0, "prev_installs": 0, "curr_installs": 0, "prev_impressions": 0, "curr_impressions": 0}
     return latest.select(
         "detail_type", *SEGMENT, "dim_name", "dim_sub",
@@ -166,4 +184,4 @@ def edit_log_ingest(spark: SparkSession, folder: str, out_dir: str, checkpoint_d
         .start(target)
     )
     q.awaitTermination()
-    return spark.read.schema(SCHEMAS["edit_log"]).parquet(target).select(*EDIT_COLUMNS)
+    return _read_or_empty(spark, target, SCHEMAS["edit_log"]).select(*EDIT_COLUMNS)

@@ -215,3 +215,13 @@ def test_member_totals_stream_matches_batch_sums(spark, sf001):
             "prev_installs", "curr_installs", "prev_impressions", "curr_impressions"]
     expected = r.member_totals_for("campaign", "media").select(*cols)
     assert_same_rows(rows_of(got.select(*cols)), rows_of(expected), cols)
+
+
+def test_streams_before_any_file_arrives_are_empty(spark):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    # An empty landing folder: nothing has arrived yet.
+    out, ckpt = tempfile.mkdtemp(prefix="empty-out-"), tempfile.mkdtemp(prefix="empty-ckpt-")
+    assert streams.streaming_segment_flags(spark, folder, out, ckpt).count() == 0
+    assert streams.edit_log_ingest(spark, folder, out, ckpt).count() == 0
+    row = streams.streaming_coverage_watch(spark, folder, out, ckpt).collect()[0]
+    assert row["max_common_date"] is None and row["is_complete"] is False
