@@ -372,3 +372,30 @@ def test_no_cut_when_spend_growth_brought_users_at_stable_cpi(spark):
     frame = _advice_frame(spark, ("US", "iOS", "1", 1000.0, 1300.0, 100.0, 130.0, 10.0, 10.0, 0.0, 30.0), rows)
     codes = [r["action"] for r in advice.recommended_actions(frame).collect()]
     assert "keep_scaling" in codes and "cut_dear_campaign" not in codes and "cut_dear_event" not in codes
+
+
+def test_with_position_numbers_across_many_partitions(spark):
+    from shiftlens.functions.exprs import with_position
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), F.col("id")).repartition(13)
+        got = with_position(df, [F.col("k").desc(), F.col("id")]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    expected = sorted(((r["k"], r["id"]) for r in got), key=lambda t: (-t[0], t[1]))
+    by_pos = sorted(got, key=lambda r: r["position"])
+    assert [r["position"] for r in by_pos] == list(range(1, 5001))
+    assert [(r["k"], r["id"]) for r in by_pos] == expected
+
+
+def test_nested_details_groups_members_in_rank_order(spark):
+    rows = [
+        _detail(kind="media", name="m2", rank=2), _detail(kind="media", name="m1", rank=1),
+        _detail(kind="bundle", name="b1", rank=1),
+        _detail(kind="media", name="x1", rank=1, region="DE"),
+    ]
+    out = {r["region"]: r["details"] for r in report.nested_details(spark.createDataFrame(rows, DETAIL_SCHEMA)).collect()}
+    assert set(out["US"]) == {"media", "bundle"} and set(out["DE"]) == {"media"}
+    assert [e["dim_name"] for e in out["US"]["media"]] == ["m1", "m2"]
+    assert [e["member_rank"] for e in out["US"]["media"]] == [1, 2]
