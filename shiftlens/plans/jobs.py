@@ -321,8 +321,7 @@ def _weekly_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEF
 def weekly_flags(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Flags of the last full week before a Monday run date against the week before it."""
     r = _weekly_report(spark, source_dir, run_date)
-    flags = r.flags.select(F.lit(r.periods.curr_start).alias("week_start"), *detect.FLAG_COLUMNS)
-    return flags.orderBy(*detect.segment_order())
+    return weekly.weekly_flags(r.src.android_region_daily, r.src.ios_region_daily, run_date)
 
 
 def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
