@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.config import DEFAULT_RUN_DATE, SEGMENT
+from shiftlens.config import DEFAULT_CURR_END, DEFAULT_RUN_DATE, SEGMENT, TOP_SEGMENTS
 from shiftlens.operators import advice, breakdown, cohorts, detect, diagnose, edits, market, report, weekly
 from shiftlens.plans.context import Report
 from shiftlens.sources.sinks import result_path, stream_checkpoint, write_partitions
@@ -39,9 +39,10 @@ def campaign_daily_unified(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def data_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest loaded date per region source and whether both reach the current period end."""
-    return Report(spark, source_dir).coverage
+def data_coverage_check(spark: SparkSession, source_dir: str, required_end: dt.date = DEFAULT_CURR_END) -> DataFrame:
+    """Latest loaded date per region source and whether both reach required_end (the current period end)."""
+    src = Report(spark, source_dir).src
+    return coverage_check(src.android_region_daily, src.ios_region_daily, required_end)
 
 
 # ---------------------------------------------------------------- detect
@@ -62,9 +63,9 @@ def segment_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return Report(spark, source_dir).flags.orderBy(*detect.segment_order())
 
 
-def top_flagged_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 100 flagged segments with the largest current spend, ranked."""
-    return Report(spark, source_dir).top
+def top_flagged_segments(spark: SparkSession, source_dir: str, n: int = TOP_SEGMENTS) -> DataFrame:
+    """The n (default 100) flagged segments with the largest current spend, ranked."""
+    return Report(spark, source_dir, top_n=n).top
 
 
 def filtered_segments(spark: SparkSession, source_dir: str, os: str | None = None, app_id: str | None = None) -> DataFrame:
@@ -364,25 +365,26 @@ def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date
 
 
 def _cohort_inputs(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE):
+    """The weekly report context and its unified campaign and region rows for one run date."""
     r = Report(spark, source_dir, periods=weekly.weekly_periods(run_date))
     return r, r.campaign_unified, r.region_unified
 
 
-def cohort_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_by_country(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Weekly cohort-campaign new users, spend and CPI per segment against the country."""
-    _, camp, reg = _cohort_inputs(spark, source_dir)
+    _, camp, reg = _cohort_inputs(spark, source_dir, run_date)
     return cohorts.cohort_by_country(camp, reg)
 
 
-def cohort_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_by_campaign(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Weekly cost per cohort campaign, test and reuse apart, with scale-or-adjust advice."""
-    _, camp, reg = _cohort_inputs(spark, source_dir)
+    _, camp, reg = _cohort_inputs(spark, source_dir, run_date)
     return cohorts.cohort_by_campaign(camp, reg)
 
 
-def cpi_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+def cpi_with_fallback(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per campaign and week: reported CPI, else platform spend over new users."""
-    r, camp, _ = _cohort_inputs(spark, source_dir)
+    r, camp, _ = _cohort_inputs(spark, source_dir, run_date)
     return cohorts.cpi_with_fallback(camp, r.src.fact_core, r.periods)
 
 
@@ -390,10 +392,11 @@ def _max_common_date(r: Report):
     return r.coverage.first()["max_common_date"]
 
 
-def top_creatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top single creatives of cohort campaigns by spend with their latest asset details."""
+def top_creatives(spark: SparkSession, source_dir: str, as_of: dt.date = cohorts.DEFAULT_AS_OF,
+                  k: int = cohorts.TOP_CREATIVES) -> DataFrame:
+    """Top k single creatives of cohort campaigns by spend in the week to as_of, with their latest asset details."""
     r = Report(spark, source_dir)
-    return cohorts.top_creatives(r.src.fact_creative, r.src.creative_assets, _max_common_date(r))
+    return cohorts.top_creatives(r.src.fact_creative, r.src.creative_assets, _max_common_date(r), as_of, k)
 
 
 def cohort_report(spark: SparkSession, source_dir: str) -> DataFrame:
