@@ -225,3 +225,13 @@ def test_streams_before_any_file_arrives_are_empty(spark):
     assert streams.edit_log_ingest(spark, folder, out, ckpt).count() == 0
     row = streams.streaming_coverage_watch(spark, folder, out, ckpt).collect()[0]
     assert row["max_common_date"] is None and row["is_complete"] is False
+
+
+def test_command_line_writes_a_job_and_stops_on_incomplete_data(spark, sf001):
+    from shiftlens.__main__ import job_names, main
+
+    assert "segment_flags" in job_names() and "attribution_report_run" in job_names()
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["job", "summary_counts", sf001, f"{out}/counts"]) == 0
+    assert spark.read.parquet(f"{out}/counts").count() == 1
+    assert main(["report", sf001, f"{out}/late", "--curr", "2026-06-28:2026-07-18"]) == 2
