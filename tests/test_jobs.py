@@ -235,3 +235,15 @@ def test_command_line_writes_a_job_and_stops_on_incomplete_data(spark, sf001):
     assert main(["job", "summary_counts", sf001, f"{out}/counts"]) == 0
     assert spark.read.parquet(f"{out}/counts").count() == 1
     assert main(["report", sf001, f"{out}/late", "--curr", "2026-06-28:2026-07-18"]) == 2
+
+
+def test_periods_without_data_give_empty_results(spark, sf001):
+    from shiftlens.operators import report as report_ops
+
+    empty = Periods("2030-01-06", "2030-01-12", "2030-01-13", "2030-01-19")
+    r = Report(spark, sf001, empty)
+    assert r.flags.count() == 0 and r.details.count() == 0 and r.diagnosis.count() == 0
+    assert report_ops.overview_table(r.flags).count() == 0
+    assert report_ops.filter_values(r.flags).count() == 0
+    assert [tuple(x) for x in report_ops.summary_cube(r.flags).collect()] == [("all", "all", 0, 0, 0, 0)]
+    assert r.advice_frame.count() == 0 and r.grades.count() == 0
