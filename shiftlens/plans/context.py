@@ -210,6 +210,12 @@ class Report:
         competition = self.competition.select(*SEGMENT, "competition")
         return self.reasons_frame.join(comp, list(SEGMENT), "left").join(competition, list(SEGMENT), "left")
 
+    def share(self, *names: str) -> "Report":
+        """Store the named derived frames now, for a result that reads each of them several times."""
+        for name in names:
+            self.__dict__[name] = self._stored(getattr(self, name))
+        return self
+
     def use(self, **frames: DataFrame) -> "Report":
         """Replace derived frames (e.g. flags, details) with tables already written and read back,
         so later results build on stored data instead of recomputing the whole lineage."""

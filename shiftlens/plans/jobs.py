@@ -347,7 +347,7 @@ def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The weekly report per flagged segment: diagnosis, market gap, graded findings, actions, sentence."""
-    r = _weekly_report(spark, source_dir, run_date)
+    r = _weekly_report(spark, source_dir, run_date).share("reasons_frame")
     frame = r.advice_frame
     grades = r.grades.groupBy(*SEGMENT).agg(
         *[F.count_if(F.col("grade") == g).alias(f"n_{g}") for g in ("confirmed", "likely", "correlated")]
