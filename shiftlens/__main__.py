@@ -22,6 +22,7 @@ from shiftlens.sources.unify import IncompleteDataError
 
 
 def job_names() -> list[str]:
+    """Names of the jobs the command line can run."""
     names = [n for n in dir(jobs) if not n.startswith("_") and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__]
     return sorted(set(names) | {"attribution_report_run", "report_snapshot_write"})
 
@@ -41,6 +42,7 @@ def _range(text: str) -> tuple[str, str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the command and return the exit status."""
     parser = argparse.ArgumentParser(prog="shiftlens", description="Period-over-period change attribution on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="run the whole report for one period pair")

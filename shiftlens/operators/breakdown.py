@@ -60,6 +60,7 @@ ALL_MEMBER_COLUMNS = (
 
 
 def check_kind(kind: str) -> str:
+    """The kind itself, or ValueError for an unknown detail type."""
     if kind not in KINDS:
         raise ValueError(f"unknown detail type {kind!r}; expected one of {KINDS}")
     return kind
@@ -260,6 +261,7 @@ def breakdown_details(metrics: DataFrame, k: int = TOP_MEMBERS) -> DataFrame:
 
 
 def order_details(details: DataFrame) -> DataFrame:
+    """Details in display order: segment, kind, member rank."""
     return details.orderBy(
         *[F.col(c).asc_nulls_last() for c in SEGMENT], F.col("detail_type"), F.col("member_rank")
     )

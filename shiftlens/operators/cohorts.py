@@ -25,6 +25,7 @@ DEFAULT_AS_OF = dt.date(2026, 7, 12)
 
 
 def is_cohort(name: Column, patterns: tuple[str, ...] = COHORT_PATTERNS) -> Column:
+    """True when a campaign name contains one of the cohort patterns (case-sensitive)."""
     return reduce(lambda a, b: a | b, [name.contains(p) for p in patterns])
 
 

@@ -52,6 +52,7 @@ def segment_metrics(df: DataFrame) -> DataFrame:
 
 
 def eligible_expr(min_spend: float = MIN_SEGMENT_SPEND) -> F.Column:
+    """Spend of at least min_spend and some new users in both periods."""
     return (
         (F.col("prev_spend") >= min_spend)
         & (F.col("curr_spend") >= min_spend)

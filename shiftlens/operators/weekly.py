@@ -18,6 +18,7 @@ from shiftlens.operators import detect
 from shiftlens.sources.unify import drop_empty_measures, unify_region_sources
 
 def weekly_periods(run_date: dt.date = DEFAULT_RUN_DATE) -> Periods:
+    """The two weeks compared on a Monday run date; any other weekday is an error."""
     if run_date.weekday() != 0:
         raise ValueError(f"weekly run date {run_date} is not a Monday")
     return Periods.weekly(run_date)

@@ -33,6 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
+    """Folder for written results: spark.shiftlens.outputDir, else <checkpoint dir>/shiftlens."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     return (configured or f"{checkpoint_root(spark)}/shiftlens").rstrip("/")
 
@@ -43,6 +44,7 @@ def source_tag(source_dir: str) -> str:
 
 
 def result_path(spark: SparkSession, name: str, source_dir: str) -> str:
+    """Folder of one job's written result for one source folder."""
     return f"{output_root(spark)}/{name}/{source_tag(source_dir)}"
 
 

@@ -61,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of one input table in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
