@@ -399,3 +399,17 @@ def test_nested_details_groups_members_in_rank_order(spark):
     assert set(out["US"]) == {"media", "bundle"} and set(out["DE"]) == {"media"}
     assert [e["dim_name"] for e in out["US"]["media"]] == ["m1", "m2"]
     assert [e["member_rank"] for e in out["US"]["media"]] == [1, 2]
+
+
+def test_backfill_run_dates_follow_the_data_bounds():
+    from shiftlens.operators.weekly import backfill_run_dates, weekly_periods
+
+    got = backfill_run_dates(dt.date(2026, 6, 7), dt.date(2026, 7, 11))
+    assert got == [dt.date(2026, 6, 22), dt.date(2026, 6, 29), dt.date(2026, 7, 6), dt.date(2026, 7, 13)]
+    assert backfill_run_dates(dt.date(2026, 6, 8), dt.date(2026, 7, 10))[0] == dt.date(2026, 6, 29)
+    assert backfill_run_dates(dt.date(2026, 6, 8), dt.date(2026, 7, 10))[-1] == dt.date(2026, 7, 6)
+    p = weekly_periods(dt.date(2026, 7, 13))
+    assert (p.prev_start, p.prev_end, p.curr_start, p.curr_end) == (
+        dt.date(2026, 6, 28), dt.date(2026, 7, 4), dt.date(2026, 7, 5), dt.date(2026, 7, 11))
+    with pytest.raises(ValueError):
+        weekly_periods(dt.date(2026, 7, 14))
