@@ -413,3 +413,12 @@ def test_backfill_run_dates_follow_the_data_bounds():
         dt.date(2026, 6, 28), dt.date(2026, 7, 4), dt.date(2026, 7, 5), dt.date(2026, 7, 11))
     with pytest.raises(ValueError):
         weekly_periods(dt.date(2026, 7, 14))
+
+
+def test_non_adjacent_periods_leave_the_gap_out(spark):
+    p = Periods("2026-06-01", "2026-06-07", "2026-06-20", "2026-06-26")
+    days = spark.createDataFrame([(dt.date(2026, 6, d),) for d in (1, 7, 10, 19, 20, 26, 27)], "p_date date")
+    got = [(r["p_date"].day, r["tag"]) for r in days.filter(p.covers("p_date")).select("p_date", p.tag("p_date").alias("tag")).collect()]
+    assert sorted(got) == [(1, "previous"), (7, "previous"), (20, "current"), (26, "current")]
+    overlap = Periods("2026-06-01", "2026-06-10", "2026-06-08", "2026-06-14")
+    assert days.select(overlap.tag(F.lit(dt.date(2026, 6, 9))).alias("t")).first()["t"] == "current"
