@@ -53,7 +53,7 @@ class LanguageModel:
                 for gram in _ngrams(word, size):
                     grams[gram] += by_lang
         kept = sorted(grams, key=lambda g: (-grams[g].sum(), g))[:max_ngrams]
-        return cls(languages, _log_frequencies(words), _log_frequencies({g: grams[g] for g in kept}))
+        return cls(languages, _log_frequencies(words, len(at)), _log_frequencies({g: grams[g] for g in kept}, len(at)))
 
     def word_scores(self, word: str) -> np.ndarray:
         """Log frequency of a word in each language, backing off to shorter n-grams."""
@@ -106,9 +106,9 @@ def _ngrams(word: str, size: int) -> Iterator[str]:
     return (padded[i:i + size] for i in range(len(padded) - size + 1))
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> tuple[dict[str, int], np.ndarray]:
+def _log_frequencies(counts: dict[str, np.ndarray], languages: int) -> tuple[dict[str, int], np.ndarray]:
     """Row of each entry, and in that row the smoothed log of its share in each language."""
-    table = np.array(list(counts.values())).reshape(len(counts), -1) + 0.1
+    table = np.array(list(counts.values())).reshape(len(counts), languages) + 0.1
     return {k: i for i, k in enumerate(counts)}, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 

@@ -150,13 +150,13 @@ class ToxicityNetwork:
         self._rows.update(zip(tokens, range(at, at + len(tokens))))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """Score of each whole text, from all its windows. A text without words scores as one empty window."""
+        """Score of each whole text, from all its windows. A text without words scores 0."""
         best = np.full(len(texts), -np.inf)
         rows: list[np.ndarray] = []
         owners: list[int] = []
         for i, text in enumerate(texts):
             tokens = (text or "").split()
-            for start in range(0, max(1, len(tokens)), 50_000 - WINDOW):  # a block never outgrows the cache
+            for start in range(0, len(tokens), 50_000 - WINDOW):  # a block never outgrows the cache
                 block = tokens[start:start + 50_000]
                 if self._gates is None or len(self._rows) + len(block) > CACHED_WORDS:
                     self._flush(rows, owners, best)
@@ -296,7 +296,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 4
 
 
 def score_toxicity(text: Column, network: ToxicityNetwork) -> Column:
-    """Toxicity score (0 to 1) of every whole text; null and blank texts get the score of an empty window."""
+    """Toxicity score (0 to 1) of every whole text; null and blank texts score 0."""
     shared = broadcast(network)
 
     @F.pandas_udf("double")
