@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.llm.frames import broadcast
+from shiftlens.llm.frames import broadcast, text_udf
 
 WINDOW_WORDS = 10
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -116,7 +116,7 @@ def benchmark_hits(text: Column, benchmark: DataFrame, offsets: bool = False) ->
         items = sorted({item for _, hits in found for _, _, item in hits})
         return found[0][0], sum(b - a for a, b in merged), items, [{"start": a, "end": b} for a, b in spans]
 
-    @F.pandas_udf("n_words long, n_hit long, items array<long>, spans array<struct<start:long,end:long>>")
+    @text_udf("n_words long, n_hit long, items array<long>, spans array<struct<start:long,end:long>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([judge(t) for t in texts], columns=["n_words", "n_hit", "items", "spans"])

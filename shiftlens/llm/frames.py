@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast
@@ -43,3 +44,20 @@ def bounded_sample(df: DataFrame, rows: int, seed: int = 11) -> DataFrame:
 def broadcast(model: Any) -> Broadcast:
     """A model of bounded size, sent to each executor once; a Python worker keeps it over all its tasks."""
     return SparkSession.active().sparkContext.broadcast(model)
+
+
+# Texts that a Python worker holds at a time; Spark's default of 10,000 suits short values, not long texts.
+TEXTS_PER_BATCH = 500
+
+
+def small_batches() -> None:
+    """Let whole texts reach the Python workers in batches of TEXTS_PER_BATCH rows at most, for the rest of the session."""
+    conf = SparkSession.active().conf
+    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > TEXTS_PER_BATCH:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
+def text_udf(returns: str) -> Callable:
+    """A pandas UDF over whole texts, in small batches."""
+    small_batches()
+    return F.pandas_udf(returns)

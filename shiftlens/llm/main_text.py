@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftlens.llm.frames import text_udf
+
 # Comments, elements whose content isn't text, and tags; quoted attribute values may hold '>'.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -154,7 +156,7 @@ def extract_text(page: str | None) -> str:
 def main_text(page: Column) -> Column:
     """Main text of every whole page."""
 
-    @F.pandas_udf("string")
+    @text_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:
             yield pd.Series([extract_text(p) for p in pages], dtype=object)

@@ -20,10 +20,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftlens.llm.frames import small_batches
+
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-GROUP_CHARS = 20_000_000
-CACHED_WORDS = 400_000
+GROUP_CHARS = 8_000_000
+CACHED_WORDS = 200_000
 # How byte-level vocabularies split a text before merging.
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A blank between two other characters always starts a new token of a byte-level vocabulary.
@@ -132,6 +134,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = False) -
                     pieces, tokens = [], []
             yield _batch(pieces, tokens if with_ids else None)
 
+    small_batches()
     numbered = documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
     return numbered.mapInArrow(cut, schema)
 

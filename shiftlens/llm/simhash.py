@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shiftlens.llm.components import connected_components
-from shiftlens.llm.frames import stored
+from shiftlens.llm.frames import stored, text_udf
 
 SEED = 42
 MAX_DISTANCE = 2
@@ -59,7 +59,7 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """Fingerprint of every text as a signed 64-bit number (zero without words)."""
 
-    @F.pandas_udf("long")
+    @text_udf("long")
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))

@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.llm.frames import bounded_sample, broadcast
+from shiftlens.llm.frames import bounded_sample, broadcast, text_udf
 from shiftlens.llm.language import letters
 
 WINDOW, STRIDE = 48, 38
 CHAR_ROWS, CHARS_PER_WORD = 512, 12
 INPUTS, HIDDEN = 12, 6
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 BATCH = 4096
 
 
@@ -299,7 +299,7 @@ def score_toxicity(text: Column, network: ToxicityNetwork) -> Column:
     """Toxicity score (0 to 1) of every whole text; null and blank texts score 0."""
     shared = broadcast(network)
 
-    @F.pandas_udf("double")
+    @text_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(shared.value.score(list(texts)), dtype="float64")
