@@ -1,7 +1,7 @@
-"""Command line: run the report or one job with spark-submit (or python -m shiftlens).
+"""Command line: run the report or one job. On a cluster, pass this file to spark-submit in place of `python -m shiftlens`.
 
-    spark-submit -m shiftlens report SOURCE_DIR OUT_DIR [--prev 2026-06-14:2026-06-27] [--curr 2026-06-28:2026-07-11] [--top-n 100]
-    spark-submit -m shiftlens job NAME SOURCE_DIR OUT_DIR
+    python -m shiftlens report SOURCE_DIR OUT_DIR [--prev 2026-06-14:2026-06-27] [--curr 2026-06-28:2026-07-11] [--top-n 100]
+    python -m shiftlens job NAME SOURCE_DIR OUT_DIR
     python -m shiftlens list
 
 `report` gates on data coverage, writes the report tables under OUT_DIR

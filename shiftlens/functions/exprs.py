@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.config import CHANGE_PCT
+from shiftlens.config import CHANGE_PCT, SEGMENT
+from shiftlens.sources.sinks import store_once
 
 Expr = Column | str
 
@@ -24,32 +25,29 @@ def dbl(x: float) -> str:
     return f"{float(x)!r}D"
 
 
-# Money and user counts are summed exactly as whole micro-units (1e-6) in a long,
-# so a sum does not depend on the order in which partitions combine, and stays on
-# Spark's fast primitive aggregation path. Inputs carry at most six decimals.
-MICRO = 1_000_000
+# Money and user counts are summed as decimals, so a sum does not depend on the order in
+# which partitions combine. Twelve decimals hold every amount that a double can tell from zero in practice.
+EXACT_TYPE = "decimal(30,12)"
 
 
 def exact_sql(x: str) -> str:
-    return f"floor(CAST({x} AS DOUBLE) * {dbl(MICRO)} + 0.5D)"
+    return f"TRY_CAST({x} AS {EXACT_TYPE})"
 
 
 def exact(c: Expr) -> Column:
-    """A double measure as whole micro-units (long) for exact summing."""
-    if isinstance(c, str):
-        return F.expr(exact_sql(c))
-    return F.floor(c.cast("double") * F.lit(float(MICRO)) + F.lit(0.5))
+    """A double measure as a decimal for exact summing; NULL if it is not finite."""
+    return F.expr(exact_sql(c)) if isinstance(c, str) else c.try_cast(EXACT_TYPE)
 
 
 def from_exact(c: Expr) -> Column:
-    """A sum of micro-units back to a double."""
-    return col(c).cast("double") / F.lit(float(MICRO))
+    """An exact sum back to a double."""
+    return col(c).cast("double")
 
 
 def exact_sum(c: Expr) -> Column:
     """Order-independent sum of a double measure, as a double (NULL if all inputs are NULL)."""
     if isinstance(c, str):
-        return F.expr(f"CAST(sum({exact_sql(c)}) AS DOUBLE) / {dbl(MICRO)}")
+        return F.expr(f"CAST(sum({exact_sql(c)}) AS DOUBLE)")
     return from_exact(F.sum(exact(c)))
 
 
@@ -133,15 +131,14 @@ def segment_key(region: str = "region", os: str = "os", app_id: str = "app_id")
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in a total order without funnelling them through one task.
 
-    The rows are range-partitioned by the sort; each row's place is its index
-    inside its sorted partition plus the sizes of all earlier partitions. Only
-    one row per partition goes through the small offset window. `order` must
-    be a total order so that a recomputed partition sorts the same way.
+    The rows are sorted once and stored with their partition and their place in it; a
+    row's position is that place plus the sizes of all earlier partitions. Only one
+    row per partition goes through the small offset window.
     """
-    ordered = df.orderBy(*order).withColumns({
+    ordered = store_once(df.orderBy(*order).withColumns({
         "_part": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id(),
-    })
+    }))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.select(
         "_part", "_first",
@@ -150,3 +147,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     joined = ordered.join(F.broadcast(offsets), "_part")
     pos_col = (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first") + 1).cast("int")
     return joined.withColumn(name, pos_col).drop("_part", "_mid", "_first", "_before")
+
+
+def join_segments(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on the segment columns in which a NULL country or app matches itself."""
+    other = right.withColumnsRenamed({c: f"_{c}" for c in SEGMENT})
+    same = F.lit(True)
+    for c in SEGMENT:
+        same = same & left[c].eqNullSafe(other[f"_{c}"])
+    return left.join(other, same, "left").drop(*(f"_{c}" for c in SEGMENT))

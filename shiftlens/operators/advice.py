@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftlens.config import CHANGE_PCT, SEGMENT
 from shiftlens.functions.exprs import zero_if_null
 from shiftlens.functions.labels import percent_label, points_label
-from shiftlens.operators.diagnose import spend_change, volume_mechanic_expr
+from shiftlens.operators.diagnose import VOLUME_TEXT, lookup, spend_change, volume_mechanic_expr
 
 z = zero_if_null
 T = CHANGE_PCT
@@ -45,36 +45,33 @@ def action_array(frame: DataFrame) -> Column:
     has = {k: F.col(k).isNotNull() for k in ("campaign", "media", "creative", "bundle", "event")}
     creative_decay = has["creative"] & (_d("creative", "cpi_chg_pct") >= T) & (_d("creative", "ipm_chg_pct") <= -T)
     main_placement_tired = has["creative"] & (_d("creative", "curr_share") >= MAIN_CREATIVE_SHARE) & (_d("creative", "ipm_chg_pct") <= -T)
+
+    def about(kind: str, template: str, *fields: str) -> Column:
+        """The template with the driver's name and the changes of the given figures."""
+        name = F.coalesce(F.col(f"{kind}.dim_name"), F.lit("(none)"))
+        return F.format_string(template, name, *(percent_label(f"{kind}.{f}_chg_pct") for f in fields))
+
+    def driver(code: str, present: Column, kind: str, text: Column) -> Column:
+        return _action(code, has[kind] & present, kind, F.col(f"{kind}.dim_name"), text)
+
+    fell = dnu <= -T
     items = [
-        _action("keep_scaling", keep_scaling, None, F.lit(None),
-                F.lit("Keep scaling: more spend brought more new users at a stable CPI; no budget cut.")),
-        _action("cut_dear_event", ~keep_scaling & has["event"] & (_d("event", "cpi_chg_pct") >= T), "event", F.col("event.dim_name"),
-                F.format_string("Lower the budget of the high-cost %s event or move it to cheaper events (event CPI %s).",
-                                F.col("event.dim_name"), percent_label("event.cpi_chg_pct"))),
-        _action("cut_dear_campaign", ~keep_scaling & has["campaign"] & (_d("campaign", "cpi_chg_pct") >= T), "campaign", F.col("campaign.dim_name"),
-                F.format_string("Lower the budget of campaign %s (CPI %s).",
-                                F.col("campaign.dim_name"), percent_label("campaign.cpi_chg_pct"))),
-        _action("address_dnu_drop", (dnu <= -T) & vm.isin("budget_down", "budget_down_cost_up"), None, F.lit(None),
-                F.lit("New users fell with spend: confirm whether the budget cut was deliberate or spend moved away after a cost rise.")),
-        _action("address_dnu_drop", (dnu <= -T) & (vm == "cost_up"), None, F.lit(None),
-                F.lit("New users fell because CPI rose: push down high-cost traffic first.")),
-        _action("block_dear_media", has["media"] & ((_d("media", "cpm_chg_pct") >= T) | (_d("media", "cpi_chg_pct") >= T)), "media",
-                F.col("media.dim_name"),
-                F.format_string("Block or reduce exchange %s (CPI %s, CPM %s).", F.coalesce(F.col("media.dim_name"), F.lit("(none)")),
-                                percent_label("media.cpi_chg_pct"), percent_label("media.cpm_chg_pct"))),
-        _action("block_dear_bundle", has["bundle"] & (_d("bundle", "cpi_chg_pct") >= T) & (_d("bundle", "curr_share") >= MAJOR_SHARE), "bundle",
-                F.col("bundle.dim_name"),
-                F.format_string("Block or reduce bundle %s (CPI %s, share %s%%).", F.col("bundle.dim_name"),
-                                percent_label("bundle.cpi_chg_pct"), F.format_string("%.1f", _d("bundle", "curr_share")))),
-        _action("remove_decaying_creative", creative_decay, "creative", F.col("creative.dim_name"),
-                F.format_string("Remove creative group %s: CPI %s while IPM %s.", F.col("creative.dim_name"),
-                                percent_label("creative.cpi_chg_pct"), percent_label("creative.ipm_chg_pct"))),
+        _action("keep_scaling", keep_scaling, None, F.lit(None), F.lit("Raise the budget further while CPI holds.")),
+        driver("cut_dear_event", ~keep_scaling & (_d("event", "cpi_chg_pct") >= T), "event", about("event", "Spend less on event %s: CPI %s.", "cpi")),
+        driver("cut_dear_campaign", ~keep_scaling & (_d("campaign", "cpi_chg_pct") >= T), "campaign",
+               about("campaign", "Spend less on campaign %s: CPI %s.", "cpi")),
+        _action("address_dnu_drop", fell & vm.isin("budget_down", "budget_down_cost_up"), None, F.lit(None),
+                F.lit("Ask the account owner if the smaller budget was intended.")),
+        _action("address_dnu_drop", fell & (vm == "cost_up"), None, F.lit(None), F.lit("Win back users by shifting budget to the cheapest sources.")),
+        driver("block_dear_media", (_d("media", "cpm_chg_pct") >= T) | (_d("media", "cpi_chg_pct") >= T), "media",
+               about("media", "Limit exchange %s: CPI %s, CPM %s.", "cpi", "cpm")),
+        driver("block_dear_bundle", (_d("bundle", "cpi_chg_pct") >= T) & (_d("bundle", "curr_share") >= MAJOR_SHARE), "bundle",
+               about("bundle", "Limit publisher app %s: CPI %s.", "cpi")),
+        driver("remove_decaying_creative", creative_decay, "creative", about("creative", "Retire creative %s: CPI %s, IPM %s.", "cpi", "ipm")),
         _action("test_new_creatives", creative_decay | main_placement_tired, "creative", F.col("creative.dim_extra"),
-                F.format_string("Add new creative tests, especially for the tiring %s placement.",
-                                F.coalesce(F.col("creative.dim_extra"), F.lit("main")))),
+                F.format_string("Test fresh creatives in placement %s.", F.coalesce(F.col("creative.dim_extra"), F.lit("(unknown)")))),
         _action("note_market_rise", F.coalesce(F.col("near_market"), F.lit(False)), None, F.lit(None),
-                F.format_string("The market CPI rose as well (%s): control high-cost traffic and keep budget stable "
-                                "rather than attributing the whole rise to operations.", percent_label("market_cpi_chg_pct"))),
+                F.format_string("Expect part of the rise to stay: the whole market moved by %s.", percent_label("market_cpi_chg_pct"))),
     ]
     return F.array_compact(F.array(*items))
 
@@ -86,43 +83,41 @@ def recommended_actions(frame: DataFrame) -> DataFrame:
     )
 
 
-def client_sentence(frame: DataFrame) -> Column:
-    """The copy-ready sentence: new-user cause, cost cause, event and media figures, market gap, action."""
-    vm = volume_mechanic_expr(spend_change())
-    dnu_dir = F.when(z("dnu_chg_pct") > 0, F.lit("rose")).otherwise(F.lit("fell"))
-    dnu_cause = (
-        F.when(vm.isin("budget_down", "budget_up"), F.lit("the spend change"))
-        .when(vm.isin("cost_up", "cost_down"), F.lit("the CPI change"))
-        .when(vm.isin("budget_down_cost_up", "budget_up_cost_up"), F.lit("both spend and CPI changes"))
-        .otherwise(F.lit("a mix of spend and efficiency changes"))
-    )
-    cpi_dir = F.when(z("cpi_chg_pct") > 0, F.lit("rose")).otherwise(F.lit("fell"))
-    cpi_cause = (
-        F.when(F.coalesce(F.col("competition"), F.lit(False)), F.lit("more competition"))
-        .when(F.col("event").isNotNull() & (F.abs(_d("event", "cpi_chg_pct")) >= T), F.lit("the event cost mix"))
-        .when(F.col("media").isNotNull() & (F.abs(_d("media", "cpm_chg_pct")) >= T), F.lit("media cost"))
-        .when(F.col("creative").isNotNull() & (F.abs(_d("creative", "ipm_chg_pct")) >= T), F.lit("creative efficiency"))
-        .otherwise(F.lit("a structure change across campaigns and media"))
+def cost_cause(frame: DataFrame) -> Column:
+    """What moved CPI, among the figures that moved it in the direction it went."""
+    rose = z("cpi_chg_pct") > 0
+
+    def pushes(kind: str, field: str, up: Column = rose) -> Column:
+        change = _d(kind, field)
+        return F.col(kind).isNotNull() & F.when(up, change >= T).otherwise(change <= -T)
+
+    return (
+        F.when(rose & F.coalesce(F.col("competition"), F.lit(False)), F.lit("competition for traffic"))
+        .when(pushes("event", "cpi_chg_pct"), F.concat(F.lit("event "), F.col("event.dim_name")))
+        .when(pushes("media", "cpm_chg_pct"), F.concat(F.lit("prices on exchange "), F.coalesce(F.col("media.dim_name"), F.lit("(none)"))))
+        .when(pushes("creative", "ipm_chg_pct", ~rose), F.concat(F.lit("response to creative "), F.col("creative.dim_name")))
+        .otherwise(F.lit("many small shifts"))
     )
-    event_part = F.when(F.col("event").isNotNull(), F.format_string(
-        "event %s spend share %s%%, CPI %s", F.col("event.dim_name"), F.format_string("%.1f", _d("event", "curr_share")),
-        percent_label("event.cpi_chg_pct"),
-    ))
-    media_part = F.when(F.col("media").isNotNull(), F.format_string(
-        "exchange %s spend share %s%%, CPI %s, CPM %s", F.coalesce(F.col("media.dim_name"), F.lit("(none)")),
-        F.format_string("%.1f", _d("media", "curr_share")), percent_label("media.cpi_chg_pct"),
-        percent_label("media.cpm_chg_pct"),
-    ))
-    details = F.concat_ws("; ", event_part, media_part)
-    market = F.when(F.col("market_cpi_chg_pct").isNotNull(), F.format_string(
-        "Market: CPI %s, this app %s against it.", percent_label("market_cpi_chg_pct"), points_label("gap_pp")
-    )).otherwise(F.lit("Market: no benchmark for this country and OS."))
+
+
+def client_sentence(frame: DataFrame) -> Column:
+    """New users and their cause, CPI and its cause, event and exchange figures, market gap, and the first action."""
+    users = lookup(VOLUME_TEXT, volume_mechanic_expr(spend_change()))
+
+    def figures(kind: str, label: str) -> Column:
+        return F.when(F.col(kind).isNotNull(), F.format_string(
+            label + " %s %.0f%% of spend at CPI %s", F.coalesce(F.col(f"{kind}.dim_name"), F.lit("(none)")), _d(kind, "curr_share"),
+            percent_label(f"{kind}.cpi_chg_pct"),
+        ))
+
+    market = F.when(F.col("market_cpi_chg_pct").isNotNull(), F.format_string("%s against the market", points_label("gap_pp")))
     first_action = F.try_element_at(action_array(frame), F.lit(1))
-    action = F.coalesce(first_action["text"], F.lit("Keep monitoring; no single action stands out."))
-    return F.format_string(
-        "%s %s: new users %s (%s) mainly because of %s; CPI %s (%s) mainly because of %s; details: %s. %s Next: %s",
-        F.coalesce(F.col("region"), F.lit("(no country)")), F.col("os"), dnu_dir, percent_label("dnu_chg_pct"), dnu_cause, cpi_dir, percent_label("cpi_chg_pct"),
-        cpi_cause, F.when(details == "", F.lit("no breakdown matched")).otherwise(details), market, action,
+    return F.concat_ws(
+        "; ",
+        F.format_string("%s %s: new users %s (%s)", F.coalesce(F.col("region"), F.lit("(no country)")), F.col("os"), percent_label("dnu_chg_pct"), users),
+        F.format_string("CPI %s (%s)", percent_label("cpi_chg_pct"), cost_cause(frame)),
+        figures("event", "event"), figures("media", "exchange"), F.coalesce(market, F.lit("no market figures")),
+        F.concat(F.lit("next: "), F.coalesce(first_action["text"], F.lit("Watch another week."))),
     )
 
 

@@ -3,9 +3,8 @@
 Plan, per fact table (a fact serving two kinds is scanned once):
 
 1. scan only the compared days and the needed (nested) columns;
-2. when the distinct mapped titles are few enough (counted first, see
-   BROADCAST_TITLES_MAX), broadcast them and drop unmapped rows map-side;
-   beyond that bound no filter is broadcast and step 4's join does the work;
+2. drop rows of unmapped titles by a semi-join with the stored campaign map, which
+   the planner broadcasts while the map is small;
 3. pre-aggregate by (title, member, period) *before* any shuffle, so a hot
    title or bundle collapses to one row per member on the map side;
 4. join the aggregated rows to the campaign map (one title may serve several
@@ -37,8 +36,6 @@ from shiftlens.config import (
 from shiftlens.functions.exprs import exact, exact_sum, from_exact, pct_change, per_mille, ratio, round_half_away
 
 UNKNOWN = "(unknown)"
-# Distinct mapped campaign titles broadcast to filter facts map-side, at most (about 100 bytes each).
-BROADCAST_TITLES_MAX = 200_000
 
 DETAIL_COLUMNS = (
     "segment_key", "region", "os", "app_id", "dim_name", "dim_sub", "dim_extra", "member_rank",
@@ -113,27 +110,21 @@ def project_dimension(fact: DataFrame, kinds: tuple[str, ...] | str) -> DataFram
     ).select("m.detail_type", "title", "date_utc", "m.dim_name", "m.dim_sub", "m.dim_extra", "spend", "installs", "impressions")
 
 
-def campaign_map(top: DataFrame, campaigns_unified: DataFrame, bounded: bool = True) -> DataFrame:
-    """Distinct (segment, campaign_name) pairs: non-empty names with positive spend in the periods.
-
-    `top` holds the chosen segments; with `bounded` (a fixed top-n) it is
-    broadcast, otherwise the join is left to the planner.
-    """
+def campaign_map(top: DataFrame, campaigns_unified: DataFrame) -> DataFrame:
+    """Distinct (segment, campaign_name) pairs of the segments in `top`: non-empty names with positive spend."""
     spent = campaigns_unified.filter(
         F.col("campaign_name").isNotNull()
         & (F.col("campaign_name") != "")
         & (F.coalesce(F.col("spend"), F.lit(0.0)) > 0)
     ).select(*SEGMENT, "campaign_name")
     segments = top.select("segment_key", *SEGMENT)
-    if bounded:
-        segments = F.broadcast(segments)
     return spent.join(segments, list(SEGMENT), "inner").select(
         "segment_key", *SEGMENT, "campaign_name"
     ).distinct()
 
 
 def _period_sums(measures: tuple[str, ...]) -> list[Column]:
-    """Partial period sums; spend stays in exact micro-units until the final aggregate."""
+    """Partial period sums; spend stays a decimal until the final aggregate."""
     out = []
     for m in measures:
         value = exact(m) if m == "spend" else F.col(m)
@@ -145,18 +136,12 @@ def _period_sums(measures: tuple[str, ...]) -> list[Column]:
 MEASURES = ("spend", "installs", "impressions")
 
 
-def titles_fit_broadcast(cmap: DataFrame, limit: int = BROADCAST_TITLES_MAX) -> bool:
-    """Size check before broadcasting the mapped titles (one small aggregate over the map)."""
-    return cmap.select("campaign_name").distinct().limit(limit + 1).count() <= limit
-
-
-def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, periods: Periods,
-                         broadcast_titles: bool = False) -> DataFrame:
+def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, periods: Periods) -> DataFrame:
     """Per detail_type, segment and member: period sums of spend, installs and impressions.
 
     `facts` maps each kind to its fact DataFrame; kinds given the same
     DataFrame object are read in one scan. Sums are 0 for an absent period.
-    `broadcast_titles` must only be set after titles_fit_broadcast said so.
+    Rows of unmapped titles are dropped by a semi-join, which the planner broadcasts where the stored map is small.
     """
     by_source: dict[int, tuple[DataFrame, list[str]]] = {}
     for kind, fact in facts.items():
@@ -168,8 +153,7 @@ def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, period
     for fact, kinds in by_source.values():
         rows = project_dimension(fact.filter(periods.covers("date_utc")), tuple(kinds))
         rows = rows.withColumn("period", periods.tag("date_utc")).filter(F.col("period").isNotNull())
-        if broadcast_titles:
-            rows = rows.join(F.broadcast(titles), "title", "left_semi")
+        rows = rows.join(titles, "title", "left_semi")
         parts.append(rows.groupBy("detail_type", "title", *DIMS).agg(*_period_sums(MEASURES)))
     pre = parts[0]
     for p in parts[1:]:
@@ -191,18 +175,15 @@ def material_members(df: DataFrame, min_spend: float = MIN_MEMBER_SPEND) -> Data
     return df.filter((F.col("prev_spend") >= min_spend) | (F.col("curr_spend") >= min_spend))
 
 
-def spend_share(df: DataFrame, bounded: bool = True) -> DataFrame:
+def spend_share(df: DataFrame) -> DataFrame:
     """Member share of its segment's spend per period (percent) and the change in points.
 
-    Segment totals come from an aggregate joined back on (detail_type, segment);
-    with `bounded` the totals (one row per chosen segment and kind) are broadcast.
+    Segment totals come from an aggregate joined back on (detail_type, segment).
     """
     keys = ["detail_type", *SEGMENT]
     totals = df.groupBy(*keys).agg(
         exact_sum("prev_spend").alias("_prev_total"), exact_sum("curr_spend").alias("_curr_total")
     )
-    if bounded:
-        totals = F.broadcast(totals)
     cond = (
         (df["detail_type"] == totals["detail_type"])
         & (df["region"] == totals["region"])
@@ -248,9 +229,9 @@ def top_members(df: DataFrame, k: int = TOP_MEMBERS) -> DataFrame:
     return df.withColumn("member_rank", F.row_number().over(w)).filter(F.col("member_rank") <= k)
 
 
-def member_metrics(member_totals: DataFrame, bounded: bool = True, min_spend: float = MIN_MEMBER_SPEND) -> DataFrame:
+def member_metrics(member_totals: DataFrame, min_spend: float = MIN_MEMBER_SPEND) -> DataFrame:
     """Every material member of every kind, unrounded, with shares, rates and changes."""
-    return unit_metrics(spend_share(material_members(member_totals, min_spend), bounded))
+    return unit_metrics(spend_share(material_members(member_totals, min_spend)))
 
 
 def breakdown_details(metrics: DataFrame, k: int = TOP_MEMBERS) -> DataFrame:

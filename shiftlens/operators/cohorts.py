@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.config import CURRENT, PREVIOUS, SEGMENT, Periods
 from shiftlens.functions.exprs import exact_sum, pct_change, ratio
+from shiftlens.sources.sinks import store_once
 from shiftlens.operators.edits import ntz
 
 # Name patterns of cohort campaigns: test campaigns and reuse campaigns.
@@ -121,10 +122,11 @@ def top_creatives(fact_creative: DataFrame, assets: DataFrame, max_common_date:
     start = as_of - dt.timedelta(days=6)
     rows = fact_creative.filter(F.col("date_utc").between(F.lit(start), F.lit(as_of))).filter(
         is_cohort(F.col("campaign.title"), patterns) & F.col("creative.id").isNotNull()
-    ).select(
+    ).groupBy(
         F.col("creative.id").alias("creative_id"), F.col("creative.group_title").alias("group_title"),
-        F.col("creative.inventory_format").alias("placement"), F.col("gross_spend_usd").alias("spend"),
-    )
+        F.col("creative.inventory_format").alias("placement"),
+    ).agg(exact_sum("gross_spend_usd").alias("spend"))
+    rows = store_once(rows)  # the delivery rows are read once; the rankings below all start from these sums
 
     def largest(value: str) -> DataFrame:
         by_value = rows.groupBy("creative_id", value).agg(F.coalesce(exact_sum("spend"), F.lit(0.0)).alias("s"))

@@ -62,11 +62,9 @@ def _in_window(periods: Periods) -> Column:
     return (ts >= ntz(start)) & (ts < ntz(end))
 
 
-def edit_matches(ops: DataFrame, edit_log: DataFrame, periods: Periods = Periods(), bounded: bool = True) -> DataFrame:
+def edit_matches(ops: DataFrame, edit_log: DataFrame, periods: Periods = Periods()) -> DataFrame:
     """Each suspected operation with the latest status edit that stopped its object (or NULLs).
 
-    With `bounded` (at most two operations per top-n segment) the operations are broadcast
-    to the edit-log scan; otherwise the planner chooses the join.
     """
     edits = edit_log.filter(
         (F.col("field") == "status") & F.col("new_value").isin(*STOP_STATUSES) & _in_window(periods)
@@ -79,7 +77,7 @@ def edit_matches(ops: DataFrame, edit_log: DataFrame, periods: Periods = Periods
         (F.col("e_region") == F.col("region")) & (F.col("e_app") == F.col("app_id")) & (F.col("e_os") == F.lower("os"))
         & (F.col("entity_type") == F.col("detail_type")) & (F.col("entity_name") == F.col("dim_name"))
     )
-    matched = edits.join(F.broadcast(keys) if bounded else keys, cond, "inner").groupBy(*SEGMENT, "position").agg(
+    matched = edits.join(keys, cond, "inner").groupBy(*SEGMENT, "position").agg(
         F.max_by(F.struct("edit_id", "edit_ts", "old_value", "new_value"), F.struct("edit_ts", "edit_id")).alias("m")
     )
     return keys.join(matched, [*SEGMENT, "position"], "left").select(

@@ -8,31 +8,35 @@ once to the checkpoint folder, so the fact scans are never repeated.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import CHANGE_PCT, SEGMENT, TOP_SEGMENTS, Periods
+from shiftlens.functions.exprs import join_segments
 from shiftlens.operators import breakdown, detect, diagnose, edits, market
-from shiftlens.sources.sinks import checkpoint_root
+from shiftlens.sources.sinks import store_once
 from shiftlens.sources.tables import Sources
 from shiftlens.sources.unify import campaign_daily_unified, coverage_check, region_daily_unified
 
 
+FACT_TABLES = {"campaign": "fact_core", "media": "fact_core", "creative": "fact_creative", "bundle": "fact_publisher"}
+
+
 class Report:
     """Inputs and derived frames of one period-over-period report.
 
     top_n: number of flagged segments broken down; None breaks down every
-    flagged segment (then no side of the detail joins is broadcast by hint).
-    materialize: store frames that several results reuse (campaign map, details);
-    the member totals are stored in any case.
+    flagged segment.
+    materialize: store the details, which several results reuse; the campaign map and the member totals are stored in any case.
+    kinds: the kinds of members to break down; only their fact tables are read.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, periods: Periods = Periods(),
                  top_n: int | None = TOP_SEGMENTS, threshold: float = CHANGE_PCT, materialize: bool = True,
-                 carry_impressions: bool = False):
+                 carry_impressions: bool = False, kinds: tuple[str, ...] = breakdown.KINDS):
+        self.kinds = kinds
         self.materialize = materialize
         self.carry_impressions = carry_impressions
         self.spark = spark
@@ -42,10 +46,6 @@ class Report:
         self.threshold = threshold
         self.src = Sources(spark, source_dir)
 
-    @property
-    def bounded(self) -> bool:
-        return self.top_n is not None
-
     @cached_property
     def region_unified(self) -> DataFrame:
         return region_daily_unified(self.src.android_region_daily, self.src.ios_region_daily, self.periods)
@@ -86,42 +86,32 @@ class Report:
         stored copy instead of from the sources."""
         if not (self.materialize or always):
             return df
-        path = f"{checkpoint_root(self.spark)}/shiftlens-stored/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return store_once(df)
 
     @cached_property
     def campaign_map(self) -> DataFrame:
-        return self._stored(breakdown.campaign_map(self.top, self.campaign_unified, self.bounded))
-
-    @cached_property
-    def facts(self) -> dict[str, DataFrame]:
-        core = self.src.fact_core
-        return {"campaign": core, "media": core, "creative": self.src.fact_creative, "bundle": self.src.fact_publisher}
+        return self._stored(breakdown.campaign_map(self.top, self.campaign_unified), always=True)
 
     def facts_for(self, *kinds: str) -> dict[str, DataFrame]:
-        return {k: self.facts[breakdown.check_kind(k)] for k in kinds}
-
-    @cached_property
-    def broadcast_titles(self) -> bool:
-        return breakdown.titles_fit_broadcast(self.campaign_map)
+        """The fact table of each kind; kinds of the same table share one DataFrame, so it is scanned once."""
+        names = {k: FACT_TABLES[breakdown.check_kind(k)] for k in kinds}
+        tables = {name: getattr(self.src, name) for name in set(names.values())}
+        return {k: tables[name] for k, name in names.items()}
 
     def member_totals_for(self, *kinds: str) -> DataFrame:
         """Stored per-segment member period sums of the given kinds (the only fact scans)."""
-        totals = breakdown.member_period_totals(
-            self.facts_for(*kinds), self.campaign_map, self.periods, self.broadcast_titles
-        )
+        totals = breakdown.member_period_totals(self.facts_for(*kinds), self.campaign_map, self.periods)
         # Always stored: the member rows and their per-segment totals both read it, and
         # without the stored copy each would rescan the fact tables.
         return self._stored(totals, always=True)
 
     @cached_property
     def member_totals(self) -> DataFrame:
-        return self.member_totals_for(*breakdown.KINDS)
+        return self.member_totals_for(*self.kinds)
 
     @cached_property
     def all_members(self) -> DataFrame:
-        return breakdown.member_metrics(self.member_totals, self.bounded)
+        return breakdown.member_metrics(self.member_totals)
 
     @cached_property
     def details(self) -> DataFrame:
@@ -130,7 +120,7 @@ class Report:
 
     def kind_breakdown(self, kind: str) -> DataFrame:
         """One kind's breakdown rows, scanning only that kind's fact table."""
-        metrics = breakdown.member_metrics(self.member_totals_for(kind), self.bounded)
+        metrics = breakdown.member_metrics(self.member_totals_for(kind))
         return breakdown.breakdown_details(metrics).select(*breakdown.DETAIL_COLUMNS)
 
     def kind_details(self, kind: str) -> DataFrame:
@@ -153,7 +143,7 @@ class Report:
     @cached_property
     def scored(self) -> DataFrame:
         """Breakdown and event rows with mode and driver score."""
-        return diagnose.driver_scores(diagnose.driver_rows(self.details, self.events), self.modes, self.bounded)
+        return diagnose.driver_scores(diagnose.driver_rows(self.details, self.events), self.modes)
 
     @cached_property
     def best(self) -> DataFrame:
@@ -166,7 +156,7 @@ class Report:
 
     @cached_property
     def exits(self) -> DataFrame:
-        return diagnose.suspected_exits(self.details, self.flags, self.bounded)
+        return diagnose.suspected_exits(self.details, self.flags)
 
     @cached_property
     def ops(self) -> DataFrame:
@@ -175,7 +165,7 @@ class Report:
     @cached_property
     def items(self) -> DataFrame:
         """Reasons frame plus the ordered evidence items of each flag."""
-        return diagnose.evidence_items(self.reasons_frame, self.ops, diagnose.event_counts(self.events), self.bounded)
+        return diagnose.evidence_items(self.reasons_frame, self.ops, diagnose.event_counts(self.events))
 
     @cached_property
     def diagnosis(self) -> DataFrame:
@@ -197,7 +187,7 @@ class Report:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return edits.edit_matches(self.ops, self.src.edit_log, self.periods, self.bounded)
+        return edits.edit_matches(self.ops, self.src.edit_log, self.periods)
 
     @cached_property
     def grades(self) -> DataFrame:
@@ -206,9 +196,9 @@ class Report:
     @cached_property
     def advice_frame(self) -> DataFrame:
         """Reasons frame with the market gap and the competition signal, for actions and sentences."""
-        comp = self.comparison.select(*SEGMENT, "market_cpi_chg_pct", "gap_pp", "near_market")
+        comp = self.comparison.select(*SEGMENT, "market_cpi_chg_pct", "market_cpm_chg_pct", "gap_pp", "near_market")
         competition = self.competition.select(*SEGMENT, "competition")
-        return self.reasons_frame.join(comp, list(SEGMENT), "left").join(competition, list(SEGMENT), "left")
+        return join_segments(join_segments(self.reasons_frame, comp), competition)
 
     def share(self, *names: str) -> "Report":
         """Store the named derived frames now, for a result that reads each of them several times."""

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT_CURR_END, DEFAULT_RUN_DATE, SEGMENT, TOP_SEGMENTS
+from shiftlens.functions.exprs import join_segments
 from shiftlens.operators import advice, breakdown, cohorts, detect, diagnose, edits, market, report, weekly
 from shiftlens.plans.context import Report
-from shiftlens.sources.sinks import result_path, stream_checkpoint, write_partitions
+from shiftlens.sources.sinks import result_path, store_once, stream_checkpoint, write_partition
 from shiftlens.streaming import jobs as streams
 from shiftlens.sources.unify import IncompleteDataError, assert_coverage, coverage_check
 
@@ -137,7 +138,7 @@ def all_member_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top campaign rows regrouped by conversion event per segment."""
-    return _once(spark, source_dir).events
+    return Report(spark, source_dir, kinds=("campaign",), materialize=False).events
 
 
 # ---------------------------------------------------------------- attribution
@@ -210,7 +211,7 @@ def diagnosis_all_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def segments_with_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every flag with per-kind detail counts and a has_details mark."""
     r = _once(spark, source_dir)
-    return report.segments_with_details(r.flags, r.details, r.bounded)
+    return report.segments_with_details(r.flags, r.details)
 
 
 def nested_details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,7 +276,7 @@ def market_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def competition_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether CPM evidence supports a 'more competition' reading per segment."""
-    return Report(spark, source_dir).competition
+    return Report(spark, source_dir, kinds=("media",)).competition
 
 
 def budget_values_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,12 +302,12 @@ def evidence_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recommended_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered actions per flagged segment, each naming its object."""
-    return advice.recommended_actions(Report(spark, source_dir).advice_frame)
+    return advice.recommended_actions(Report(spark, source_dir).share("flags_raw").advice_frame)
 
 
 def client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One copy-ready sentence per flagged segment."""
-    return advice.client_summary(Report(spark, source_dir).advice_frame)
+    return advice.client_summary(Report(spark, source_dir).share("flags_raw").advice_frame)
 
 
 # ---------------------------------------------------------------- weekly report and cohorts
@@ -337,9 +338,12 @@ def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     first = max(b["lo"] for b in bounds)
     last = min(b["hi"] for b in bounds)
     run_dates = weekly.backfill_run_dates(first, last)
-    history = weekly.weekly_flag_history(a, i, run_dates)
+    if not run_dates:
+        return weekly.weekly_flag_history(a, i, [DEFAULT_RUN_DATE]).limit(0)
+    history = store_once(weekly.weekly_flag_history(a, i, run_dates))
     path = result_path(spark, "weekly_flag_backfill", source_dir)
-    write_partitions(history, path, "run_date")
+    for run_date in run_dates:
+        write_partition(history.where(F.col("run_date") == F.lit(run_date)).drop("run_date"), path, "run_date", run_date)
     return spark.read.parquet(path).filter(F.col("run_date").isin(*run_dates)).select(
         "run_date", "week_start", *detect.FLAG_COLUMNS
     )
@@ -347,21 +351,27 @@ def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The weekly report per flagged segment: diagnosis, market gap, graded findings, actions, sentence."""
-    r = _weekly_report(spark, source_dir, run_date).share("reasons_frame")
+    r = _weekly_report(spark, source_dir, run_date).share("flags_raw", "reasons_frame")
     frame = r.advice_frame
-    grades = r.grades.groupBy(*SEGMENT).agg(
-        *[F.count_if(F.col("grade") == g).alias(f"n_{g}") for g in ("confirmed", "likely", "correlated")]
-    )
-    diag = r.diagnosis.select(*SEGMENT, "headline", "reason_line", "evidence")
-    actions = frame.select(*SEGMENT, F.transform(advice.action_array(frame), lambda a: a["text"]).alias("actions"),
-                           advice.client_sentence(frame).alias("client_sentence"), "mode", "gap_pp", "near_market")
-    out = actions.join(diag, list(SEGMENT), "left").join(grades, list(SEGMENT), "left")
-    return out.select(
-        F.lit(r.periods.curr_start).alias("week_start"), *SEGMENT, "mode", "headline", "reason_line", "evidence",
-        "gap_pp", "near_market",
-        *[F.coalesce(F.col(f"n_{g}"), F.lit(0)).alias(f"n_{g}") for g in ("confirmed", "likely", "correlated")],
-        "actions", "client_sentence",
+
+    def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        return rows.groupBy(*SEGMENT).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
+    out = frame.select(
+        *SEGMENT, "mode", "market_cpi_chg_pct", "market_cpm_chg_pct", "gap_pp", "near_market",
+        F.transform(advice.action_array(frame), lambda a: a["text"]).alias("actions"), advice.client_sentence(frame).alias("client_sentence"),
     )
+    matches = r.matches
+    moves = edits.budget_changes(r.flags, r.src.edit_log, r.periods)
+    for part in (
+        r.diagnosis.select(*SEGMENT, "headline", "reason_line"),
+        r.items.select(*SEGMENT, F.col("evidence_items").alias("evidence")),
+        listed(r.grades, "findings", *(c for c in r.grades.columns if c not in SEGMENT)),
+        listed(matches, "edits", *(c for c in matches.columns if c not in SEGMENT)),
+        listed(moves, "budget_moves", *(c for c in moves.columns if c not in SEGMENT)),
+    ):
+        out = join_segments(out, part)
+    return out.select(F.lit(r.periods.curr_start).alias("week_start"), "*")
 
 
 def _cohort_inputs(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE):
@@ -402,27 +412,18 @@ def top_creatives(spark: SparkSession, source_dir: str, as_of: dt.date = cohorts
 def cohort_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cohort tab as one long table: country rows, campaign rows (test and reuse apart), top creatives."""
     r, camp, reg = _cohort_inputs(spark, source_dir)
-    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     country = cohorts.cohort_by_country(camp, reg).select(
-        F.lit("country").alias("section"), *SEGMENT, none_s.alias("name"), none_s.alias("cohort_group"),
-        F.col("cohort_spend").alias("spend"), F.col("cohort_dnu").alias("dnu"), F.col("cohort_cpi").alias("cpi"),
-        F.col("cohort_cpi_chg_pct").alias("cpi_chg_pct"), "country_cpi", F.col("dnu_share").alias("share"), none_s.alias("advice"),
+        F.lit("country").alias("section"), *SEGMENT, F.col("cohort_spend").alias("spend"), F.col("cohort_dnu").alias("dnu"),
+        F.col("cohort_cpi").alias("cpi"), F.col("cohort_cpi_chg_pct").alias("cpi_chg_pct"), "country_cpi", F.col("dnu_share").alias("share"),
     )
     campaign = cohorts.cohort_by_campaign(camp, reg).select(
         F.lit("campaign").alias("section"), *SEGMENT, F.col("campaign_name").alias("name"), "cohort_group",
-        F.col("curr_spend").alias("spend"), F.col("curr_dnu").alias("dnu"), "cpi", "cpi_chg_pct", "country_cpi",
-        none_d.alias("share"), "advice",
+        F.col("curr_spend").alias("spend"), F.col("curr_dnu").alias("dnu"), "cpi", "cpi_chg_pct", "country_cpi", "advice",
     )
     creative = cohorts.top_creatives(r.src.fact_creative, r.src.creative_assets, _max_common_date(r)).select(
-        F.lit("creative").alias("section"), none_s.alias("region"), none_s.alias("os"), none_s.alias("app_id"),
-        F.col("creative_id").alias("name"), F.col("group_title").alias("cohort_group"), "spend", none_d.alias("dnu"),
-        none_d.alias("cpi"), none_d.alias("cpi_chg_pct"), none_d.alias("country_cpi"), none_d.alias("share"),
-        F.concat_ws(" | ", F.concat(F.lit("rank "), F.col("rank").cast("string")), F.col("theme"),
-                    F.when(F.col("name_inferred"), F.lit("theme inferred from name")), F.col("aspect_ratio"), F.col("placement"),
-                    F.concat(F.lit("stats date "), F.col("stats_date").cast("string")),
-                    F.when(F.col("unfinished"), F.lit("unfinished day"))).alias("advice"),
-    )
-    return country.unionByName(campaign).unionByName(creative)
+        F.lit("creative").alias("section"), F.col("creative_id").alias("name"), "*"
+    ).drop("creative_id")
+    return country.unionByName(campaign, allowMissingColumns=True).unionByName(creative, allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------- streaming
@@ -449,7 +450,8 @@ def streaming_member_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     name = "streaming_member_totals"
     out = result_path(spark, name, source_dir)
     cmap_path = f"{out}/campaign_map"
-    Report(spark, source_dir).campaign_map.write.mode("overwrite").parquet(cmap_path)
+    # The sums that the stream has kept so far belong to the first map, so a restart goes on with that one.
+    Report(spark, source_dir).campaign_map.write.mode("ignore").parquet(cmap_path)
     cmap = spark.read.parquet(cmap_path)
     return streams.streaming_member_totals(spark, source_dir, cmap, out, stream_checkpoint(spark, name, source_dir))
 
@@ -472,4 +474,4 @@ def weekly_segment_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_rollup_with_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events of the top campaign rows with their impressions carried, so event CPM and IPM are real."""
-    return Report(spark, source_dir, carry_impressions=True).events
+    return Report(spark, source_dir, carry_impressions=True, kinds=("campaign",)).events

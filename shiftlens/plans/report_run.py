@@ -3,8 +3,8 @@
 Flags and details are written first and read back, so the diagnosis and the
 display tables build on stored tables: the fact scans run once, and a lost
 executor late in the run recomputes from those tables rather than from the
-raw facts. Every table is partitioned by period_end and written with dynamic
-partition overwrite, so a rerun replaces only its own period.
+raw facts. Every table is partitioned by period_end, and a run replaces its own
+period only, also where it has no rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shiftlens.config import TOP_SEGMENTS, Periods
 from shiftlens.operators import report
 from shiftlens.plans.context import Report
-from shiftlens.sources.sinks import result_path, write_partitions
+from shiftlens.sources.sinks import result_path, write_partition
 from shiftlens.sources.unify import assert_coverage
 
 PARTITION = "period_end"
@@ -26,7 +26,7 @@ REPORT_TABLES = ("flags", "details", "diagnosis", "overview", "detail_view")
 
 
 def _write_period(df: DataFrame, path: str, period_end) -> None:
-    write_partitions(df.withColumn(PARTITION, F.lit(period_end)), path, PARTITION)
+    write_partition(df, path, PARTITION, period_end)
 
 
 def _write_all(tables: dict[str, DataFrame], paths: dict[str, str], period_end) -> None:

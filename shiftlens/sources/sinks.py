@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,8 @@ def output_root(spark: SparkSession) -> str:
 
 def source_tag(source_dir: str) -> str:
     """A short stable tag of a source folder, so results of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    address = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(address.encode()).hexdigest()[:12]
 
 
 def result_path(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -48,14 +50,19 @@ def result_path(spark: SparkSession, name: str, source_dir: str) -> str:
     return f"{output_root(spark)}/{name}/{source_tag(source_dir)}"
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write df partitioned by partition_col, replacing only the partitions present in df."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def write_partition(df: DataFrame, path: str, partition_col: str, value: object) -> None:
+    """Write df as one partition of the table at path, replacing what that partition held, also by no rows."""
+    df.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
+def store_once(df: DataFrame) -> DataFrame:
+    """df written to the shared checkpoint folder and read back.
+
+    What several results read then runs once, and a lost executor recomputes from the stored rows.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/shiftlens-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stream_checkpoint(spark: SparkSession, name: str, source_dir: str) -> str:

@@ -110,6 +110,10 @@ def assert_coverage(coverage: DataFrame) -> dt.date:
     return row["max_common_date"]
 
 
+# A plain decimal number, with an exponent or without; casts alone also read texts such as "80d".
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def clean_numeric(value: Column | str, default: float = 0.0) -> Column:
     """Text to double: blanks trimmed, a leading '$' and thousands commas removed.
 
@@ -118,9 +122,8 @@ def clean_numeric(value: Column | str, default: float = 0.0) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     text = F.regexp_replace(F.regexp_replace(F.trim(v.cast("string")), r"^\$", ""), ",", "")
-    num = text.try_cast("double")
-    finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-    return F.when(finite, num).otherwise(F.lit(float(default)))
+    num = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(num) != F.lit(float("inf")), num).otherwise(F.lit(float(default)))
 
 
 def clean_numeric_columns(df: DataFrame, cols: list[str], default: float = 0.0) -> DataFrame:

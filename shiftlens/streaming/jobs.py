@@ -34,11 +34,11 @@ BATCH_COL = "batch_id"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files named <name>*.parquet that arrive in `folder`, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream what arrives in `folder` as <name>*.parquet, files and folders of part files alike."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:

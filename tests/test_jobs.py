@@ -82,7 +82,7 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
 
 def test_fact_scan_prunes_columns_and_pushes_dates(spark, sf001):
     r = Report(spark, sf001, materialize=False)
-    totals = breakdown.member_period_totals(r.facts_for("bundle"), r.campaign_map, r.periods, r.broadcast_titles)
+    totals = breakdown.member_period_totals(r.facts_for("bundle"), r.campaign_map, r.periods)
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date_utc), GreaterThanOrEqual(date_utc,2026-06-14)" in plan
     assert "clicks" not in plan.split("ReadSchema:")[1].split("\n")[0]

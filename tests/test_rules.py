@@ -258,7 +258,7 @@ def test_evidence_keeps_seven_and_loses_bundle(spark):
     got = [(r["position"], r["item"]) for r in diagnose.evidence_list(items).orderBy("position").collect()]
     assert got == [(1, "budget"), (2, "exit"), (3, "exit"), (4, "event"), (5, "campaign"), (6, "media"), (7, "creative")]
     diag = diagnose.segment_diagnosis(items).collect()[0]
-    assert diag["headline_metric"] == "cpi" and len(diag["evidence"]) == 7 and "rose" in diag["headline"]
+    assert diag["headline_metric"] == "cpi" and len(diag["evidence"]) == 7 and "CPI $1.00 to $1.20, +20.0%" in diag["headline"]
 
 
 def test_event_rollup_zero_installs_and_na_event(spark):
@@ -361,7 +361,7 @@ def test_actions_name_their_objects_in_priority_order(spark):
     assert ("block_dear_bundle", "com.example.app") in acts and ("remove_decaying_creative", "grp_1") in acts
     assert codes[-1] == "note_market_rise" and "test_new_creatives" in codes
     sentence = advice.client_summary(frame).collect()[0]["summary"]
-    assert "CPI rose (+25.0%)" in sentence and "EXCH_1" in sentence and "Next: Lower the budget" in sentence
+    assert "CPI +25.0% (" in sentence and "EXCH_1" in sentence and "next: Spend less on" in sentence
 
 
 def test_no_cut_when_spend_growth_brought_users_at_stable_cpi(spark):
