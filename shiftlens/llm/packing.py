@@ -8,8 +8,6 @@ over the free room of all sequences finds in logarithmic time.
 from __future__ import annotations
 
 import json
-import re
-import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -25,26 +23,20 @@ from shiftlens.llm.frames import small_batches
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 GROUP_CHARS = 8_000_000
-CACHED_WORDS = 200_000
 # How byte-level vocabularies split a text before merging.
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A blank between two other characters always starts a new token of a byte-level vocabulary.
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-_SPACES = re.compile(r"\s\s|^\s|\s$")
 
 
-class ByteLevelTokenizer(dict):
+class ByteLevelTokenizer:
     """Token ids of whole texts as little-endian 32-bit numbers, for a byte-level BPE vocabulary file.
 
     The file is one of the tokenizers library; its merges are in the order of their ids, so the ranks
-    are the vocabulary itself, and the ids are those that the library gives without special tokens. As a
-    dictionary, it remembers the ids of words with the blank before them.
+    are the vocabulary itself, and the ids are those that the library gives without special tokens.
     """
 
     _loaded: dict[str, ByteLevelTokenizer] = {}
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         special = {t["content"] for t in content["added_tokens"]}
@@ -58,20 +50,9 @@ class ByteLevelTokenizer(dict):
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self._packed(" " + word)
-        return ids
-
-    def _packed(self, text: str) -> bytes:
-        ids = self._ids(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def encode(self, text: str) -> bytes:
         """The ids of a text."""
-        first, *rest = _BETWEEN.split(text) if _SPACES.search(text) else text.split(" ")
-        return self._packed(first) + b"".join(map(self.__getitem__, rest))
+        return np.array(self._ids(text), dtype="<u4").tobytes()
 
 
 def _byte_letters() -> dict[str, int]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shiftlens.llm.components import connected_components
-from shiftlens.llm.frames import stored, text_udf
+from shiftlens.llm.frames import stored, text_key, text_udf
 
 SEED = 42
 MAX_DISTANCE = 2
@@ -162,10 +162,12 @@ def fingerprint_components(hashed: DataFrame, order: str = "doc_id") -> DataFram
 
 
 def first_of_each_group(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One document of every near-duplicate group: the one with the smallest doc_id, all columns as they were."""
-    tagged = stored(documents.select(
-        F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"), simhash(F.col("text"), shingle_words).alias("fp"),
-    ))
-    ranked = tagged.select("fp", "row", F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row").alias("rank"))
-    kept = fingerprint_components(ranked, "rank").select(F.col("component_id.row").alias("row")).distinct()
-    return tagged.join(kept, "row", "left_semi").select("document.*")
+    """One document of every near-duplicate group: the one with the smallest doc_id, all columns as they were.
+
+    Of rows that repeat both id and text, any one stays; they are merged before the shuffle.
+    """
+    hashed = stored(documents.select("doc_id", text_key().alias("text_key"), simhash(F.col("text"), shingle_words).alias("fp")))
+    ranked = hashed.select("fp", F.struct(F.col("doc_id").isNull(), "doc_id", "text_key").alias("rank"))
+    kept = fingerprint_components(ranked, "rank").select(F.col("component_id.text_key").alias("text_key")).distinct()
+    distinct = documents.select(F.struct("*").alias("document"), text_key().alias("text_key")).dropDuplicates(["text_key"])
+    return distinct.join(kept, "text_key", "left_semi").select("document.*")
