@@ -114,6 +114,32 @@ def cpi_with_fallback(campaigns_weekly: DataFrame, fact_core: DataFrame, periods
     )
 
 
+def cohort_cost_levels(campaigns_weekly: DataFrame, regions_weekly: DataFrame, fact_core: DataFrame, periods: Periods,
+                       patterns: tuple[str, ...] = COHORT_PATTERNS) -> DataFrame:
+    """Cost per new user of each segment and week with cohort campaigns: of the country, the cohort and each campaign.
+
+    Spend is what advertisers report, or else the platform's spend on the level's campaign names; installs are never used.
+    """
+    keys = (*SEGMENT, "week")
+    platform = fact_core.where(periods.covers("date_utc")).groupBy(
+        F.col("campaign.title").alias("campaign_name"), periods.tag("date_utc").alias("week")
+    ).agg(exact_sum("gross_spend_usd").alias("platform"))
+    sums = [exact_sum("dnu").alias("dnu"), exact_sum("spend").alias("reported")]
+    named = campaigns_weekly.withColumnRenamed("period", "week").groupBy(*keys, "campaign_name").agg(*sums)
+    named = store_once(named.join(platform, ["campaign_name", "week"], "left"))
+    campaign = named.where(is_cohort(F.col("campaign_name"), patterns))
+    cohort = campaign.groupBy(*keys).agg(*(exact_sum(c).alias(c) for c in ("dnu", "reported", "platform")))
+    region = regions_weekly.withColumnRenamed("period", "week").groupBy(*keys).agg(*sums)
+    country = cohort.select(*keys).join(named.groupBy(*keys).agg(exact_sum("platform").alias("platform")), list(keys)).join(region, list(keys), "left")
+    levels = campaign.withColumn("level", F.lit("campaign")).unionByName(
+        cohort.withColumn("level", F.lit("cohort")).unionByName(country.withColumn("level", F.lit("country"))), allowMissingColumns=True
+    )
+    source = F.when(F.col("reported").isNotNull(), F.lit("reported")).when(F.col("platform").isNotNull(), F.lit("platform"))
+    return levels.withColumn("spend", F.coalesce("reported", "platform")).select(
+        *keys, "level", "campaign_name", "dnu", "spend", source.alias("source"), F.when(F.col("dnu") > 0, ratio("spend", "dnu")).alias("cpi"),
+    )
+
+
 def top_creatives(fact_creative: DataFrame, assets: DataFrame, max_common_date: dt.date | None,
                   as_of: dt.date = DEFAULT_AS_OF, k: int = TOP_CREATIVES,
                   patterns: tuple[str, ...] = COHORT_PATTERNS) -> DataFrame:

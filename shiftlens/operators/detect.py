@@ -18,7 +18,7 @@ from shiftlens.config import (
     TOP_SEGMENTS,
     Periods,
 )
-from shiftlens.functions.exprs import exact_sum, pct_change, ratio, round_half_away, segment_key
+from shiftlens.functions.exprs import exact_sum, join_segments, pct_change, ratio, round_half_away, segment_key
 from shiftlens.sources.unify import region_daily_unified
 
 FLAG_COLUMNS = (
@@ -133,6 +133,30 @@ def segment_flags(android: DataFrame, ios: DataFrame, periods: Periods = Periods
     return round_flags(flags_unrounded(android, ios, periods, threshold, min_spend)).orderBy(*segment_order())
 
 
+def flag_data_faults(flags: DataFrame, unified: DataFrame, threshold: float = CHANGE_PCT) -> DataFrame:
+    """Whether each flag's move holds once repeated loads count once and new users are taken per loaded day."""
+    loads = unified.groupBy(*unified.columns).agg(F.count("*").alias("loads"))
+
+    def days(period: str) -> F.Column:
+        return F.count_distinct(F.when(F.col("period") == period, F.col("p_date")))
+
+    def repeats(period: str) -> F.Column:
+        return F.sum(F.when(F.col("period") == period, F.col("loads") - 1).otherwise(0))
+
+    sums = loads.groupBy(*SEGMENT).agg(
+        days(PREVIOUS).alias("prev_days"), days(CURRENT).alias("curr_days"),
+        repeats(PREVIOUS).alias("prev_repeats"), repeats(CURRENT).alias("curr_repeats"),
+        *(period_sum(m, p).alias(f"{short}_{m}") for m in ("spend", "dnu") for short, p in (("prev", PREVIOUS), ("curr", CURRENT))),
+    )
+    per_day = pct_change(ratio("curr_dnu", "curr_days"), ratio("prev_dnu", "prev_days"))
+    changes = segment_metrics(sums).withColumn("dnu_per_day_chg_pct", per_day)
+    holds = F.greatest(F.abs("cpi_chg_pct"), F.abs("dnu_per_day_chg_pct")) >= threshold  # greatest skips NULL
+    return join_segments(flags.select(*SEGMENT), changes).select(
+        *SEGMENT, "prev_days", "curr_days", "prev_repeats", "curr_repeats", "cpi_chg_pct", "dnu_per_day_chg_pct",
+        F.coalesce(holds, F.lit(False)).alias("holds"),
+    )
+
+
 def top_segments(flags: DataFrame, n: int = TOP_SEGMENTS) -> DataFrame:
     """The n flagged segments with the largest current spend (unrounded), ranked 1..n.
 

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.config import CHANGE_PCT, SEGMENT, Periods
+from shiftlens.config import CHANGE_PCT, DIMS, SEGMENT, Periods
+from shiftlens.operators.breakdown import member_dims
 from shiftlens.sources.unify import clean_numeric
 
 EDIT_COLUMNS = (
@@ -62,22 +63,39 @@ def _in_window(periods: Periods) -> Column:
     return (ts >= ntz(start)) & (ts < ntz(end))
 
 
-def edit_matches(ops: DataFrame, edit_log: DataFrame, periods: Periods = Periods()) -> DataFrame:
+def edited_names(ops: DataFrame, details: DataFrame, fact_creative: DataFrame, cmap: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """The names under which the edit log may know each suspected operation's object, as entity_name.
+
+    Bundles and campaigns go by their own name. A creative member is a group, and edits name its single creatives.
+    """
+    groups = ops.where("detail_type = 'creative'").select(*SEGMENT, "position", "detail_type", "member_rank").join(
+        details.select(*SEGMENT, "detail_type", "member_rank", *DIMS), [*SEGMENT, "detail_type", "member_rank"]
+    ).join(cmap.select(*SEGMENT, F.col("campaign_name").alias("title")), list(SEGMENT))
+    rows = fact_creative.where(periods.covers("date_utc") & periods.tag("date_utc").isNotNull()).select(
+        F.col("campaign.title").alias("title"), *(c.alias(n) for c, n in zip(member_dims("creative"), DIMS)), F.col("creative.id").alias("entity_name")
+    )
+    creatives = rows.join(groups, ["title", *DIMS]).select(*SEGMENT, "position", "detail_type", "entity_name").distinct()
+    others = ops.where("detail_type <> 'creative'").select(*SEGMENT, "position", "detail_type", F.col("dim_name").alias("entity_name"))
+    return others.unionByName(creatives)
+
+
+def edit_matches(ops: DataFrame, names: DataFrame, edit_log: DataFrame, periods: Periods = Periods()) -> DataFrame:
     """Each suspected operation with the latest status edit that stopped its object (or NULLs).
 
+    `names` comes from edited_names.
     """
     edits = edit_log.filter(
         (F.col("field") == "status") & F.col("new_value").isin(*STOP_STATUSES) & _in_window(periods)
     ).select(
         F.col("region").alias("e_region"), F.lower("os").alias("e_os"), F.col("app_id").alias("e_app"),
-        "entity_type", "entity_name", "edit_id", "edit_ts", "old_value", "new_value",
+        "entity_type", F.col("entity_name").alias("e_name"), "edit_id", "edit_ts", "old_value", "new_value",
     )
     keys = ops.select(*SEGMENT, "position", "detail_type", "dim_name")
     cond = (
         (F.col("e_region") == F.col("region")) & (F.col("e_app") == F.col("app_id")) & (F.col("e_os") == F.lower("os"))
-        & (F.col("entity_type") == F.col("detail_type")) & (F.col("entity_name") == F.col("dim_name"))
+        & (F.col("entity_type") == F.col("detail_type")) & (F.col("e_name") == F.col("entity_name"))
     )
-    matched = edits.join(keys, cond, "inner").groupBy(*SEGMENT, "position").agg(
+    matched = edits.join(names, cond, "inner").groupBy(*SEGMENT, "position").agg(
         F.max_by(F.struct("edit_id", "edit_ts", "old_value", "new_value"), F.struct("edit_ts", "edit_id")).alias("m")
     )
     return keys.join(matched, [*SEGMENT, "position"], "left").select(

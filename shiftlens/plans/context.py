@@ -187,7 +187,8 @@ class Report:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return edits.edit_matches(self.ops, self.src.edit_log, self.periods)
+        names = edits.edited_names(self.ops, self.details, self.src.fact_creative, self.campaign_map, self.periods)
+        return edits.edit_matches(self.ops, names, self.src.edit_log, self.periods)
 
     @cached_property
     def grades(self) -> DataFrame:

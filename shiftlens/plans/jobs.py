@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT_CURR_END, DEFAULT_RUN_DATE, SEGMENT, TOP_SEGMENTS
 from shiftlens.functions.exprs import join_segments
-from shiftlens.operators import advice, breakdown, cohorts, detect, diagnose, edits, market, report, weekly
+from shiftlens.operators import advice, breakdown, cohorts, delivery, detect, diagnose, edits, market, report, weekly
 from shiftlens.plans.context import Report
 from shiftlens.sources.sinks import result_path, store_once, stream_checkpoint, write_partition
 from shiftlens.streaming import jobs as streams
-from shiftlens.sources.unify import IncompleteDataError, assert_coverage, coverage_check
+from shiftlens.sources.unify import IncompleteDataError, assert_coverage, coverage_check, unify_campaign_sources
 
 # ---------------------------------------------------------------- sources
 
@@ -182,7 +182,7 @@ def suspected_exits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def operation_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to two suspected operations per segment with their likely effect."""
-    return _once(spark, source_dir).ops.drop("cost_mode")
+    return _once(spark, source_dir).ops.drop("cost_mode", "member_rank")
 
 
 def main_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -475,3 +475,32 @@ def weekly_segment_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_rollup_with_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events of the top campaign rows with their impressions carried, so event CPM and IPM are real."""
     return Report(spark, source_dir, carry_impressions=True, kinds=("campaign",)).events
+
+
+def flag_data_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each flag's move is real or comes from days loaded twice or missing."""
+    r = Report(spark, source_dir)
+    return detect.flag_data_faults(r.flags, r.region_unified)
+
+
+def unmatched_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Platform spend whose campaign title is no advertiser campaign name, with the name it probably means."""
+    src = Report(spark, source_dir).src
+    facts = {"core": src.fact_core, "creative": src.fact_creative, "publisher": src.fact_publisher}
+    return delivery.unmatched_delivery(facts, unify_campaign_sources(src.android_campaign_daily, src.ios_campaign_daily))
+
+
+def creative_fatigue(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_CURR_END) -> DataFrame:
+    """Creatives whose installs per thousand impressions keep falling, as candidates for removal."""
+    return delivery.creative_fatigue(Report(spark, source_dir).src.fact_creative, as_of)
+
+
+def cost_mix_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every flag's change in cost per install, split by member into dearer traffic and a shifted mix."""
+    return delivery.cost_mix_split(Report(spark, source_dir, top_n=None).member_totals)
+
+
+def cohort_cost_levels(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Cost per new user of country, cohort and cohort campaigns, per segment and week."""
+    r, camp, reg = _cohort_inputs(spark, source_dir, run_date)
+    return cohorts.cohort_cost_levels(camp, reg, r.src.fact_core, r.periods)

@@ -581,10 +581,20 @@ SELECT region, os, app_id, position, detail_type, dim_name, prev_spend, prev_sha
 EDIT_WINDOW = f"edit_ts >= TIMESTAMP '{PREV_START} 00:00:00' AND edit_ts < TIMESTAMP '2026-07-12 00:00:00'"
 
 MATCHES_CTE = f"""
+names AS (
+  SELECT region, os, app_id, position, dim_name AS name FROM ops WHERE detail_type <> 'creative'
+  UNION
+  SELECT x.region, x.os, x.app_id, o.position, struct_extract(f.creative, 'id')
+  FROM exits x JOIN ops o ON o.detail_type = 'creative' AND x.detail_type = 'creative' AND o.region = x.region AND o.os = x.os AND o.app_id = x.app_id
+  JOIN cmap m ON m.region = x.region AND m.os = x.os AND m.app_id = x.app_id
+  JOIN fact_creative f ON struct_extract(f.campaign, 'title') = m.campaign_name AND f.date_utc BETWEEN DATE '{PREV_START}' AND DATE '{CURR_END}'
+    AND {DIMS_SQL['creative'][1]} = x.dim_name AND {DIMS_SQL['creative'][2]} = x.dim_sub AND {DIMS_SQL['creative'][3]} = x.dim_extra
+),
 em AS (
   SELECT o.region, o.os, o.app_id, o.position, e.edit_id, e.edit_ts, e.old_value, e.new_value,
     row_number() OVER (PARTITION BY o.region, o.os, o.app_id, o.position ORDER BY e.edit_ts DESC, e.edit_id DESC) AS rn
-  FROM ops o JOIN edit_log e ON e.entity_type = o.detail_type AND e.entity_name = o.dim_name AND e.region = o.region
+  FROM ops o JOIN names n ON n.region = o.region AND n.os = o.os AND n.app_id = o.app_id AND n.position = o.position
+  JOIN edit_log e ON e.entity_type = o.detail_type AND e.entity_name = n.name AND e.region = o.region
     AND e.app_id = o.app_id AND lower(e.os) = lower(o.os)
   WHERE e.field = 'status' AND e.new_value IN ('paused', 'removed', 'blocked') AND {EDIT_WINDOW.replace('edit_ts', 'e.edit_ts')}
 ),
@@ -829,7 +839,61 @@ UNION ALL SELECT 'diagnosis', DATE '{CURR_END}', CAST(count(*) AS BIGINT) FROM f
 UNION ALL SELECT 'overview', DATE '{CURR_END}', CAST(count(*) AS BIGINT) FROM flags
 UNION ALL SELECT 'detail_view', DATE '{CURR_END}', CAST(count(*) AS BIGINT) FROM details WHERE member_rank <= 10"""
 
+FLAG_DATA_FAULTS_SQL = f"""WITH {totals_ctes()},
+sets AS (SELECT region, os, app_id, p_date, period, spend, dnu, count(*) - 1 AS again FROM region_u GROUP BY ALL),
+s AS (
+  SELECT region, os, app_id, count(DISTINCT p_date) FILTER (period = 'previous') AS d0, count(DISTINCT p_date) FILTER (period = 'current') AS d1,
+    CAST(COALESCE(sum(again) FILTER (period = 'previous'), 0) AS BIGINT) AS r0, CAST(COALESCE(sum(again) FILTER (period = 'current'), 0) AS BIGINT) AS r1,
+    {psum('spend', 'previous')} AS s0, {psum('spend', 'current')} AS s1, {psum('dnu', 'previous')} AS n0, {psum('dnu', 'current')} AS n1
+  FROM sets GROUP BY ALL
+),
+c AS (SELECT *, {chg(div('s1', 'n1'), div('s0', 'n0'))} AS cpi, {chg(div('n1', 'd1'), div('n0', 'd0'))} AS per_day FROM s)
+SELECT f.region, f.os, f.app_id, d0 AS prev_days, d1 AS curr_days, r0 AS prev_repeats, r1 AS curr_repeats, cpi AS cpi_chg_pct,
+  per_day AS dnu_per_day_chg_pct, COALESCE(abs(cpi) >= 10, false) OR COALESCE(abs(per_day) >= 10, false) AS holds
+FROM flags f JOIN c ON f.region IS NOT DISTINCT FROM c.region AND f.os = c.os AND f.app_id IS NOT DISTINCT FROM c.app_id"""
+
+UNMATCHED_DELIVERY_SQL = f"""
+WITH names AS (
+  SELECT campaign_name AS name FROM android_campaign_daily WHERE campaign_name <> '' UNION SELECT campaign_name FROM ios_campaign_daily WHERE campaign_name <> ''
+),
+rows_ AS (
+  SELECT 'core' AS source, struct_extract(campaign, 'title') AS title, date_utc, gross_spend_usd AS spend, installs FROM fact_core
+  UNION ALL SELECT 'creative', struct_extract(campaign, 'title'), date_utc, gross_spend_usd, installs FROM fact_creative
+  UNION ALL SELECT 'publisher', struct_extract(campaign, 'title'), date_utc, gross_spend_usd, installs FROM fact_publisher
+),
+f AS (SELECT * FROM rows_ WHERE date_utc BETWEEN DATE '{PREV_START}' AND DATE '{CURR_END}'),
+t AS (SELECT source, {xsum('spend')} AS total FROM f GROUP BY source),
+u AS (
+  SELECT source, title, count(*) AS n_rows, COALESCE({xsum('spend')}, 0) AS spend, CAST(COALESCE(sum(installs), 0) AS BIGINT) AS installs
+  FROM f WHERE title IS NULL OR title NOT IN (SELECT name FROM names) GROUP BY ALL
+)
+SELECT u.source, u.title, n_rows, spend, installs, 100 * {div('spend', 'total')} AS spend_share, count(n.name) AS n_candidates,
+  CASE WHEN count(n.name) = 1 THEN min(n.name) END AS candidate
+FROM u JOIN t ON t.source = u.source LEFT JOIN names n ON lower(trim(n.name, ' ')) = lower(trim(u.title, ' '))
+GROUP BY ALL"""
+
+CREATIVE_FATIGUE_SQL = f"""
+WITH RECURSIVE w AS (
+  SELECT struct_extract(creative, 'id') AS id, CAST(date_utc - CAST(dayofweek(date_utc) AS INTEGER) AS DATE) AS week,
+    COALESCE({xsum('gross_spend_usd')}, 0) AS spend, COALESCE(sum(installs), 0) AS installs,
+    1000 * {div('COALESCE(sum(installs), 0)', 'COALESCE(sum(impressions), 0)')} AS ipm
+  FROM fact_creative WHERE date_utc <= DATE '{CURR_END}' AND struct_extract(creative, 'id') IS NOT NULL GROUP BY ALL
+),
+used AS (SELECT * FROM w WHERE week >= (SELECT min(date_utc) FROM fact_creative)),
+run AS (
+  SELECT id, week, ipm, 0 AS n FROM used WHERE week = DATE '{CURR_END}' - 6
+  UNION ALL
+  SELECT r.id, u.week, u.ipm, r.n + 1 FROM run r JOIN used u ON u.id = r.id AND u.week = r.week - 7 AND r.ipm < u.ipm
+),
+longest AS (SELECT id, max(n) AS n, arg_max(ipm, n) AS base FROM run GROUP BY id)
+SELECT u.id AS creative_id, u.spend, {div('u.spend', 'u.installs')} AS cpi, u.ipm, CAST(COALESCE(l.n, 0) AS INTEGER) AS weeks_falling,
+  CASE WHEN l.n > 0 THEN {chg('u.ipm', 'l.base')} END AS ipm_chg_pct
+FROM used u JOIN longest l ON l.id = u.id WHERE u.week = DATE '{CURR_END}' - 6"""
+
 ORACLE_SQL = {
+    "flag_data_faults": FLAG_DATA_FAULTS_SQL,
+    "unmatched_delivery": UNMATCHED_DELIVERY_SQL,
+    "creative_fatigue": CREATIVE_FATIGUE_SQL,
     "segment_flags": SEGMENT_FLAGS_SQL,
     "segment_period_totals": SEGMENT_PERIOD_TOTALS_SQL,
     "eligible_segments": ELIGIBLE_SEGMENTS_SQL,
