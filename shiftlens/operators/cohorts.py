@@ -16,6 +16,7 @@ from shiftlens.config import CURRENT, PREVIOUS, SEGMENT, Periods
 from shiftlens.functions.exprs import exact_sum, pct_change, ratio
 from shiftlens.sources.sinks import store_once
 from shiftlens.operators.edits import ntz
+from shiftlens.operators.weekly import tag_run_dates
 
 # Name patterns of cohort campaigns: test campaigns and reuse campaigns.
 COHORT_PATTERNS = ("cohort_test", "cohortreuse")
@@ -35,25 +36,25 @@ def _psum(col: str, period: str) -> Column:
 
 
 def cohort_by_country(campaigns_weekly: DataFrame, regions_weekly: DataFrame,
-                      patterns: tuple[str, ...] = COHORT_PATTERNS) -> DataFrame:
+                      patterns: tuple[str, ...] = COHORT_PATTERNS, keys: tuple[str, ...] = SEGMENT) -> DataFrame:
     """Per segment with cohort rows: cohort new users and spend, their share of the country, and
     cohort CPI against the country's CPI.
 
-    Inputs are unified daily rows tagged with the weekly periods.
+    Inputs are unified daily rows tagged with the weekly periods; `keys` may name further columns to keep apart.
     """
-    cohort = campaigns_weekly.filter(is_cohort(F.col("campaign_name"), patterns)).groupBy(*SEGMENT).agg(
+    cohort = campaigns_weekly.filter(is_cohort(F.col("campaign_name"), patterns)).groupBy(*keys).agg(
         F.coalesce(_psum("dnu", CURRENT), F.lit(0.0)).alias("cohort_dnu"),
         F.coalesce(_psum("spend", CURRENT), F.lit(0.0)).alias("cohort_spend"),
         F.coalesce(_psum("dnu", PREVIOUS), F.lit(0.0)).alias("_prev_dnu"),
         F.coalesce(_psum("spend", PREVIOUS), F.lit(0.0)).alias("_prev_spend"),
     )
-    country = regions_weekly.filter(F.col("period") == CURRENT).groupBy(*SEGMENT).agg(
+    country = regions_weekly.filter(F.col("period") == CURRENT).groupBy(*keys).agg(
         F.coalesce(exact_sum("dnu"), F.lit(0.0)).alias("country_dnu"),
         F.coalesce(exact_sum("spend"), F.lit(0.0)).alias("_country_spend"),
     )
-    out = cohort.join(country, list(SEGMENT), "left")
+    out = cohort.join(country, list(keys), "left")
     return out.select(
-        *SEGMENT,
+        *keys,
         "cohort_dnu",
         "country_dnu",
         (F.lit(100.0) * ratio("cohort_dnu", "country_dnu")).alias("dnu_share"),
@@ -64,6 +65,16 @@ def cohort_by_country(campaigns_weekly: DataFrame, regions_weekly: DataFrame,
     )
 
 
+def cohort_country_history(campaigns: DataFrame, regions: DataFrame, run_dates: list[dt.date],
+                           patterns: tuple[str, ...] = COHORT_PATTERNS) -> DataFrame:
+    """cohort_by_country for each of several Monday run dates, from one scan of the unified daily rows."""
+    rows = cohort_by_country(tag_run_dates(campaigns, run_dates), tag_run_dates(regions, run_dates), patterns, ("run_date", *SEGMENT))
+    return rows.select(
+        "run_date", F.date_sub("run_date", 8).alias("week_start"), *SEGMENT, "cohort_dnu", F.coalesce("country_dnu", F.lit(0.0)).alias("country_dnu"),
+        "dnu_share", "cohort_spend", "cohort_cpi", "cohort_cpi_chg_pct", "country_cpi",
+    )
+
+
 def cohort_by_campaign(campaigns_weekly: DataFrame, regions_weekly: DataFrame,
                        patterns: tuple[str, ...] = COHORT_PATTERNS, test_pattern: str = TEST_PATTERN) -> DataFrame:
     """Per cohort campaign (test and reuse kept apart): weekly spend, new users, CPI, its change,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.config import CHANGE_PCT, DIMS, SEGMENT, Periods
+from shiftlens.functions.exprs import exact_sum, pct_change, ratio
 from shiftlens.operators.breakdown import member_dims
 from shiftlens.sources.unify import clean_numeric
 
@@ -138,3 +139,46 @@ def evidence_grades(ops: DataFrame, matches: DataFrame, flags: DataFrame) -> Dat
         .otherwise(F.lit("correlated"))
     )
     return rows.select(*SEGMENT, "position", agrees.alias("agrees"), grade.alias("grade"))
+
+
+def edit_impact(edit_log: DataFrame, facts: dict[str, DataFrame], campaigns: DataFrame, regions: DataFrame,
+                first_day: dt.date | None, last_day: dt.date | None, days: int = 7) -> DataFrame:
+    """Per edit, the edited object's spend and its segment's cost per new user in the `days` days before and after.
+
+    `facts` maps each entity type to its delivery rows; other types have no object spend. Delivery is summed per
+    object, campaign title and day before it meets the edits. `complete` tells whether first_day to last_day, the
+    days that all region tables hold, span both weeks.
+    """
+    edits = clean_edits(edit_log).withColumn("day", F.to_date("edit_ts"))
+    own_name = {"campaign": F.col("campaign.title"), "creative": F.col("creative.id"), "bundle": F.col("publisher.app_market_bundle")}
+    named = edits.select("entity_type", "entity_name").distinct()
+    spent = None
+    for kind, fact in facts.items():
+        rows = fact.select(F.lit(kind).alias("entity_type"), own_name[kind].alias("entity_name"), F.col("campaign.title").alias("campaign_name"),
+                           F.col("date_utc").alias("on"), "gross_spend_usd")
+        rows = rows.join(named, ["entity_type", "entity_name"], "left_semi").groupBy("entity_type", "entity_name", "campaign_name", "on")
+        part = rows.agg(exact_sum("gross_spend_usd").alias("spend"))
+        spent = part if spent is None else spent.unionByName(part)
+
+    offset = F.date_diff("on", "day")
+    before, after = offset.between(-days, -1), offset.between(1, days)
+
+    def around(name: str) -> list[Column]:
+        return [exact_sum(F.when(when, F.col(name))).alias(f"{name}_{label}") for when, label in ((before, "before"), (after, "after"))]
+
+    titles = campaigns.select(*SEGMENT, "campaign_name").distinct()
+    of_object = edits.join(titles, list(SEGMENT)).join(spent, ["entity_type", "entity_name", "campaign_name"]).where(before | after)
+    daily = regions.groupBy(*SEGMENT, F.col("p_date").alias("on")).agg(exact_sum("spend").alias("cost"), exact_sum("dnu").alias("dnu"))
+    of_segment = edits.join(daily, list(SEGMENT)).where(before | after)
+    out = edits.join(of_object.groupBy("edit_id").agg(*around("spend")), "edit_id", "left").join(
+        of_segment.groupBy("edit_id").agg(*around("cost"), *around("dnu")), "edit_id", "left"
+    )
+    has_object = F.col("region").isNotNull() & F.col("entity_type").isin(*facts)
+    cpi = {w: ratio(F.coalesce(f"cost_{w}", F.lit(0.0)), f"dnu_{w}") for w in ("before", "after")}
+    covered = (F.date_sub("day", days) >= F.lit(first_day)) & (F.date_add("day", days) <= F.lit(last_day))
+    return out.select(
+        "edit_id", "edit_ts", *SEGMENT, "entity_type", "entity_name", "field", "old_value", "new_value",
+        *(F.when(has_object, F.coalesce(f"spend_{w}", F.lit(0.0))).alias(f"object_spend_{w}") for w in cpi),
+        *(c.alias(f"segment_cpi_{w}") for w, c in cpi.items()), pct_change(cpi["after"], cpi["before"]).alias("segment_cpi_chg_pct"),
+        F.coalesce(covered, F.lit(False)).alias("complete"),
+    )

@@ -44,21 +44,26 @@ def backfill_run_dates(first_common_day: dt.date, max_common_date: dt.date) -> l
     return out
 
 
-def weekly_flag_history(android: DataFrame, ios: DataFrame, run_dates: list[dt.date],
-                        threshold: float = CHANGE_PCT, min_spend: float = MIN_SEGMENT_SPEND) -> DataFrame:
-    """Weekly flags for all given Monday run dates, with run_date, from one scan and one aggregate."""
-    if not run_dates:
-        raise ValueError("no run dates")
+def tag_run_dates(rows: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """Each daily row with run_date and period: once as part of a run's current week, once as part of the next run's previous week."""
     first = min(run_dates) - dt.timedelta(days=15)
     last = max(run_dates) - dt.timedelta(days=2)
-    rows = drop_empty_measures(unify_region_sources(android, ios).filter(F.col("p_date").between(F.lit(first), F.lit(last))))
     # Sunday that starts the row's week (dayofweek: Sunday = 1).
     week_start = F.date_sub(F.col("p_date"), F.dayofweek("p_date") - 1)
     member = F.array(
         F.struct(F.date_add(week_start, 8).alias("run_date"), F.lit(CURRENT).alias("period")),
         F.struct(F.date_add(week_start, 15).alias("run_date"), F.lit(PREVIOUS).alias("period")),
     )
-    tagged = rows.select(*SEGMENT, "spend", "dnu", F.inline(member)).filter(F.col("run_date").isin(*run_dates))
+    inside = rows.where(F.col("p_date").between(F.lit(first), F.lit(last)))
+    return inside.select("*", F.inline(member)).filter(F.col("run_date").isin(*run_dates))
+
+
+def weekly_flag_history(android: DataFrame, ios: DataFrame, run_dates: list[dt.date],
+                        threshold: float = CHANGE_PCT, min_spend: float = MIN_SEGMENT_SPEND) -> DataFrame:
+    """Weekly flags for all given Monday run dates, with run_date, from one scan and one aggregate."""
+    if not run_dates:
+        raise ValueError("no run dates")
+    tagged = tag_run_dates(drop_empty_measures(unify_region_sources(android, ios)), run_dates)
     sums = tagged.groupBy("run_date", *SEGMENT).agg(
         detect.period_sum("spend", PREVIOUS).alias("prev_spend"),
         detect.period_sum("spend", CURRENT).alias("curr_spend"),

@@ -9,6 +9,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from shiftlens.operators import advice, breakdown, cohorts, delivery, detect, di
 from shiftlens.plans.context import Report
 from shiftlens.sources.sinks import result_path, store_once, stream_checkpoint, write_partition
 from shiftlens.streaming import jobs as streams
-from shiftlens.sources.unify import IncompleteDataError, assert_coverage, coverage_check, unify_campaign_sources
+from shiftlens.sources.unify import IncompleteDataError, assert_coverage, coverage_check, unify_campaign_sources, unify_region_sources
 
 # ---------------------------------------------------------------- sources
 
@@ -326,27 +327,42 @@ def weekly_flags(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAU
     return weekly.weekly_flags(r.src.android_region_daily, r.src.ios_region_daily, run_date)
 
 
-def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly flags for every Monday whose two weeks lie inside the data, written per run_date."""
-    src = Report(spark, source_dir).src
-    a, i = src.android_region_daily, src.ios_region_daily
-    bounds = a.select(F.lit("Android").alias("s"), "p_date").unionByName(i.select(F.lit("iOS").alias("s"), "p_date")).groupBy("s").agg(
-        F.min("p_date").alias("lo"), F.max("p_date").alias("hi")
-    ).collect()
-    if len(bounds) < 2:
+def _common_days(r: Report) -> tuple[dt.date | None, dt.date | None]:
+    """First and last day of the span that both region tables hold; None if one of them has no dated rows."""
+    sources = (r.src.android_region_daily, r.src.ios_region_daily)
+    lows, highs = zip(*(df.agg(F.min("p_date"), F.max("p_date")).first() for df in sources))
+    return (None, None) if None in lows else (max(lows), min(highs))
+
+
+def _weekly_history(r: Report, name: str, history: Callable[[list[dt.date]], DataFrame]) -> DataFrame:
+    """history(run_dates) for every Monday whose two weeks lie inside the data, written per run_date and read back."""
+    first, last = _common_days(r)
+    if first is None:
         raise IncompleteDataError("a region source has no dated rows")
-    first = max(b["lo"] for b in bounds)
-    last = min(b["hi"] for b in bounds)
     run_dates = weekly.backfill_run_dates(first, last)
     if not run_dates:
-        return weekly.weekly_flag_history(a, i, [DEFAULT_RUN_DATE]).limit(0)
-    history = store_once(weekly.weekly_flag_history(a, i, run_dates))
-    path = result_path(spark, "weekly_flag_backfill", source_dir)
+        return history([DEFAULT_RUN_DATE]).limit(0)
+    rows = store_once(history(run_dates))
+    path = result_path(r.spark, name, r.source_dir)
     for run_date in run_dates:
-        write_partition(history.where(F.col("run_date") == F.lit(run_date)).drop("run_date"), path, "run_date", run_date)
-    return spark.read.parquet(path).filter(F.col("run_date").isin(*run_dates)).select(
-        "run_date", "week_start", *detect.FLAG_COLUMNS
-    )
+        write_partition(rows.where(F.col("run_date") == F.lit(run_date)).drop("run_date"), path, "run_date", run_date)
+    return r.spark.read.parquet(path).filter(F.col("run_date").isin(*run_dates)).select(*rows.columns)
+
+
+def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly flags for every Monday whose two weeks lie inside the data, written per run_date."""
+    r = Report(spark, source_dir)
+    return _weekly_history(r, "weekly_flag_backfill", lambda run_dates: weekly.weekly_flag_history(
+        r.src.android_region_daily, r.src.ios_region_daily, run_dates
+    ))
+
+
+def cohort_country_weekly_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly cohort performance per country for every Monday whose two weeks lie inside the data, written per run_date."""
+    r = Report(spark, source_dir)
+    campaigns = unify_campaign_sources(r.src.android_campaign_daily, r.src.ios_campaign_daily)
+    regions = unify_region_sources(r.src.android_region_daily, r.src.ios_region_daily)
+    return _weekly_history(r, "cohort_country_weekly_history", lambda run_dates: cohorts.cohort_country_history(campaigns, regions, run_dates))
 
 
 def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -504,3 +520,14 @@ def cohort_cost_levels(spark: SparkSession, source_dir: str, run_date: dt.date =
     """Cost per new user of country, cohort and cohort campaigns, per segment and week."""
     r, camp, reg = _cohort_inputs(spark, source_dir, run_date)
     return cohorts.cohort_cost_levels(camp, reg, r.src.fact_core, r.periods)
+
+
+def edit_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each logged change did: its object's spend and its segment's cost in the week before and after."""
+    r = Report(spark, source_dir)
+    src = r.src
+    return edits.edit_impact(
+        src.edit_log, {"campaign": src.fact_core, "creative": src.fact_creative, "bundle": src.fact_publisher},
+        unify_campaign_sources(src.android_campaign_daily, src.ios_campaign_daily),
+        unify_region_sources(src.android_region_daily, src.ios_region_daily), *_common_days(r),
+    )

@@ -890,7 +890,86 @@ SELECT u.id AS creative_id, u.spend, {div('u.spend', 'u.installs')} AS cpi, u.ip
   CASE WHEN l.n > 0 THEN {chg('u.ipm', 'l.base')} END AS ipm_chg_pct
 FROM used u JOIN longest l ON l.id = u.id WHERE u.week = DATE '{CURR_END}' - 6"""
 
+COST_MIX_SPLIT_SQL = f"""{DETAILS_WITH},
+t AS (
+  SELECT *, {xsum('prev_spend', 'PARTITION BY detail_type, region, os, app_id')} AS s0, {xsum('curr_spend', 'PARTITION BY detail_type, region, os, app_id')} AS s1,
+    sum(prev_installs) OVER (PARTITION BY detail_type, region, os, app_id) AS n0, sum(curr_installs) OVER (PARTITION BY detail_type, region, os, app_id) AS n1
+  FROM members
+),
+e AS (
+  SELECT *, s1 / n1 - s0 / n0 AS change,
+    curr_spend / n1 - prev_spend / n0 - (curr_installs / n1 - prev_installs / n0) * (s0 / n0 + s1 / n1) / 2 AS total,
+    CASE WHEN prev_installs = 0 OR curr_installs = 0 THEN 0
+      ELSE (curr_spend / curr_installs - prev_spend / prev_installs) * (prev_installs / n0 + curr_installs / n1) / 2 END AS rate
+  FROM t WHERE n0 <> 0 AND n1 <> 0
+)
+SELECT detail_type, region, os, app_id, dim_name, dim_sub, dim_extra, {rnd('change', 6)} AS cpi_change, {rnd('total', 6)} AS total_effect,
+  {rnd('rate', 6)} AS rate_effect, {rnd('total - rate', 6)} AS mix_effect
+FROM e"""
+
+COHORT_COST_LEVELS_SQL = f"""WITH {region_src()},{WEEKLY_CTE},
+p AS (SELECT struct_extract(campaign, 'title') AS title, {period('date_utc', WEEK_PS, WEEK_PE, WEEK_CS, WEEK_CE)} AS week, {xsum('gross_spend_usd')} AS spend
+      FROM fact_core WHERE date_utc BETWEEN DATE '{WEEK_PS}' AND DATE '{WEEK_CE}' GROUP BY ALL),
+cohort AS (SELECT * FROM cw WHERE {COHORT_FILTER}),
+own AS (
+  SELECT region, os, app_id, period AS week, 'campaign' AS level, campaign_name, spend, dnu FROM cohort
+  UNION ALL SELECT region, os, app_id, period, 'cohort', NULL, spend, dnu FROM cohort
+  UNION ALL SELECT k.region, k.os, k.app_id, k.period, 'country', NULL, r.spend, r.dnu
+  FROM (SELECT DISTINCT region, os, app_id, period FROM cohort) k
+  LEFT JOIN rw r ON r.region = k.region AND r.os = k.os AND r.app_id = k.app_id AND r.period = k.period
+),
+named AS (
+  SELECT DISTINCT region, os, app_id, period AS week, 'campaign' AS level, campaign_name, campaign_name AS title FROM cohort
+  UNION SELECT region, os, app_id, period, 'cohort', NULL, campaign_name FROM cohort
+  UNION SELECT region, os, app_id, period, 'country', NULL, campaign_name FROM cw
+),
+a AS (SELECT region, os, app_id, week, level, campaign_name, {xsum('dnu')} AS dnu, {xsum('spend')} AS reported FROM own GROUP BY ALL),
+b AS (SELECT n.region, n.os, n.app_id, n.week, n.level, n.campaign_name, {xsum('p.spend')} AS platform
+      FROM named n JOIN p ON p.title = n.title AND p.week = n.week GROUP BY ALL)
+SELECT a.region, a.os, a.app_id, a.week, a.level, a.campaign_name, a.dnu, COALESCE(reported, platform) AS spend,
+  CASE WHEN reported IS NOT NULL THEN 'reported' WHEN platform IS NOT NULL THEN 'platform' END AS source,
+  CASE WHEN a.dnu > 0 THEN COALESCE(reported, platform) / a.dnu END AS cpi
+FROM a LEFT JOIN b ON b.region = a.region AND b.os = a.os AND b.app_id = a.app_id AND b.week = a.week AND b.level = a.level
+  AND b.campaign_name IS NOT DISTINCT FROM a.campaign_name"""
+
+EDIT_IMPACT_SQL = f"""WITH {region_src()},
+e AS (
+  SELECT DISTINCT ON (edit_id) * REPLACE (CASE lower(os) WHEN 'android' THEN 'Android' WHEN 'ios' THEN 'iOS' ELSE os END AS os),
+    CAST(edit_ts AS DATE) AS d FROM edit_log
+),
+names AS (
+  SELECT region, 'Android' AS os, CAST(app_id AS VARCHAR) AS app_id, campaign_name AS title FROM android_campaign_daily
+  UNION SELECT region, 'iOS', CAST(app_id AS VARCHAR), campaign_name FROM ios_campaign_daily
+),
+f AS (
+  SELECT 'campaign' AS kind, struct_extract(campaign, 'title') AS title, struct_extract(campaign, 'title') AS name, date_utc, gross_spend_usd AS spend FROM fact_core
+  UNION ALL SELECT 'creative', struct_extract(campaign, 'title'), struct_extract(creative, 'id'), date_utc, gross_spend_usd FROM fact_creative
+  UNION ALL SELECT 'bundle', struct_extract(campaign, 'title'), struct_extract(publisher, 'app_market_bundle'), date_utc, gross_spend_usd FROM fact_publisher
+),
+o AS (
+  SELECT e.edit_id, {xsum('CASE WHEN date_utc < d THEN f.spend END')} AS s0, {xsum('CASE WHEN date_utc > d THEN f.spend END')} AS s1
+  FROM e JOIN names n ON n.region = e.region AND n.os = e.os AND n.app_id = e.app_id
+  JOIN f ON f.kind = e.entity_type AND f.name = e.entity_name AND f.title = n.title AND date_utc BETWEEN d - 7 AND d + 7
+  GROUP BY e.edit_id
+),
+s AS (
+  SELECT e.edit_id, {div('COALESCE(' + xsum('CASE WHEN p_date < d THEN r.spend END') + ', 0)', xsum('CASE WHEN p_date < d THEN r.dnu END'))} AS c0,
+    {div('COALESCE(' + xsum('CASE WHEN p_date > d THEN r.spend END') + ', 0)', xsum('CASE WHEN p_date > d THEN r.dnu END'))} AS c1
+  FROM e JOIN region_src r ON r.region = e.region AND r.os = e.os AND r.app_id = e.app_id AND p_date BETWEEN d - 7 AND d + 7
+  GROUP BY e.edit_id
+),
+b AS (SELECT greatest((SELECT min(p_date) FROM android_region_daily), (SELECT min(p_date) FROM ios_region_daily)) AS lo,
+        least((SELECT max(p_date) FROM android_region_daily), (SELECT max(p_date) FROM ios_region_daily)) AS hi)
+SELECT e.edit_id, e.edit_ts, e.region, e.os, e.app_id, e.entity_type, e.entity_name, e.field, e.old_value, e.new_value,
+  CASE WHEN e.region IS NOT NULL AND e.entity_type IN ('campaign', 'creative', 'bundle') THEN COALESCE(s0, 0) END AS object_spend_before,
+  CASE WHEN e.region IS NOT NULL AND e.entity_type IN ('campaign', 'creative', 'bundle') THEN COALESCE(s1, 0) END AS object_spend_after,
+  c0 AS segment_cpi_before, c1 AS segment_cpi_after, {chg('c1', 'c0')} AS segment_cpi_chg_pct, lo <= d - 7 AND hi >= d + 7 AS complete
+FROM e LEFT JOIN o ON o.edit_id = e.edit_id LEFT JOIN s ON s.edit_id = e.edit_id CROSS JOIN b"""
+
 ORACLE_SQL = {
+    "cost_mix_split": COST_MIX_SPLIT_SQL,
+    "cohort_cost_levels": COHORT_COST_LEVELS_SQL,
+    "edit_impact": EDIT_IMPACT_SQL,
     "flag_data_faults": FLAG_DATA_FAULTS_SQL,
     "unmatched_delivery": UNMATCHED_DELIVERY_SQL,
     "creative_fatigue": CREATIVE_FATIGUE_SQL,

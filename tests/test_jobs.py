@@ -247,3 +247,16 @@ def test_periods_without_data_give_empty_results(spark, sf001):
     assert report_ops.filter_values(r.flags).count() == 0
     assert [tuple(x) for x in report_ops.summary_cube(r.flags).collect()] == [("all", "all", 0, 0, 0, 0)]
     assert r.advice_frame.count() == 0 and r.grades.count() == 0
+
+
+def test_cohort_history_agrees_with_each_weekly_run(spark, sf001):
+    """A run date's rows are those of the single weekly report, and a second run leaves the table as it was."""
+    columns = ["region", "os", "app_id", "cohort_dnu", "cohort_spend", "cohort_cpi", "cohort_cpi_chg_pct", "country_cpi"]
+    history = jobs.cohort_country_weekly_history(spark, sf001)
+    rows = rows_of(history)
+    run_dates = sorted({r[0] for r in rows})
+    assert len(run_dates) > 1
+    for run_date in run_dates[-2:]:
+        expected = jobs.cohort_by_country(spark, sf001, run_date).select(*columns)
+        assert_same_rows(rows_of(history.where(F.col("run_date") == F.lit(run_date)).select(*columns)), rows_of(expected), columns)
+    assert_same_rows(rows_of(jobs.cohort_country_weekly_history(spark, sf001)), rows, history.columns)
