@@ -22,7 +22,7 @@ from shiftlens.llm.frames import small_batches
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-GROUP_CHARS = 8_000_000
+GROUP_BYTES = 8_000_000
 # How byte-level vocabularies split a text before merging.
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -138,8 +138,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, with_ids: bool = False)
     follows the amount of text, and documents are dealt out by a hash of their row, so no group is
     large, whatever the ids are. Null texts count as empty and repeated rows are packed as often as they occur.
     """
-    chars = documents.agg(F.sum(F.length("text") + 8)).first()[0] or 0
-    groups = 1 + chars // GROUP_CHARS
+    size = documents.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    groups = 1 + size // GROUP_BYTES
     pieces = token_pieces(documents, tokenizer, with_ids)
     schema = pieces.schema.simpleString()[len("struct<"):-1].replace("row:bigint", "sequence_id:bigint,offset:bigint")
 
