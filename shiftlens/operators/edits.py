@@ -58,7 +58,8 @@ def ntz(value: dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
-def _in_window(periods: Periods) -> Column:
+def in_window(periods: Periods) -> Column:
+    """Whether an edit was made within the compared periods."""
     start, end = edit_window(periods)
     ts = F.col("edit_ts")
     return (ts >= ntz(start)) & (ts < ntz(end))
@@ -86,7 +87,7 @@ def edit_matches(ops: DataFrame, names: DataFrame, edit_log: DataFrame, periods:
     `names` comes from edited_names.
     """
     edits = edit_log.filter(
-        (F.col("field") == "status") & F.col("new_value").isin(*STOP_STATUSES) & _in_window(periods)
+        (F.col("field") == "status") & F.col("new_value").isin(*STOP_STATUSES) & in_window(periods)
     ).select(
         F.col("region").alias("e_region"), F.lower("os").alias("e_os"), F.col("app_id").alias("e_app"),
         "entity_type", F.col("entity_name").alias("e_name"), "edit_id", "edit_ts", "old_value", "new_value",
@@ -107,7 +108,7 @@ def edit_matches(ops: DataFrame, names: DataFrame, edit_log: DataFrame, periods:
 def budget_changes(flags: DataFrame, edit_log: DataFrame, periods: Periods = Periods()) -> DataFrame:
     """Per flagged segment and edited campaign or ad group: budget from A (first edit) to B (last edit)."""
     edits = edit_log.filter(
-        (F.col("field") == "daily_budget") & F.col("entity_type").isin(*BUDGET_ENTITIES) & _in_window(periods)
+        (F.col("field") == "daily_budget") & F.col("entity_type").isin(*BUDGET_ENTITIES) & in_window(periods)
     ).dropDuplicates(["edit_id"]).select(
         F.col("region").alias("e_region"), F.lower("os").alias("e_os"), F.col("app_id").alias("e_app"),
         "entity_type", "entity_name", "edit_id", "edit_ts",

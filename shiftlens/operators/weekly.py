@@ -13,10 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.config import CHANGE_PCT, CURRENT, DEFAULT_RUN_DATE, MIN_SEGMENT_SPEND, PREVIOUS, SEGMENT, Periods
+from shiftlens.config import CHANGE_PCT, CURRENT, DEFAULT_RUN_DATE, DIMS, MIN_SEGMENT_SPEND, PREVIOUS, SEGMENT, Periods
 from shiftlens.operators import detect
+from shiftlens.operators.edits import clean_edits, in_window
 from shiftlens.sources.unify import drop_empty_measures, unify_region_sources
 
+EVIDENCE_FIGURES = (
+    "prev_spend", "curr_spend", "curr_share", "share_chg_pp", "curr_cpi", "cpi_chg_pct", "curr_cpm", "cpm_chg_pct", "curr_ipm", "ipm_chg_pct",
+)
+
+
 def weekly_periods(run_date: dt.date = DEFAULT_RUN_DATE) -> Periods:
     """The two weeks compared on a Monday run date; any other weekday is an error."""
     if run_date.weekday() != 0:
@@ -73,3 +79,30 @@ def weekly_flag_history(android: DataFrame, ios: DataFrame, run_dates: list[dt.d
     scored = detect.segment_metrics(sums).filter(detect.eligible_expr(min_spend))
     flagged = detect.round_flags(detect.flag_segments(scored, threshold, keep=("run_date",)))
     return flagged.select("run_date", F.date_sub("run_date", 8).alias("week_start"), *detect.FLAG_COLUMNS)
+
+
+def weekly_evidence(flags: DataFrame, details: DataFrame, events: DataFrame, market: DataFrame, edit_log: DataFrame,
+                    periods: Periods) -> DataFrame:
+    """The evidence under each flag, one row per item; `section` says what it is.
+
+    Sections: the four kinds of members (from details), `event`, `market` (the cost of the flag's country and OS)
+    and `edit` (every logged change to the segment within the periods, values as stored). Columns that a section
+    has no figures for are NULL. A flag without region or app has no members and no edits.
+    """
+    segments = flags.select(*SEGMENT)
+    members = details.select(*SEGMENT, F.col("detail_type").alias("section"), *DIMS, "member_rank", *EVIDENCE_FIGURES)
+    by_event = events.select(
+        *SEGMENT, F.lit("event").alias("section"), F.col("event").alias("dim_name"), F.lit("event").alias("dim_sub"),
+        F.col("event_rank").alias("member_rank"), "prev_spend", "curr_spend", "curr_share", "share_chg_pp", "curr_cpi", "cpi_chg_pct",
+    )
+    of_market = segments.join(market, ["region", "os"]).select(
+        *SEGMENT, F.lit("market").alias("section"), "curr_cpi", "cpi_chg_pct", "curr_cpm", "cpm_chg_pct"
+    )
+    edits = clean_edits(edit_log.where(in_window(periods))).join(segments, list(SEGMENT)).select(
+        *SEGMENT, F.lit("edit").alias("section"), F.col("entity_name").alias("dim_name"), F.col("entity_type").alias("dim_sub"),
+        "edit_id", "edit_ts", "field", "old_value", "new_value",
+    )
+    rows = members
+    for part in (by_event, of_market, edits):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows

@@ -314,9 +314,9 @@ def client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- weekly report and cohorts
 
 
-def _weekly_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> Report:
+def _weekly_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, top_n: int | None = TOP_SEGMENTS) -> Report:
     periods = weekly.weekly_periods(run_date)
-    r = Report(spark, source_dir, periods=periods)
+    r = Report(spark, source_dir, periods=periods, top_n=top_n)
     assert_coverage(coverage_check(r.src.android_region_daily, r.src.ios_region_daily, periods.curr_end))
     return r
 
@@ -390,6 +390,15 @@ def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date
     return out.select(F.lit(r.periods.curr_start).alias("week_start"), "*")
 
 
+def weekly_report_evidence(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """What lies behind each weekly flag: member and event figures, the market's cost, and logged edits."""
+    r = _weekly_report(spark, source_dir, run_date, top_n=None).share("flags_raw")
+    in_weeks = r.src.market_daily.where(r.periods.covers("p_date"))
+    return weekly.weekly_evidence(
+        r.flags, r.details, r.events, market.market_period_metrics(in_weeks, r.periods), r.src.edit_log, r.periods
+    )
+
+
 def _cohort_inputs(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE):
     """The weekly report context and its unified campaign and region rows for one run date."""
     r = Report(spark, source_dir, periods=weekly.weekly_periods(run_date))

@@ -966,7 +966,36 @@ SELECT e.edit_id, e.edit_ts, e.region, e.os, e.app_id, e.entity_type, e.entity_n
   c0 AS segment_cpi_before, c1 AS segment_cpi_after, {chg('c1', 'c0')} AS segment_cpi_chg_pct, lo <= d - 7 AND hi >= d + 7 AS complete
 FROM e LEFT JOIN o ON o.edit_id = e.edit_id LEFT JOIN s ON s.edit_id = e.edit_id CROSS JOIN b"""
 
+
+
+def weekly_all_flags(sql: str) -> str:
+    """A statement over the two periods, for the two weeks and for every flag instead of the largest ones."""
+    for old, new in ((CURR_START, WEEK_CS), (PREV_START, WEEK_PS), (PREV_END, WEEK_PE), ("QUALIFY rank <= 100", "")):
+        sql = sql.replace(old, new)
+    return sql
+
+
+WEEKLY_REPORT_EVIDENCE_SQL = weekly_all_flags(f"""{DETAILS_WITH},{EVENTS_CTE},{MARKET_CTE},
+e AS (SELECT DISTINCT ON (edit_id) * FROM edit_log WHERE {EDIT_WINDOW})
+SELECT region, os, app_id, detail_type AS section, dim_name, dim_sub, dim_extra, member_rank, prev_spend, curr_spend, curr_share, share_chg_pp,
+  curr_cpi, cpi_chg_pct, curr_cpm, cpm_chg_pct, curr_ipm, ipm_chg_pct,
+  NULL AS edit_id, NULL AS edit_ts, NULL AS field, NULL AS old_value, NULL AS new_value
+FROM details
+UNION ALL
+SELECT region, os, app_id, 'event', event, 'event', NULL, event_rank, prev_spend, curr_spend, curr_share, share_chg_pp, curr_cpi, cpi_chg_pct,
+  NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM events
+UNION ALL
+SELECT f.region, f.os, f.app_id, 'market', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, m.curr_cpi, m.cpi_chg_pct, m.curr_cpm, m.cpm_chg_pct,
+  NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM flags f JOIN market m ON m.region = f.region AND m.os = f.os
+UNION ALL
+SELECT f.region, f.os, f.app_id, 'edit', e.entity_name, e.entity_type, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  e.edit_id, e.edit_ts, e.field, e.old_value, e.new_value
+FROM flags f JOIN e ON e.region = f.region AND e.app_id = f.app_id AND lower(e.os) = lower(f.os)""")
+
 ORACLE_SQL = {
+    "weekly_report_evidence": WEEKLY_REPORT_EVIDENCE_SQL,
     "cost_mix_split": COST_MIX_SPLIT_SQL,
     "cohort_cost_levels": COHORT_COST_LEVELS_SQL,
     "edit_impact": EDIT_IMPACT_SQL,
