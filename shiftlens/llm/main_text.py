@@ -4,6 +4,7 @@ A page becomes blocks of text, each under its path of tags from the root. Per pa
 length and the mean punctuation of a block are aggregated, smoothed over the paths below the same
 parent, and multiplied. Paths above a share of the page's best value are content, and so is all else in
 the smallest element that holds them, except page furniture: menus, footers, adverts, comments and the like.
+An element that is furniture by its name but wraps the page's body is not left out.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ FURNITURE_NAMES = re.compile(
     r"|side-?bar\w*|widgets?|related|recommend\w*|trending|nav\w*|menus?|breadcrumbs?|pagination|pager|toolbar|masthead|footer|site-?header|page-?header"
     r"|comments?|commentlist|replies|respond|disqus|share|sharing|social|login|search)(?![a-z])"
 )
+COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|commentlist|replies|respond|disqus)(?![a-z])")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 CONTENT_SHARE = 0.1
@@ -57,7 +59,8 @@ def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those inside page furniture."""
     blocks: list[Block] = []
     path: list[tuple[int, str]] = []
-    furniture: list[int] = []  # depths at which page furniture was opened
+    furniture: dict[int, bool] = {}  # elements that look like page furniture, and whether they are readers' comments
+    bodies: list[tuple[tuple[int, str], ...]] = []  # paths of main and article elements
     parts: list[str] = []
     count = at = 0
 
@@ -71,11 +74,9 @@ def text_blocks(page: str) -> list[Block]:
     def leave(depth: int) -> None:
         close_block()
         del path[depth:]
-        while furniture and furniture[-1] >= depth:
-            furniture.pop()
 
     for tag in MARKUP.finditer(page):
-        if not furniture and tag.start() > at:
+        if tag.start() > at:
             parts.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -99,12 +100,40 @@ def text_blocks(page: str) -> list[Block]:
             leave(len(path) - 1)
         count += 1
         path.append((count, name))
-        if not furniture and _is_furniture(name, tag[4], path):
-            furniture.append(len(path) - 1)
-    if not furniture:
-        parts.append(page[at:].removesuffix("</").removesuffix("<"))
+        if _is_furniture(name, tag[4], path):
+            furniture[count] = _is_named(COMMENT_NAMES, tag[4])
+        elif name == "main" or name == "article" and not _is_named(FURNITURE_NAMES, tag[4]):
+            bodies.append(tuple(path))
+    parts.append(page[at:].removesuffix("</").removesuffix("<"))
     close_block()
-    return blocks
+    return _without_furniture(blocks, furniture, bodies)
+
+
+def _without_furniture(blocks: list[Block], furniture: dict[int, bool], bodies: list[tuple[tuple[int, str], ...]]) -> list[Block]:
+    """The blocks outside furniture. What wraps the page's body counts as furniture no longer.
+
+    That is an element with the main element, with most of the text, or with an article longer than all text outside furniture.
+    Readers' comments may outweigh the body, so they count only if there is no other text.
+    """
+    def inside(path: tuple[tuple[int, str], ...]) -> list[int]:
+        return [number for number, _ in path if number in furniture]
+
+    furniture = dict(furniture)
+    while furniture and not any(not inside(path) for path in bodies):
+        held: dict[int, int] = defaultdict(int)  # text in each outermost piece of furniture; 0 is the text outside
+        for block in blocks:
+            held[next(iter(inside(block.path)), 0)] += len(block.text)
+        with_main = {inside(path)[0] for path in bodies if path[-1][1] == "main"}
+        with_article = {inside(path)[0] for path in bodies}
+        wrappers = [
+            number for number, length in held.items() if number and (not furniture[number] or not held[0]) and (
+                number in with_main or 2 * length > sum(held.values()) or number in with_article and length > held[0])
+        ]
+        if not wrappers:
+            break
+        for number in wrappers:
+            del furniture[number]
+    return [b for b in blocks if not inside(b.path)]
 
 
 def _is_furniture(name: str, attributes: str, path: list[tuple[int, str]]) -> bool:
@@ -114,7 +143,11 @@ def _is_furniture(name: str, attributes: str, path: list[tuple[int, str]]) -> bo
         return False
     if name == "header":  # an article's own header holds its title
         return not any(tag in ("article", "main") for _, tag in path)
-    return any(FURNITURE_NAMES.search(" ".join(found).lower()) for found in NAMES.findall(attributes or ""))
+    return _is_named(FURNITURE_NAMES, attributes)
+
+
+def _is_named(names: re.Pattern[str], attributes: str | None) -> bool:
+    return any(names.search(" ".join(found).lower()) for found in NAMES.findall(attributes or ""))
 
 
 def content_blocks(blocks: list[Block]) -> list[Block]:

@@ -159,6 +159,18 @@ def test_page_text_has_the_article_alone(spark):
     ]
 
 
+def test_page_text_inside_a_wrapper_named_like_furniture():
+    body = "<p>First one, rather long. It has two sentences.</p><p>Second one, longer. It has two sentences, and commas.</p>"
+    text = "First one, rather long. It has two sentences.\nSecond one, longer. It has two sentences, and commas."
+    around = "<nav><a>Home</a></nav>{}<div class='comments'><p>I like it, really.</p></div><footer><p>All rights reserved.</p></footer>"
+    for wrapper in ("<form id='aspnetForm'>{}</form>", "<div class='page has-sidebar'>{}</div>"):
+        for inner in ("<div>{}</div>", "<article>{}</article>", "<main>{}</main>"):
+            page = f"<html><body>{wrapper.format(around.format(inner.format(body)))}</body></html>"
+            assert main_text.extract_text(page) == text
+    comments = "<p>I like it, really. Great work, thanks!</p>" * 20
+    assert main_text.extract_text(f"<body><div>{body}</div><div class='comments'>{comments}</div></body>") == text
+
+
 def test_url_rules_and_vocabulary(spark):
     expected = {
         "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
