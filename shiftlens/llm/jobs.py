@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm import benchmark_overlap, language, main_text, packing, passages, quality_gate, quality_model, simhash, toxicity, url_filter
+from shiftlens.llm import benchmark_overlap, language, main_text, packing, passages, quality_gate, quality_model, repeated_bytes, simhash, token_alignment, toxicity, url_filter
 from shiftlens.llm.frames import crc_fold, stored, table
 
 
@@ -79,3 +79,18 @@ def gated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's address."""
     return url_filter.judge_urls(table(spark, folder, "pages"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document occur earlier in the corpus, and a digest of those that stay."""
+    cut = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level vocabulary and a piece model cut every document, with a digest of the groups of tokens."""
+    piece_model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(table(spark, folder, "documents"), vocabulary_file(), piece_model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.rate_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"))).drop("block")

@@ -40,7 +40,10 @@ class ByteLevelTokenizer:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         special = {t["content"] for t in content["added_tokens"]}
+        self.lengths = np.zeros(len(content["model"]["vocab"]), np.int64)  # in bytes, of each id
         ranks = {bytes(map(_BYTE_OF.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+        for token, i in ranks.items():
+            self.lengths[i] = len(token)
         self._ids = tiktoken.Encoding("vocabulary", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     @classmethod
