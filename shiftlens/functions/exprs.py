@@ -7,7 +7,7 @@ expression costs one call into the JVM instead of one call per node.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftlens.config import CHANGE_PCT, SEGMENT
@@ -25,30 +25,31 @@ def dbl(x: float) -> str:
     return f"{float(x)!r}D"
 
 
-# Money and user counts are summed as decimals, so a sum does not depend on the order in
-# which partitions combine. Twelve decimals hold every amount that a double can tell from zero in practice.
-EXACT_TYPE = "decimal(30,12)"
+# Amounts are summed in millionths. What an amount has beyond whole ones, and is not the rounding of the
+# double itself, is summed apart in millionths of those.
+FINITE = 1e18
+NOISE = 5e-10
 
 
-def exact_sql(x: str) -> str:
-    return f"TRY_CAST({x} AS {EXACT_TYPE})"
+def exact_sum(c: Expr, over: WindowSpec | None = None) -> Column:
+    """Sum of a double measure that does not depend on the order of the rows; NULL if no input is a finite number.
 
-
-def exact(c: Expr) -> Column:
-    """A double measure as a decimal for exact summing; NULL if it is not finite."""
-    return F.expr(exact_sql(c)) if isinstance(c, str) else c.try_cast(EXACT_TYPE)
-
-
-def from_exact(c: Expr) -> Column:
-    """An exact sum back to a double."""
-    return col(c).cast("double")
-
-
-def exact_sum(c: Expr) -> Column:
-    """Order-independent sum of a double measure, as a double (NULL if all inputs are NULL)."""
-    if isinstance(c, str):
-        return F.expr(f"CAST(sum({exact_sql(c)}) AS DOUBLE)")
-    return from_exact(F.sum(exact(c)))
+    Both sums add whole numbers, which doubles hold exactly up to 2^53 millionths. `over` makes it a window sum.
+    """
+    if isinstance(c, str) and over is None:
+        x = f"CAST({c} AS DOUBLE)"
+        whole, finite = f"rint({x} * 1e6D)", f"abs({x}) < {FINITE}D"
+        rest = f"({x} * 1e6D - {whole})"
+        return F.expr(
+            f"(sum(CASE WHEN {finite} THEN {whole} END) + coalesce(sum(CASE WHEN {finite} AND abs({rest}) > abs({x}) * {NOISE}D "
+            f"THEN rint({rest} * 1e6D) END), 0D) / 1e6D) / 1e6D"
+        )
+    x = col(c).cast("double")
+    whole, finite = F.rint(x * 1e6), F.abs(x) < FINITE
+    rest = x * 1e6 - whole
+    sums = [F.sum(F.when(finite, whole)), F.sum(F.when(finite & (F.abs(rest) > F.abs(x) * NOISE), F.rint(rest * 1e6)))]
+    main, small = (s.over(over) for s in sums) if over is not None else sums
+    return (main + F.coalesce(small, F.lit(0.0)) / 1e6) / 1e6
 
 
 def ratio_sql(num: str, den: str) -> str:

@@ -33,7 +33,7 @@ from shiftlens.config import (
     TOP_MEMBERS,
     Periods,
 )
-from shiftlens.functions.exprs import exact, exact_sum, from_exact, pct_change, per_mille, ratio, round_half_away
+from shiftlens.functions.exprs import Expr, exact_sum, pct_change, per_mille, ratio, round_half_away
 
 UNKNOWN = "(unknown)"
 
@@ -123,14 +123,14 @@ def campaign_map(top: DataFrame, campaigns_unified: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _sum(measure: str, value: Expr) -> Column:
+    return exact_sum(value) if measure == "spend" else F.sum(value)
+
+
 def _period_sums(measures: tuple[str, ...]) -> list[Column]:
-    """Partial period sums; spend stays a decimal until the final aggregate."""
-    out = []
-    for m in measures:
-        value = exact(m) if m == "spend" else F.col(m)
-        out.append(F.sum(F.when(F.col("period") == PREVIOUS, value)).alias(f"prev_{m}"))
-        out.append(F.sum(F.when(F.col("period") == CURRENT, value)).alias(f"curr_{m}"))
-    return out
+    """Partial sums of each period."""
+    periods = {"prev": PREVIOUS, "curr": CURRENT}
+    return [_sum(m, F.when(F.col("period") == period, F.col(m))).alias(f"{p}_{m}") for m in measures for p, period in periods.items()]
 
 
 MEASURES = ("spend", "installs", "impressions")
@@ -160,13 +160,8 @@ def member_period_totals(facts: Mapping[str, DataFrame], cmap: DataFrame, period
         pre = pre.unionByName(p)
 
     joined = pre.join(cmap, pre["title"] == cmap["campaign_name"], "inner")
-    sums = []
-    for m in MEASURES:
-        for p in ("prev", "curr"):
-            if m == "spend":
-                sums.append(F.coalesce(from_exact(F.sum(f"{p}_{m}")), F.lit(0.0)).alias(f"{p}_{m}"))
-            else:
-                sums.append(F.coalesce(F.sum(f"{p}_{m}"), F.lit(0).cast("long")).alias(f"{p}_{m}"))
+    zero = {m: F.lit(0.0) if m == "spend" else F.lit(0).cast("long") for m in MEASURES}
+    sums = [F.coalesce(_sum(m, f"{p}_{m}"), zero[m]).alias(f"{p}_{m}") for m in MEASURES for p in ("prev", "curr")]
     return joined.groupBy("detail_type", "segment_key", *SEGMENT, *DIMS).agg(*sums)
 
 
@@ -288,7 +283,7 @@ def event_rollup(campaign_rows: DataFrame, carry_impressions: bool = False) -> D
     zero = F.lit(0.0)
 
     def share(p: str) -> Column:
-        return F.coalesce(F.lit(100.0) * ratio(f"{p}_spend", from_exact(F.sum(exact(f"{p}_spend")).over(seg))), zero)
+        return F.coalesce(F.lit(100.0) * ratio(f"{p}_spend", exact_sum(f"{p}_spend", seg)), zero)
 
     def cpi(p: str) -> Column:
         return F.coalesce(ratio(f"{p}_spend", f"{p}_installs"), zero)

@@ -8,6 +8,7 @@ choice of edit is a `max_by` aggregate, never a sort of the log.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftlens.config import CHANGE_PCT, DIMS, SEGMENT, Periods
 from shiftlens.functions.exprs import exact_sum, pct_change, ratio
 from shiftlens.operators.breakdown import member_dims
+from shiftlens.sources.sinks import store_once
 from shiftlens.sources.unify import clean_numeric
 
 EDIT_COLUMNS = (
@@ -75,7 +77,7 @@ def edited_names(ops: DataFrame, details: DataFrame, fact_creative: DataFrame, c
     ).join(cmap.select(*SEGMENT, F.col("campaign_name").alias("title")), list(SEGMENT))
     rows = fact_creative.where(periods.covers("date_utc") & periods.tag("date_utc").isNotNull()).select(
         F.col("campaign.title").alias("title"), *(c.alias(n) for c, n in zip(member_dims("creative"), DIMS)), F.col("creative.id").alias("entity_name")
-    )
+    ).distinct()  # an index of names, so no delivery row is shuffled
     creatives = rows.join(groups, ["title", *DIMS]).select(*SEGMENT, "position", "detail_type", "entity_name").distinct()
     others = ops.where("detail_type <> 'creative'").select(*SEGMENT, "position", "detail_type", F.col("dim_name").alias("entity_name"))
     return others.unionByName(creatives)
@@ -146,38 +148,41 @@ def edit_impact(edit_log: DataFrame, facts: dict[str, DataFrame], campaigns: Dat
                 first_day: dt.date | None, last_day: dt.date | None, days: int = 7) -> DataFrame:
     """Per edit, the edited object's spend and its segment's cost per new user in the `days` days before and after.
 
-    `facts` maps each entity type to its delivery rows; other types have no object spend. Delivery is summed per
-    object, campaign title and day before it meets the edits. `complete` tells whether first_day to last_day, the
+    `facts` maps each entity type to its delivery rows; other types have no object spend. Every edit lists its days, and the daily
+    sums of objects and segments are joined to them by equal keys. `complete` tells whether first_day to last_day, the
     days that all region tables hold, span both weeks.
     """
-    edits = clean_edits(edit_log).withColumn("day", F.to_date("edit_ts"))
-    own_name = {"campaign": F.col("campaign.title"), "creative": F.col("creative.id"), "bundle": F.col("publisher.app_market_bundle")}
-    named = edits.select("entity_type", "entity_name").distinct()
-    spent = None
-    for kind, fact in facts.items():
-        rows = fact.select(F.lit(kind).alias("entity_type"), own_name[kind].alias("entity_name"), F.col("campaign.title").alias("campaign_name"),
-                           F.col("date_utc").alias("on"), "gross_spend_usd")
-        rows = rows.join(named, ["entity_type", "entity_name"], "left_semi").groupBy("entity_type", "entity_name", "campaign_name", "on")
-        part = rows.agg(exact_sum("gross_spend_usd").alias("spend"))
-        spent = part if spent is None else spent.unionByName(part)
-
-    offset = F.date_diff("on", "day")
-    before, after = offset.between(-days, -1), offset.between(1, days)
-
-    def around(name: str) -> list[Column]:
-        return [exact_sum(F.when(when, F.col(name))).alias(f"{name}_{label}") for when, label in ((before, "before"), (after, "after"))]
+    edits = store_once(clean_edits(edit_log).withColumn("day", F.to_date("edit_ts")))
+    around = F.expr(f"filter(transform(sequence(-{days}, {days}), n -> struct(date_add(day, n) AS on, n > 0 AS later)), d -> d.on <> day)")
+    nearby = edits.where("region is not null").select("edit_id", *SEGMENT, "entity_type", "entity_name", F.inline(around))
+    first, last = edits.agg(F.date_sub(F.min("day"), days), F.date_add(F.max("day"), days)).first()
 
+    entity = ["entity_type", "entity_name"]
+    own_name = {"campaign": F.col("campaign.title"), "creative": F.col("creative.id"), "bundle": F.col("publisher.app_market_bundle")}
+    spent = reduce(DataFrame.unionByName, (
+        fact.where(F.col("date_utc").between(F.lit(first), F.lit(last)))
+        .select(F.lit(kind).alias("entity_type"), own_name[kind].alias("entity_name"), F.col("campaign.title").alias("campaign_name"),
+                F.col("date_utc").alias("on"), "gross_spend_usd")
+        .groupBy(*entity, "campaign_name", "on").agg(exact_sum("gross_spend_usd").alias("spend"))
+        for kind, fact in facts.items()
+    )).join(nearby.select(*entity, "on").distinct(), [*entity, "on"], "left_semi")
     titles = campaigns.select(*SEGMENT, "campaign_name").distinct()
-    of_object = edits.join(titles, list(SEGMENT)).join(spent, ["entity_type", "entity_name", "campaign_name"]).where(before | after)
-    daily = regions.groupBy(*SEGMENT, F.col("p_date").alias("on")).agg(exact_sum("spend").alias("cost"), exact_sum("dnu").alias("dnu"))
-    of_segment = edits.join(daily, list(SEGMENT)).where(before | after)
-    out = edits.join(of_object.groupBy("edit_id").agg(*around("spend")), "edit_id", "left").join(
-        of_segment.groupBy("edit_id").agg(*around("cost"), *around("dnu")), "edit_id", "left"
+    objects = nearby.select(*SEGMENT, *entity).distinct()
+    of_object = spent.join(titles, "campaign_name").join(objects, [*SEGMENT, *entity], "left_semi").groupBy(*SEGMENT, *entity, "on").agg(
+        exact_sum("spend").alias("spend")
+    )
+    of_segment = regions.where(F.col("p_date").between(F.lit(first), F.lit(last))).groupBy(*SEGMENT, F.col("p_date").alias("on")).agg(
+        exact_sum("spend").alias("cost"), exact_sum("dnu").alias("dnu")
     )
+    daily = nearby.join(of_object, [*SEGMENT, *entity, "on"], "left").join(of_segment, [*SEGMENT, "on"], "left")
+    sums = daily.groupBy("edit_id").agg(*(
+        exact_sum(F.when(F.col("later") == later, F.col(name))).alias(f"{name}_{label}")
+        for name in ("spend", "cost", "dnu") for label, later in (("before", False), ("after", True))
+    ))
     has_object = F.col("region").isNotNull() & F.col("entity_type").isin(*facts)
     cpi = {w: ratio(F.coalesce(f"cost_{w}", F.lit(0.0)), f"dnu_{w}") for w in ("before", "after")}
     covered = (F.date_sub("day", days) >= F.lit(first_day)) & (F.date_add("day", days) <= F.lit(last_day))
-    return out.select(
+    return edits.join(sums, "edit_id", "left").select(
         "edit_id", "edit_ts", *SEGMENT, "entity_type", "entity_name", "field", "old_value", "new_value",
         *(F.when(has_object, F.coalesce(f"spend_{w}", F.lit(0.0))).alias(f"object_spend_{w}") for w in cpi),
         *(c.alias(f"segment_cpi_{w}") for w, c in cpi.items()), pct_change(cpi["after"], cpi["before"]).alias("segment_cpi_chg_pct"),

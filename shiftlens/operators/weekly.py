@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.config import CHANGE_PCT, CURRENT, DEFAULT_RUN_DATE, DIMS, MIN_SEGMENT_SPEND, PREVIOUS, SEGMENT, Periods
+from shiftlens.functions.exprs import exact_sum, pct_change, ratio
 from shiftlens.operators import detect
 from shiftlens.operators.edits import clean_edits, in_window
 from shiftlens.sources.unify import drop_empty_measures, unify_region_sources
@@ -81,6 +82,29 @@ def weekly_flag_history(android: DataFrame, ios: DataFrame, run_dates: list[dt.d
     return flagged.select("run_date", F.date_sub("run_date", 8).alias("week_start"), *detect.FLAG_COLUMNS)
 
 
+def flag_followup(history: DataFrame, rows: DataFrame, threshold: float = CHANGE_PCT) -> DataFrame:
+    """What became of each weekly flag: its measure in the week before, in the flagged week and in the next one, with the outcome.
+
+    `history` comes from weekly_flag_history, `rows` are unified region rows. The measure is the one that the flag's direction names. Outcomes: `stopped` without
+    new users in the next week, `lasting` if the measure is still off the first week by the threshold, `reversed` if it is so the other way, else `ended`.
+    """
+    week = F.date_sub("p_date", F.dayofweek("p_date") - 1)
+    sums = rows.groupBy(*(F.col(c).alias(f"_{c}") for c in SEGMENT), week.alias("week")).agg(exact_sum("spend").alias("spend"), exact_sum("dnu").alias("dnu"))
+    first_days = {"base": 15, "flag": 8, "next": 1}
+    weeks = F.array(*(F.struct(F.lit(name).alias("name"), F.date_sub("run_date", back).alias("week")) for name, back in first_days.items()))
+    listed = history.select("run_date", *SEGMENT, "direction", F.inline(weeks))
+    same = " and ".join(f"{c} <=> _{c}" for c in SEGMENT)
+    held = listed.join(sums.withColumnRenamed("week", "_week"), F.expr(f"week = _week and {same}"), "left")
+    new_users = F.coalesce("dnu", F.lit(0.0))
+    value = F.when(F.col("direction").startswith("cpi"), ratio(F.coalesce("spend", F.lit(0.0)), new_users)).otherwise(new_users)
+    out = held.groupBy("run_date", *SEGMENT, "direction").agg(
+        *(F.max(F.when(F.col("name") == name, value)).alias(f"{name}_value") for name in first_days), F.max(F.when(F.col("name") == "next", new_users)).alias("users")
+    ).withColumn("next_chg_pct", pct_change("next_value", "base_value"))
+    onwards = F.when(F.col("direction").endswith("up"), F.col("next_chg_pct")).otherwise(-F.col("next_chg_pct"))
+    outcome = F.when(F.col("users") == 0, "stopped").when(onwards >= threshold, "lasting").when(onwards <= -threshold, "reversed").otherwise("ended")
+    return out.select("run_date", *SEGMENT, "direction", *(f"{name}_value" for name in first_days), "next_chg_pct", outcome.alias("outcome"))
+
+
 def weekly_evidence(flags: DataFrame, details: DataFrame, events: DataFrame, market: DataFrame, edit_log: DataFrame,
                     periods: Periods) -> DataFrame:
     """The evidence under each flag, one row per item; `section` says what it is.

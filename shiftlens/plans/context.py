@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.config import CHANGE_PCT, SEGMENT, TOP_SEGMENTS, Periods
 from shiftlens.functions.exprs import join_segments
-from shiftlens.operators import breakdown, detect, diagnose, edits, market
+from shiftlens.operators import breakdown, country, detect, diagnose, edits, market
 from shiftlens.sources.sinks import store_once
 from shiftlens.sources.tables import Sources
 from shiftlens.sources.unify import campaign_daily_unified, coverage_check, region_daily_unified
@@ -201,10 +201,16 @@ class Report:
         competition = self.competition.select(*SEGMENT, "competition")
         return join_segments(join_segments(self.reasons_frame, comp), competition)
 
+    @cached_property
+    def country_figures(self) -> DataFrame:
+        """The figures of every flagged country, over all of its flagged segments."""
+        cmap = self.campaign_map if self.top_n is None else self._stored(breakdown.campaign_map(self.flags_raw, self.campaign_unified), always=True)
+        return country.country_figures(self.flags_raw, cmap, self.src.fact_core, self.src.market_daily, self.periods)
+
     def share(self, *names: str) -> "Report":
         """Store the named derived frames now, for a result that reads each of them several times."""
         for name in names:
-            self.__dict__[name] = self._stored(getattr(self, name))
+            self.__dict__[name] = self._stored(getattr(self, name), always=True)
         return self
 
     def use(self, **frames: DataFrame) -> "Report":

@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT_CURR_END, DEFAULT_RUN_DATE, SEGMENT, TOP_SEGMENTS
 from shiftlens.functions.exprs import join_segments
-from shiftlens.operators import advice, breakdown, cohorts, delivery, detect, diagnose, edits, market, report, weekly
+from shiftlens.operators import advice, breakdown, cohorts, country, delivery, detect, diagnose, edits, market, report, weekly
 from shiftlens.plans.context import Report
-from shiftlens.sources.sinks import result_path, store_once, stream_checkpoint, write_partition
+from shiftlens.sources.sinks import result_path, stream_checkpoint, write_partitions
 from shiftlens.streaming import jobs as streams
-from shiftlens.sources.unify import IncompleteDataError, assert_coverage, coverage_check, unify_campaign_sources, unify_region_sources
+from shiftlens.sources.unify import assert_coverage, coverage_check, drop_empty_measures, unify_campaign_sources, unify_region_sources
 
 # ---------------------------------------------------------------- sources
 
@@ -98,6 +99,11 @@ def campaign_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return _once(spark, source_dir).campaign_map
 
 
+def _shared(spark: SparkSession, source_dir: str, **options: Any) -> Report:
+    """A report whose steps all read one stored flags table, so the region tables are read once."""
+    return Report(spark, source_dir, **options).share("flags_raw")
+
+
 def _once(spark: SparkSession, source_dir: str) -> Report:
     """A report whose frames feed a single result: only the member totals are stored on the way."""
     return Report(spark, source_dir, materialize=False)
@@ -147,14 +153,14 @@ def event_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def driver_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each breakdown member and event scored as a driver of its segment's move."""
-    return Report(spark, source_dir).scored.select(
+    return _shared(spark, source_dir).scored.select(
         "detail_type", *SEGMENT, "dim_name", "dim_sub", "dim_extra", "member_rank", "mode", "score"
     )
 
 
 def best_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per segment and kind, the member most likely to drive the move."""
-    return Report(spark, source_dir).best.select(
+    return _shared(spark, source_dir).best.select(
         "detail_type", *SEGMENT, "dim_name", "dim_sub", "dim_extra", "member_rank", "score", "curr_share"
     )
 
@@ -188,22 +194,22 @@ def operation_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def main_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to three gated main reasons per flag, a structural mark and the scale signal."""
-    return diagnose.main_reasons(Report(spark, source_dir).reasons_frame)
+    return diagnose.main_reasons(_shared(spark, source_dir).reasons_frame)
 
 
 def evidence_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ordered evidence items behind each flag's diagnosis (at most seven)."""
-    return diagnose.evidence_list(Report(spark, source_dir).items)
+    return diagnose.evidence_list(_shared(spark, source_dir).items)
 
 
 def segment_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One diagnosis per flag: headline figures, reasons, evidence and sentences."""
-    return Report(spark, source_dir).diagnosis
+    return _shared(spark, source_dir).diagnosis
 
 
 def diagnosis_all_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breakdowns and diagnosis for every flagged segment, not only the top 100."""
-    return Report(spark, source_dir, top_n=None).diagnosis
+    return _shared(spark, source_dir, top_n=None).diagnosis
 
 
 # ---------------------------------------------------------------- report tables
@@ -277,7 +283,7 @@ def market_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def competition_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether CPM evidence supports a 'more competition' reading per segment."""
-    return Report(spark, source_dir, kinds=("media",)).competition
+    return _shared(spark, source_dir, kinds=("media",)).competition
 
 
 def budget_values_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,7 +293,7 @@ def budget_values_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def edit_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each suspected operation tied to the logged status edit that explains it."""
-    return Report(spark, source_dir).matches
+    return _shared(spark, source_dir).matches
 
 
 def budget_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,17 +304,18 @@ def budget_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def evidence_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each suspected operation graded confirmed, likely or correlated."""
-    return Report(spark, source_dir).grades
+    return _shared(spark, source_dir).grades
 
 
 def recommended_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered actions per flagged segment, each naming its object."""
-    return advice.recommended_actions(Report(spark, source_dir).share("flags_raw").advice_frame)
+    return advice.recommended_actions(_shared(spark, source_dir).advice_frame)
 
 
 def client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One copy-ready sentence per flagged segment."""
-    return advice.client_summary(Report(spark, source_dir).share("flags_raw").advice_frame)
+    """One copy-ready sentence per flagged country."""
+    r = _shared(spark, source_dir, top_n=None).share("country_figures")
+    return country.country_sentences(r.country_figures, r.advice_frame)
 
 
 # ---------------------------------------------------------------- weekly report and cohorts
@@ -337,15 +344,12 @@ def _common_days(r: Report) -> tuple[dt.date | None, dt.date | None]:
 def _weekly_history(r: Report, name: str, history: Callable[[list[dt.date]], DataFrame]) -> DataFrame:
     """history(run_dates) for every Monday whose two weeks lie inside the data, written per run_date and read back."""
     first, last = _common_days(r)
-    if first is None:
-        raise IncompleteDataError("a region source has no dated rows")
-    run_dates = weekly.backfill_run_dates(first, last)
+    run_dates = [] if first is None else weekly.backfill_run_dates(first, last)
     if not run_dates:
         return history([DEFAULT_RUN_DATE]).limit(0)
-    rows = store_once(history(run_dates))
+    rows = history(run_dates)
     path = result_path(r.spark, name, r.source_dir)
-    for run_date in run_dates:
-        write_partition(rows.where(F.col("run_date") == F.lit(run_date)).drop("run_date"), path, "run_date", run_date)
+    write_partitions(rows, path, "run_date", run_dates)
     return r.spark.read.parquet(path).filter(F.col("run_date").isin(*run_dates)).select(*rows.columns)
 
 
@@ -357,6 +361,20 @@ def weekly_flag_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     ))
 
 
+def flag_followup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the move behind each weekly flag lasted, ended or reversed, for the flags whose next week is inside the data."""
+    r = Report(spark, source_dir)
+    android, ios = r.src.android_region_daily, r.src.ios_region_daily
+    day = dt.timedelta(days=1)
+    first, last = _common_days(r)
+    run_dates = [] if first is None else [d for d in weekly.backfill_run_dates(first, last) if d + 5 * day <= last]
+    shown = run_dates or [DEFAULT_RUN_DATE]
+    history = weekly.weekly_flag_history(android, ios, shown)
+    rows = drop_empty_measures(unify_region_sources(android, ios)).where(F.col("p_date").between(F.lit(shown[0] - 15 * day), F.lit(shown[-1] + 5 * day)))
+    followed = weekly.flag_followup(history, rows)
+    return followed if run_dates else followed.limit(0)
+
+
 def cohort_country_weekly_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly cohort performance per country for every Monday whose two weeks lie inside the data, written per run_date."""
     r = Report(spark, source_dir)
@@ -366,17 +384,18 @@ def cohort_country_weekly_history(spark: SparkSession, source_dir: str) -> DataF
 
 
 def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The weekly report per flagged segment: diagnosis, market gap, graded findings, actions, sentence."""
-    r = _weekly_report(spark, source_dir, run_date).share("flags_raw", "reasons_frame")
+    """The weekly report per flagged segment: diagnosis, market gap, graded findings, actions, and its country's sentence."""
+    r = _weekly_report(spark, source_dir, run_date).share("flags_raw", "reasons_frame", "country_figures")
     frame = r.advice_frame
+    sentences = country.country_sentences(r.country_figures, frame).select(F.col("region").alias("_region"), F.col("summary").alias("client_sentence"))
 
     def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
         return rows.groupBy(*SEGMENT).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
     out = frame.select(
         *SEGMENT, "mode", "market_cpi_chg_pct", "market_cpm_chg_pct", "gap_pp", "near_market",
-        F.transform(advice.action_array(frame), lambda a: a["text"]).alias("actions"), advice.client_sentence(frame).alias("client_sentence"),
-    )
+        F.transform(advice.action_array(frame), lambda a: a["text"]).alias("actions"),
+    ).join(sentences, F.expr("region <=> _region"), "left").drop("_region")
     matches = r.matches
     moves = edits.budget_changes(r.flags, r.src.edit_log, r.periods)
     for part in (
@@ -390,6 +409,11 @@ def weekly_client_report(spark: SparkSession, source_dir: str, run_date: dt.date
     return out.select(F.lit(r.periods.curr_start).alias("week_start"), "*")
 
 
+def country_report_figures(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The figures behind each flagged country's sentence in the weekly report."""
+    return _weekly_report(spark, source_dir, run_date, top_n=None).share("flags_raw").country_figures
+
+
 def weekly_report_evidence(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """What lies behind each weekly flag: member and event figures, the market's cost, and logged edits."""
     r = _weekly_report(spark, source_dir, run_date, top_n=None).share("flags_raw")
@@ -494,7 +518,7 @@ def edit_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_segment_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-segment diagnosis for the weekly periods: one row per weekly flag."""
-    return _weekly_report(spark, source_dir).diagnosis
+    return _weekly_report(spark, source_dir).share("flags_raw").diagnosis
 
 
 def event_rollup_with_impressions(spark: SparkSession, source_dir: str) -> DataFrame:

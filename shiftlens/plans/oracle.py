@@ -994,7 +994,112 @@ SELECT f.region, f.os, f.app_id, 'edit', e.entity_name, e.entity_type, NULL, NUL
   e.edit_id, e.edit_ts, e.field, e.old_value, e.new_value
 FROM flags f JOIN e ON e.region = f.region AND e.app_id = f.app_id AND lower(e.os) = lower(f.os)""")
 
+WEEKS = ("2026-06-28", "2026-07-04", "2026-07-05", "2026-07-11")
+
+
+def side(measure: str, p: str) -> str:
+    """Sum of a measure over one period."""
+    return f"COALESCE(SUM({measure}) FILTER (WHERE period = '{p}'), 0)"
+
+
+COUNTRY_REPORT_FIGURES_SQL = f"""WITH {totals_ctes(*WEEKS)},
+country AS (
+  SELECT region, count(*) AS n_flags, {', '.join(f"{xsum(c)} AS {c}" for c in ('prev_spend', 'curr_spend', 'prev_dnu', 'curr_dnu'))}
+  FROM flags_raw GROUP BY region
+),
+moved AS (
+  SELECT *, {SPEND_CHG} AS spend_chg_pct, {chg('curr_dnu', 'prev_dnu')} AS dnu_chg_pct, {div('prev_spend', 'prev_dnu')} AS prev_cpi,
+    {div('curr_spend', 'curr_dnu')} AS curr_cpi, {chg(div('curr_spend', 'curr_dnu'), div('prev_spend', 'prev_dnu'))} AS cpi_chg_pct
+  FROM country
+),
+judged AS (
+  SELECT *, {MODE} AS mode,
+    CASE WHEN dnu_chg_pct < 0 AND spend_chg_pct <= -10 AND cpi_chg_pct >= 5 THEN 'budget_down_cost_up'
+         WHEN dnu_chg_pct < 0 AND spend_chg_pct <= -10 THEN 'budget_down'
+         WHEN dnu_chg_pct < 0 AND cpi_chg_pct >= 10 THEN 'cost_up'
+         WHEN dnu_chg_pct < 0 AND spend_chg_pct > 0 THEN 'extra_spend_offset'
+         WHEN dnu_chg_pct < 0 THEN 'drop_unexplained'
+         WHEN dnu_chg_pct > 0 AND spend_chg_pct >= 10 AND cpi_chg_pct <= 5 THEN 'budget_up'
+         WHEN dnu_chg_pct > 0 AND cpi_chg_pct <= -10 THEN 'cost_down'
+         WHEN dnu_chg_pct > 0 AND spend_chg_pct >= 10 THEN 'budget_up_cost_up'
+         WHEN dnu_chg_pct > 0 THEN 'growth_mixed' ELSE 'flat' END AS dnu_cause
+  FROM moved
+),
+named AS (
+  SELECT region, 'Android' AS os, CAST(app_id AS VARCHAR) AS app_id, p_date, campaign_name, spend FROM android_campaign_daily
+  UNION ALL SELECT region, 'iOS', CAST(app_id AS VARCHAR), p_date, campaign_name, rebate_cost_daily_avg FROM ios_campaign_daily
+),
+titles AS (
+  SELECT DISTINCT region, campaign_name FROM named JOIN flags_raw USING (region, os, app_id)
+  WHERE p_date BETWEEN DATE '{WEEKS[0]}' AND DATE '{WEEKS[3]}' AND campaign_name <> '' AND named.spend > 0
+),
+delivered AS (
+  SELECT t.region, {period('date_utc', *WEEKS)} AS period, exchange, {DIMS_SQL['campaign'][2]} AS event,
+    {micro('gross_spend_usd')} AS spend, installs, impressions
+  FROM fact_core JOIN titles t ON struct_extract(campaign, 'title') = t.campaign_name
+  WHERE date_utc BETWEEN DATE '{WEEKS[0]}' AND DATE '{WEEKS[3]}'
+),
+both_kinds AS (
+  SELECT 'event' AS kind, event AS name, region, period, spend, installs, impressions FROM delivered
+  UNION ALL SELECT 'exchange', exchange, region, period, spend, installs, impressions FROM delivered
+),
+members AS (
+  SELECT kind, name, region, {side('spend', 'previous')} / 1000000.0 AS s0, {side('spend', 'current')} / 1000000.0 AS s1,
+    {side('installs', 'previous')} AS i0, {side('installs', 'current')} AS i1, {side('impressions', 'previous')} AS m0, {side('impressions', 'current')} AS m1
+  FROM both_kinds GROUP BY ALL HAVING s0 >= 30 OR s1 >= 30
+),
+rated AS (
+  SELECT *, 100 * {div('s1', 'SUM(s1) OVER k')} AS share, 100 * {div('s1', 'SUM(s1) OVER k')} - 100 * {div('s0', 'SUM(s0) OVER k')} AS shift,
+    {chg(div('s1', 'i1'), div('s0', 'i0'))} AS cpi, 1000 * {div('s1', 'm1')} AS cost, {chg(div('s1', 'm1'), div('s0', 'm0'))} AS cpm,
+    {chg(div('i1', 'm1'), div('i0', 'm0'))} AS ipm
+  FROM members WINDOW k AS (PARTITION BY kind, region)
+),
+scored AS (
+  SELECT r.*, COALESCE(share, 0) AS s, COALESCE(shift, 0) AS d, COALESCE(r.cpi, 0) AS c, COALESCE(cpm, 0) AS p, COALESCE(ipm, 0) AS v, mode
+  FROM rated r JOIN judged USING (region) WHERE s1 > 0 OR s0 > 0
+),
+best AS (
+  SELECT * FROM scored QUALIFY 1 = row_number() OVER (PARTITION BY kind, region ORDER BY s1 > 0 DESC,
+    CASE mode WHEN 'up' THEN 2 * s + 3 * greatest(d, 0) + 0.45 * greatest(c, 0) + 0.35 * greatest(p, 0) + 0.35 * greatest(-v, 0)
+              WHEN 'down' THEN 2 * s + 1.5 * greatest(-d, 0) + 0.45 * greatest(-c, 0) + 0.35 * greatest(-p, 0) + 0.35 * greatest(v, 0)
+              ELSE s + 2 * abs(d) END DESC, name NULLS LAST)
+),
+market AS (
+  SELECT region, {', '.join(f"{side(m, p)} AS {n}" for m, p, n in (
+      (micro('spend'), 'previous', 's0'), (micro('spend'), 'current', 's1'), ('installs', 'previous', 'i0'), ('installs', 'current', 'i1'),
+      ('impressions', 'previous', 'm0'), ('impressions', 'current', 'm1')))}
+  FROM (SELECT *, {period('p_date', *WEEKS)} AS period FROM market_daily) SEMI JOIN flags_raw USING (region, os) GROUP BY region
+)
+SELECT j.region, n_flags, prev_spend, curr_spend, spend_chg_pct, prev_dnu, curr_dnu, dnu_chg_pct, prev_cpi, curr_cpi, cpi_chg_pct, j.mode, dnu_cause,
+  e.name AS event, e.share AS event_curr_share, e.cpi AS event_cpi_chg_pct,
+  x.name AS exchange, x.share AS exchange_curr_share, x.cpi AS exchange_cpi_chg_pct, x.cost AS exchange_curr_cpm, x.cpm AS exchange_cpm_chg_pct,
+  {chg(div('m.s1', 'm.i1'), div('m.s0', 'm.i0'))} AS market_cpi_chg_pct, {chg(div('m.s1', 'm.m1'), div('m.s0', 'm.m0'))} AS market_cpm_chg_pct,
+  cpi_chg_pct - market_cpi_chg_pct AS gap_pp
+FROM judged j LEFT JOIN best e ON e.region = j.region AND e.kind = 'event' LEFT JOIN best x ON x.region = j.region AND x.kind = 'exchange'
+LEFT JOIN market m ON m.region = j.region"""
+
+FLAG_FOLLOWUP_SQL = f"""WITH past AS ({WEEKLY_FLAG_BACKFILL_SQL}),
+{region_src()},
+held AS (
+  SELECT f.run_date, f.region, f.os, f.app_id, f.direction,
+    {', '.join(f"COALESCE(SUM({micro(m)}) FILTER (WHERE p_date BETWEEN run_date - {a} AND run_date + {b}), 0) / 1000000.0 AS {m[0]}{i}"
+               for i, (a, b) in enumerate(((15, -9), (8, -2), (1, 5))) for m in ('spend', 'dnu'))}
+  FROM past f JOIN region_src r ON r.region IS NOT DISTINCT FROM f.region AND r.os = f.os AND r.app_id IS NOT DISTINCT FROM f.app_id
+  WHERE run_date + 5 <= least((SELECT max(p_date) FROM android_region_daily), (SELECT max(p_date) FROM ios_region_daily))
+  GROUP BY ALL
+),
+measured AS (
+  SELECT *, {', '.join(f"CASE WHEN direction LIKE 'cpi%' THEN {div(f's{i}', f'd{i}')} ELSE d{i} END AS v{i}" for i in range(3))} FROM held
+)
+SELECT run_date, region, os, app_id, direction, v0 AS base_value, v1 AS flag_value, v2 AS next_value, {chg('v2', 'v0')} AS next_chg_pct,
+  CASE WHEN d2 = 0 THEN 'stopped' WHEN next_chg_pct * CASE WHEN direction LIKE '%up' THEN 1 ELSE -1 END >= 10 THEN 'lasting'
+       WHEN next_chg_pct * CASE WHEN direction LIKE '%up' THEN 1 ELSE -1 END <= -10 THEN 'reversed' ELSE 'ended' END AS outcome
+FROM measured"""
+
+
 ORACLE_SQL = {
+    "country_report_figures": COUNTRY_REPORT_FIGURES_SQL,
+    "flag_followup": FLAG_FOLLOWUP_SQL,
     "weekly_report_evidence": WEEKLY_REPORT_EVIDENCE_SQL,
     "cost_mix_split": COST_MIX_SPLIT_SQL,
     "cohort_cost_levels": COHORT_COST_LEVELS_SQL,

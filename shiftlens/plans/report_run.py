@@ -49,9 +49,10 @@ def run_report(spark: SparkSession, source_dir: str, out_dir: str, periods: Peri
     the current period end. Returns (table_name, period_end, row_count) read
     from the written tables.
     """
-    # The written flags and details tables are this run's lineage cut, so nothing else is stored.
+    # The written flags and details tables are this run's lineage cut; before them, only the unrounded flags are stored.
     r = Report(spark, source_dir, periods, top_n, materialize=False)
     assert_coverage(r.coverage)
+    r.share("flags_raw")
     end = periods.curr_end
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in REPORT_TABLES}
 

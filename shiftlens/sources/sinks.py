@@ -6,8 +6,12 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Optional session setting naming the folder for written results; defaults to
 # a folder inside spark.checkpoint.dir, the cluster's shared storage.
@@ -50,9 +54,34 @@ def result_path(spark: SparkSession, name: str, source_dir: str) -> str:
     return f"{output_root(spark)}/{name}/{source_tag(source_dir)}"
 
 
+def write_partitions(df: DataFrame, path: str, partition_col: str, values: Iterable[object]) -> None:
+    """Replace the partitions `values` of the table at path by the rows of df, in one write.
+
+    Spark writes the rows aside and exchanges the partitions after the last task has succeeded, so a write
+    that fails leaves the old rows in place. Partitions without new rows are emptied afterwards.
+    """
+    spark, schema = df.sparkSession, StructType([f for f in df.schema if f.name != partition_col])
+    folders = [f"{path}/{partition_col}={value}" for value in values]
+    before = [_files(spark, folder, schema) for folder in folders]
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    for folder, files in zip(folders, before):
+        if _files(spark, folder, schema) == files:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+
+
 def write_partition(df: DataFrame, path: str, partition_col: str, value: object) -> None:
-    """Write df as one partition of the table at path, replacing what that partition held, also by no rows."""
-    df.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    """Write df as one partition of the table at path, replacing what that partition held, also by no rows (see write_partitions)."""
+    write_partitions(df.withColumn(partition_col, F.lit(value)), path, partition_col, [value])
+
+
+def _files(spark: SparkSession, folder: str, schema: StructType) -> set[str]:
+    """The data files of a folder, none if it does not exist."""
+    try:
+        return set(spark.read.schema(schema).parquet(folder).inputFiles())
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return set()
 
 
 def store_once(df: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from decimal import Decimal
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.exprs import exact_sum, with_position
 from shiftlens.operators import advice
 from shiftlens.plans import jobs
-from shiftlens.sources.sinks import source_tag, write_partition
+from shiftlens.sources.sinks import source_tag, write_partition, write_partitions
 from shiftlens.sources.unify import clean_numeric
 from tests.conftest import rows_of
 from tests.test_rules import _advice_frame, _detail
@@ -45,6 +48,33 @@ def test_a_partition_without_rows_replaces_its_old_rows(spark, tmp_path):
     assert {r.day for r in spark.read.parquet(path).collect()} == {dt.date(2026, 1, 12)}
 
 
+def test_a_write_that_fails_leaves_the_old_rows(spark, tmp_path):
+    path, day = str(tmp_path / "t"), dt.date(2026, 1, 5)
+    write_partition(spark.range(3), path, "day", day)
+    failing = spark.range(1000).repartition(8).select(F.when(F.col("id") == 999, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        write_partition(failing, path, "day", day)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+
+
+def test_one_write_replaces_several_partitions_and_empties_those_without_rows(spark, tmp_path):
+    path, days = str(tmp_path / "t"), [dt.date(2026, 1, d) for d in (5, 12, 19, 26)]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id long, day date")
+    write_partitions(rows, path, "day", days)
+    write_partitions(rows.where("id = 1").withColumn("id", F.lit(7).cast("long")), path, "day", days[:3])
+    assert {tuple(r) for r in spark.read.parquet(path).select("id", "day").collect()} == {(7, days[1]), (3, days[3])}
+
+
+def test_sums_do_not_depend_on_the_order_of_rows(spark):
+    rows = spark.range(50_000).select(((F.pmod(F.xxhash64("id"), F.lit(10**9)) - 3 * 10**8) / 1000 + 0.0000001).alias("x"), (F.col("id") % 2).alias("k"))
+    sums = {rows.repartition(n, F.rand(n)).agg(exact_sum("x")).first()[0] for n in (1, 3, 16)}
+    assert len(sums) == 1
+    exact = sum((Decimal(repr(r.x)) for r in rows.collect()), Decimal(0))
+    assert abs(Decimal(sums.pop()) - exact) < Decimal("1e-6")
+    both = rows.groupBy("k").agg(exact_sum("x").alias("x")).select(exact_sum("x", Window.partitionBy(F.lit(1)))).first()[0]
+    assert abs(Decimal(both) - exact) < Decimal("1e-6")
+
+
 def test_only_decimal_numbers_are_read(spark):
     texts = {"80d": 0.0, "1.5f": 0.0, "0x1p3": 0.0, " $1,200.50 ": 1200.5, "1e3": 1000.0, "-.5": -0.5, "1e999": 0.0, "Infinity": 0.0, "": 0.0, None: 0.0}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(clean_numeric("t").alias("x"))
@@ -93,3 +123,14 @@ def test_cohort_report_has_asset_columns(spark, sf001):
     report = jobs.cohort_report(spark, sf001)
     assert {"duration_s", "screenshot_uri", "aspect_ratio", "theme", "group_title"} <= set(report.columns)
     assert {r.section for r in report.select("section").distinct().collect()} == {"country", "campaign", "creative"}
+
+
+def test_one_sentence_per_flagged_country_with_market_and_prices(spark, sf001):
+    sentences = jobs.client_summary(spark, sf001).collect()
+    regions = {r.region for r in jobs.segment_flags(spark, sf001).select("region").distinct().collect()}
+    assert len(sentences) == len(regions) and {r.region for r in sentences} == regions
+    for r in sentences:
+        parts = r.summary.split("; ")
+        assert parts[0].startswith(f"{r.region or '(no country)'}: new users ") and parts[1].startswith("CPI ") and parts[-1].startswith("next: ")
+        if r.region:
+            assert parts[2].startswith("event ") and ", CPM $" in parts[3] and parts[4].startswith("market CPI ")
