@@ -31,7 +31,7 @@ class ByteLevelTokenizer:
     """Token ids of whole texts as little-endian 32-bit numbers, for a byte-level BPE vocabulary file.
 
     The file is one of the tokenizers library; its merges are in the order of their ids, so the ranks
-    are the vocabulary itself, and the ids are those that the library gives without special tokens.
+    are the vocabulary itself, and the ids are those that the library gives without adding special tokens.
     """
 
     _loaded: dict[str, ByteLevelTokenizer] = {}
@@ -39,12 +39,12 @@ class ByteLevelTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        special = {t["content"] for t in content["added_tokens"]}
+        self._special = special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.lengths = np.zeros(len(content["model"]["vocab"]), np.int64)  # in bytes, of each id
         ranks = {bytes(map(_BYTE_OF.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
         for token, i in ranks.items():
             self.lengths[i] = len(token)
-        self._ids = tiktoken.Encoding("vocabulary", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("vocabulary", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     @classmethod
     def load(cls, path: str) -> ByteLevelTokenizer:
@@ -53,9 +53,13 @@ class ByteLevelTokenizer:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text."""
-        return np.array(self._ids(text), dtype="<u4").tobytes()
+    def encode(self, text: str, plain: bool = False) -> bytes:
+        """The ids of a text. The strings of special tokens in it stand for those tokens, or for themselves if `plain`."""
+        if plain or not any(token in text for token in self._special):
+            ids = self._encoding.encode_ordinary(text)
+        else:
+            ids = self._encoding.encode(text, allowed_special="all")
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 def _byte_letters() -> dict[str, int]:

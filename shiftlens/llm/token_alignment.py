@@ -143,7 +143,7 @@ def align_texts(texts: list[str | None], byte_vocabulary: str, piece_model: str)
     rows, of_b = [i for i, ids in zip(rows, of_b) if len(ids)], [ids for ids in of_b if len(ids)]
     if not rows:
         return out
-    of_a = [np.frombuffer(first.encode(" " + texts[i]), "<u4").astype(np.int64) for i in rows]
+    of_a = [np.frombuffer(first.encode(" " + texts[i], plain=True), "<u4").astype(np.int64) for i in rows]
     ids_a, ids_b = np.concatenate(of_a), np.concatenate(of_b)
     starts_a, starts_b = (np.concatenate([[0], np.cumsum([len(ids) for ids in x])]) for x in (of_a, of_b))
     offsets_a, offsets_b = (np.concatenate([[0], np.cumsum(lengths[ids])]) for lengths, ids in ((lengths_a, ids_a), (lengths_b, ids_b)))

@@ -70,11 +70,12 @@ def unwanted_terms(url: Column, strict: Sequence[str] = STRICT_TERMS, soft: Sequ
     return judge(url)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RULES, soft_hits: int = 2) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RULES, soft_hits: int = 2,
+               strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS) -> DataFrame:
     """page_id, host, path, rule and verdict (`allow` or `block`) of every page.
 
     The longest fitting rule decides (`rule` names it as host and path); without one the vocabulary
-    does. A null address, or one without `://`, has an empty host and path, fits no rule and is
+    of `strict` and `soft` terms does. A null address, or one without `://`, has an empty host and path, fits no rule and is
     judged by its text alone. Repeated rows are judged alike; other columns are ignored.
     """
     rest = F.when(F.col("url").contains("://"), F.expr("substring(url, locate('://', url) + 3)")).otherwise("")
@@ -87,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RU
     for verdict, host, path in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
         chosen = F.when(fits, F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(chosen)
-    return parts.withColumn("chosen", chosen).withColumn("unwanted", unwanted_terms(F.col("url"), soft_hits=soft_hits)).select(
+    return parts.withColumn("chosen", chosen).withColumn("unwanted", unwanted_terms(F.col("url"), strict, soft, soft_hits)).select(
         "page_id", "host", "path", F.col("chosen.rule").alias("rule"),
         F.coalesce("chosen.verdict", F.when(F.col("unwanted"), "block").otherwise("allow")).alias("verdict"),
     )

@@ -68,8 +68,7 @@ def test_overlap_of_odd_rows(spark, odd_documents):
 def test_packing_is_an_exact_round_trip(odd_documents, frame, vocabulary_file):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(vocabulary_file)
-    library.encode_special_tokens = True
-    texts = ["a  b", "a\n\n b ", "\t a\t b  c \n", "it's  'll <|endoftext|> x", "a \tb", "　e  f", None, *(words(i, 50 * i) for i in range(60))]
+    texts = ["<|endoftext|>", " a <|endoftext|><|endoftext|> <|endoftext", "a  b", "a\n\n b ", "\t a\t b  c \n", "it's  'll <|endoftext|> x", "a \tb", "　e  f", None, *(words(i, 50 * i) for i in range(60))]
     rows = packing.pack_documents(frame(texts), vocabulary_file, with_ids=True).collect()
     ids = {i: [] for i in range(len(texts))}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
@@ -191,3 +190,5 @@ def test_url_rules_and_vocabulary(spark):
     rows = url_filter.judge_urls(pages).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in rows] == list(expected.values())
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+    own = url_filter.judge_urls(pages, rules=(), strict=["fr"], soft=["de", "com"]).orderBy("page_id").collect()
+    assert [r.page_id for r in own if r.verdict == "block"] == [3, 4]
