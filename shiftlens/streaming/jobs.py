@@ -9,12 +9,13 @@ Running aggregates use the state store and emit, per micro-batch, the groups
 whose totals changed ("update" mode). The sink writes those rows into the
 partition batch_id=N with a dynamic overwrite, so replaying a batch after a
 failure replaces its own partition instead of appending twice. The current
-value of a group is its row from the highest batch_id.
+value of a group is its row from the highest batch_id; snapshots keep the log that must be read for it short.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -27,10 +28,13 @@ from shiftlens.config import CURRENT, DEFAULT_CURR_END, PREVIOUS, SEGMENT, Perio
 from shiftlens.functions.exprs import exact_sum
 from shiftlens.operators import breakdown, detect
 from shiftlens.operators.edits import EDIT_COLUMNS, clean_edits
+from shiftlens.sources.sinks import write_partition
 from shiftlens.sources.tables import SCHEMAS
 from shiftlens.sources.unify import drop_empty_measures, unify_region_sources
 
 BATCH_COL = "batch_id"
+# Batches after which the change log is summed up in a snapshot.
+SNAPSHOT_EVERY = 20
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,12 +86,29 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def latest_per_key(spark: SparkSession, changelog_path: str, keys: list[str], schema) -> DataFrame:
-    """Current value of every group: its row from the most recent batch (one aggregate, no sort)."""
-    log = _read_or_empty(spark, changelog_path, schema.add(BATCH_COL, "long"))
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v"))
-    return latest.select(*keys, "v.*")
+def _batches(spark: SparkSession, path: str, schema: StructType) -> list[int]:
+    """The batch ids that a change log or its snapshots hold, from the names of their folders."""
+    files = _read_or_empty(spark, path, schema).inputFiles()
+    return sorted({int(found.group(1)) for found in (re.search(rf"/{BATCH_COL}=(\d+)/", file) for file in files) if found})
+
+
+def latest_per_key(spark: SparkSession, changelog_path: str, keys: list[str], schema: StructType, every: int | None = None) -> DataFrame:
+    """Current value of every group: its row from the most recent batch.
+
+    Once `every` (SNAPSHOT_EVERY) batches have gathered, the current values are written beside the log as a snapshot. Later calls
+    read the newest snapshot and the batches after it, so a long history costs no more than a short one.
+    """
+    snapshots = f"{changelog_path}_snapshots"
+    values = [f.name for f in schema.fields if f.name not in keys]
+    logged = StructType([*schema.fields]).add(BATCH_COL, "long")
+    newest, done = (max(_batches(spark, path, logged), default=-1) for path in (changelog_path, snapshots))
+    log = _read_or_empty(spark, changelog_path, logged).where(F.col(BATCH_COL) > done)
+    held = _read_or_empty(spark, snapshots, logged).where(F.col(BATCH_COL) == done)
+    current = log.unionByName(held).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")).select(*keys, "v.*")
+    if newest - done < (every or SNAPSHOT_EVERY):
+        return current
+    write_partition(current, snapshots, BATCH_COL, newest)
+    return _read_or_empty(spark, snapshots, logged).where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
 
 
 def _period_sum(col: str, period: str) -> Column:
@@ -147,25 +168,22 @@ def streaming_member_totals(spark: SparkSession, folder: str, cmap: DataFrame, o
                             periods: Periods = Periods()) -> DataFrame:
     """Per segment, campaign and exchange period sums from arriving delivery rows.
 
-    The campaign map is a static DataFrame computed once from the batch tables;
-    each micro-batch joins to it (stream-static join) on the campaign title.
+    The stream sums the rows of mapped campaigns by title and member; only those sums are joined to the campaign map, a
+    static DataFrame computed once from the batch tables.
     """
     fact = stream_table(spark, folder, "fact_core").filter(periods.covers("date_utc"))
     rows = breakdown.project_dimension(fact, ("campaign", "media")).withColumn("period", periods.tag("date_utc"))
-    joined = rows.join(cmap.select(*SEGMENT, F.col("campaign_name").alias("title")), "title", "inner")
-    agg = joined.groupBy("detail_type", *SEGMENT, "dim_name", "dim_sub").agg(
-        _period_sum("spend", PREVIOUS).alias("prev_spend"), _period_sum("spend", CURRENT).alias("curr_spend"),
-        _period_sum("installs", PREVIOUS).alias("prev_installs"), _period_sum("installs", CURRENT).alias("curr_installs"),
-        _period_sum("impressions", PREVIOUS).alias("prev_impressions"), _period_sum("impressions", CURRENT).alias("curr_impressions"),
-    )
+    titles = cmap.select(*SEGMENT, F.col("campaign_name").alias("title"))
+    sums = {f"{p}_{m}": (m, period) for m in ("spend", "installs", "impressions") for p, period in (("prev", PREVIOUS), ("curr", CURRENT))}
+    member = ["detail_type", "title", "dim_name", "dim_sub"]
+    agg = rows.join(titles.select("title").distinct(), "title", "left_semi").groupBy(*member).agg(*(_period_sum(*of).alias(name) for name, of in sums.items()))
     log = f"{out_dir}/member_totals_log"
     run_update_stream(agg, log, f"{checkpoint_dir}/member_totals", "member_totals")
-    latest = latest_per_key(spark, log, ["detail_type", *SEGMENT, "dim_name", "dim_sub"], _schema(agg))
-    fill = {"prev_spend": 0.0, "curr_spend": 0.0, "prev_installs": 0, "curr_installs": 0, "prev_impressions": 0, "curr_impressions": 0}
-    return latest.select(
-        "detail_type", *SEGMENT, "dim_name", "dim_sub",
-        *[F.coalesce(F.col(c), F.lit(v)).cast("double" if isinstance(v, float) else "long").alias(c) for c, v in fill.items()],
-    )
+    latest = latest_per_key(spark, log, member, _schema(agg))
+    return latest.join(titles, "title").groupBy("detail_type", *SEGMENT, "dim_name", "dim_sub").agg(*(
+        F.coalesce(exact_sum(name), F.lit(0.0)).alias(name) if m == "spend" else F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+        for name, (m, _) in sums.items()
+    ))
 
 
 def edit_log_ingest(spark: SparkSession, folder: str, out_dir: str, checkpoint_dir: str) -> DataFrame:

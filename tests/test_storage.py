@@ -15,6 +15,7 @@ from shiftlens.operators import advice
 from shiftlens.plans import jobs
 from shiftlens.sources.sinks import source_tag, write_partition, write_partitions
 from shiftlens.sources.unify import clean_numeric
+from shiftlens.streaming import jobs as streams
 from tests.conftest import rows_of
 from tests.test_rules import _advice_frame, _detail
 
@@ -134,3 +135,17 @@ def test_one_sentence_per_flagged_country_with_market_and_prices(spark, sf001):
         assert parts[0].startswith(f"{r.region or '(no country)'}: new users ") and parts[1].startswith("CPI ") and parts[-1].startswith("next: ")
         if r.region:
             assert parts[2].startswith("event ") and ", CPM $" in parts[3] and parts[4].startswith("market CPI ")
+
+
+def test_a_stream_goes_on_from_its_snapshot(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "SNAPSHOT_EVERY", 1)
+    folder, out = tmp_path / "landing", str(tmp_path / "out")
+    folder.mkdir()
+    for part, condition in enumerate(("p_date < '2026-07-01'", "p_date >= '2026-07-01'", "p_date is null")):
+        for name in ("android_region_daily", "ios_region_daily"):
+            spark.read.parquet(f"{sf0001}/{name}.parquet").where(condition).coalesce(1).write.parquet(str(folder / f"{name}-{part}.parquet"))
+        streams.streaming_segment_flags(spark, str(folder), out, f"{out}/progress")
+    log = f"{out}/segment_totals_log"
+    write_partition(spark.read.parquet(f"{log}/batch_id=0").limit(0), log, "batch_id", 0)  # the snapshot has what this batch held
+    flags = streams.streaming_segment_flags(spark, str(folder), out, f"{out}/progress")
+    assert sorted(rows_of(flags)) == sorted(rows_of(jobs.segment_flags(spark, sf0001)))
