@@ -1,14 +1,14 @@
-"""Views of the platform's delivery rows: spend that no breakdown sees, tiring creatives, and price against mix."""
+"""Views of the platform's delivery rows: spend that no breakdown sees or no report confirms, tiring creatives, dear bundles, and price against mix."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.config import DEFAULT_CURR_END, DIMS, SEGMENT, Periods
+from shiftlens.config import DEFAULT_CURR_END, DIMS, MIN_MEMBER_SPEND, SEGMENT, Periods
 from shiftlens.functions.exprs import exact_sum, pct_change, per_mille, ratio, round_half_away
 from shiftlens.sources.sinks import store_once
 
@@ -88,3 +88,52 @@ def cost_mix_split(member_totals: DataFrame) -> DataFrame:
         *keys, *DIMS, round_half_away("change", 6).alias("cpi_change"), round_half_away("total", 6).alias("total_effect"),
         round_half_away("rate", 6).alias("rate_effect"), round_half_away("total - rate", 6).alias("mix_effect"),
     )
+
+
+def spend_reconciliation(reported: Sequence[tuple[DataFrame, str]], facts: Mapping[str, DataFrame], periods: Periods = Periods()) -> DataFrame:
+    """Per campaign name and day, the spend that advertisers report beside that of each delivery table.
+
+    `reported` holds the campaign tables and the names of their spend columns; they count as one source. `facts` maps a source's name to
+    its delivery rows, the first of which the report is compared with. `missing` lists the sources without a row, and `repeats` counts exact
+    copies of rows. Equal rows are merged before anything is shuffled further. Rows without a name are left out; a spend is NULL where no row has one.
+    """
+    first, last = F.lit(periods.first_day), F.lit(periods.last_day)
+    tables = [("reported", rows, "campaign_name", "p_date", spend) for rows, spend in reported]
+    tables += [(source, rows, "campaign.title", "date_utc", "gross_spend_usd") for source, rows in facts.items()]
+    daily = None
+    for source, rows, name, date, spend in tables:
+        distinct = rows.where((F.col(name) != "") & F.col(date).between(first, last)).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        part = distinct.groupBy(F.col(name).alias("campaign_name"), F.col(date).alias("stat_date")).agg(
+            exact_sum(F.col(spend) * F.col("_copies")).alias("spend"), F.sum(F.col("_copies") - 1).alias("repeats")
+        ).withColumn("source", F.lit(source))
+        daily = part if daily is None else daily.unionByName(part)
+    sources = ["reported", *facts]
+    return daily.groupBy("campaign_name", "stat_date").agg(
+        *(exact_sum(F.when(F.col("source") == s, F.col("spend"))).alias(f"{s}_spend") for s in sources),
+        F.array_except(F.array(*map(F.lit, sources)), F.collect_set("source")).alias("missing"), F.sum("repeats").alias("repeats"),
+    ).withColumn("gap_pct", pct_change("reported_spend", f"{sources[1]}_spend"))
+
+
+def bundle_blocklist(fact_publisher: DataFrame, campaigns: DataFrame, edit_log: DataFrame, periods: Periods = Periods(),
+                     min_spend: float = MIN_MEMBER_SPEND, dearer: float = 1.1) -> DataFrame:
+    """Publisher bundles that cost an app at least `dearer` times what the same campaigns pay on average, with the money lost.
+
+    The expected spend of a bundle is what its installs would have cost at each campaign's average over the current period. Delivery is summed per campaign
+    and bundle before it meets the apps, so a bundle in all campaigns makes few rows. `last_blocked` is the last logged block up to the period's end.
+    """
+    rows = fact_publisher.where(F.col("date_utc").between(F.lit(periods.curr_start), F.lit(periods.curr_end)))
+    delivered = store_once(rows.groupBy(F.col("campaign.title").alias("campaign_name"), F.col("publisher.app_market_bundle").alias("bundle")).agg(
+        F.coalesce(exact_sum("gross_spend_usd"), F.lit(0.0)).alias("spend"), _sum_or_zero("installs").alias("installs")
+    ))
+    average = delivered.groupBy("campaign_name").agg(F.coalesce(ratio(exact_sum("spend"), F.sum("installs")), F.lit(0.0)).alias("average"))
+    apps = campaigns.where("campaign_name <> ''").select("os", "app_id", "campaign_name").distinct()
+    judged = delivered.where("bundle is not null").join(average, "campaign_name").join(apps, "campaign_name").groupBy("os", "app_id", "bundle").agg(
+        exact_sum("spend").alias("spend"), F.sum("installs").alias("installs"), F.sum(F.col("installs") * F.col("average")).alias("expected_spend")
+    ).where((F.col("spend") >= min_spend) & (F.col("spend") >= dearer * F.col("expected_spend")))
+    blocks = edit_log.where(
+        (F.col("entity_type") == "bundle") & (F.col("field") == "status") & (F.col("new_value") == "blocked")
+        & (F.col("edit_ts") < F.lit(periods.curr_end + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    ).groupBy(F.lower("os").alias("_os"), "app_id", F.col("entity_name").alias("bundle")).agg(F.max("edit_ts").alias("last_blocked"))
+    return judged.withColumn("_os", F.lower("os")).join(blocks, ["_os", "app_id", "bundle"], "left").select(
+        "os", "app_id", "bundle", "spend", "installs", "expected_spend", (F.col("spend") - F.col("expected_spend")).alias("excess_spend"), "last_blocked"
+    )

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.config import DEFAULT_CURR_END, DEFAULT_RUN_DATE, SEGMENT, TOP_SEGMENTS
+from shiftlens.config import DEFAULT_CURR_END, DEFAULT_RUN_DATE, SEGMENT, TOP_SEGMENTS, Periods
 from shiftlens.functions.exprs import join_segments
 from shiftlens.operators import advice, breakdown, cohorts, country, delivery, detect, diagnose, edits, market, report, weekly
 from shiftlens.plans.context import Report
@@ -539,6 +539,19 @@ def unmatched_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.unmatched_delivery(facts, unify_campaign_sources(src.android_campaign_daily, src.ios_campaign_daily))
 
 
+def spend_reconciliation(spark: SparkSession, source_dir: str, periods: Periods = Periods()) -> DataFrame:
+    """Spend that advertisers report and spend in each platform table, per campaign and day, to find missing and doubled loads."""
+    src = Report(spark, source_dir).src
+    reported = [(src.android_campaign_daily, "spend"), (src.ios_campaign_daily, "rebate_cost_daily_avg")]
+    return delivery.spend_reconciliation(reported, {"core": src.fact_core, "creative": src.fact_creative, "publisher": src.fact_publisher}, periods)
+
+
+def bundle_blocklist(spark: SparkSession, source_dir: str, periods: Periods = Periods()) -> DataFrame:
+    """Publisher bundles that cost an app clearly more than its campaigns pay elsewhere, as candidates for blocking."""
+    src = Report(spark, source_dir).src
+    return delivery.bundle_blocklist(src.fact_publisher, unify_campaign_sources(src.android_campaign_daily, src.ios_campaign_daily), src.edit_log, periods)
+
+
 def creative_fatigue(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_CURR_END) -> DataFrame:
     """Creatives whose installs per thousand impressions keep falling, as candidates for removal."""
     return delivery.creative_fatigue(Report(spark, source_dir).src.fact_creative, as_of)

@@ -1097,7 +1097,47 @@ SELECT run_date, region, os, app_id, direction, v0 AS base_value, v1 AS flag_val
 FROM measured"""
 
 
+SPEND_TABLES = (
+    ("reported", "android_campaign_daily", "campaign_name", "p_date", "spend"), ("reported", "ios_campaign_daily", "campaign_name", "p_date", "rebate_cost_daily_avg"),
+    *((source, f"fact_{source}", "struct_extract(campaign, 'title')", "date_utc", "gross_spend_usd") for source in ("core", "creative", "publisher")),
+)
+
+SPEND_RECONCILIATION_SQL = f"""WITH loaded AS (
+  {' UNION ALL '.join(f"""SELECT '{source}' AS source, {name} AS campaign_name, {date} AS stat_date, {spend} AS spend,
+    row_number() OVER (PARTITION BY t) > 1 AS again FROM {table} t""" for source, table, name, date, spend in SPEND_TABLES)}
+),
+sides AS (
+  SELECT campaign_name, stat_date,
+    {', '.join(f"SUM({micro('spend')}) FILTER (WHERE source = '{s}') / 1000000.0 AS {s}_spend" for s in ('reported', 'core', 'creative', 'publisher'))},
+    list_filter(['reported', 'core', 'creative', 'publisher'], lambda s: NOT list_contains(list(source), s)) AS missing,
+    CAST(count(*) FILTER (WHERE again) AS BIGINT) AS repeats
+  FROM loaded WHERE campaign_name <> '' AND stat_date BETWEEN DATE '{PREV_START}' AND DATE '{CURR_END}' GROUP BY campaign_name, stat_date
+)
+SELECT *, {chg('reported_spend', 'core_spend')} AS gap_pct FROM sides"""
+
+BUNDLE_BLOCKLIST_SQL = f"""WITH delivered AS (
+  SELECT struct_extract(campaign, 'title') AS title, struct_extract(publisher, 'app_market_bundle') AS bundle, {micro('gross_spend_usd')} AS spend, installs
+  FROM fact_publisher WHERE date_utc BETWEEN DATE '{CURR_START}' AND DATE '{CURR_END}'
+),
+average AS (SELECT title, COALESCE({div('SUM(spend) / 1000000.0', 'SUM(installs)')}, 0) AS cost FROM delivered GROUP BY title),
+apps AS (
+  SELECT 'Android' AS os, CAST(app_id AS VARCHAR) AS app_id, campaign_name AS title FROM android_campaign_daily WHERE campaign_name <> ''
+  UNION SELECT 'iOS', CAST(app_id AS VARCHAR), campaign_name FROM ios_campaign_daily WHERE campaign_name <> ''
+),
+judged AS (
+  SELECT os, app_id, bundle, COALESCE(SUM(spend), 0) / 1000000.0 AS spend, CAST(COALESCE(SUM(installs), 0) AS BIGINT) AS installs,
+    SUM(COALESCE(installs, 0) * cost) AS expected_spend
+  FROM delivered JOIN average USING (title) JOIN apps USING (title) WHERE bundle IS NOT NULL GROUP BY os, app_id, bundle
+)
+SELECT j.os, j.app_id, bundle, spend, installs, expected_spend, spend - expected_spend AS excess_spend,
+  (SELECT max(edit_ts) FROM edit_log e WHERE entity_type = 'bundle' AND field = 'status' AND new_value = 'blocked' AND e.app_id = j.app_id
+    AND entity_name = bundle AND lower(e.os) = lower(j.os) AND edit_ts < TIMESTAMP '2026-07-12 00:00:00') AS last_blocked
+FROM judged j WHERE spend >= 30 AND spend >= 1.1 * expected_spend"""
+
+
 ORACLE_SQL = {
+    "spend_reconciliation": SPEND_RECONCILIATION_SQL,
+    "bundle_blocklist": BUNDLE_BLOCKLIST_SQL,
     "country_report_figures": COUNTRY_REPORT_FIGURES_SQL,
     "flag_followup": FLAG_FOLLOWUP_SQL,
     "weekly_report_evidence": WEEKLY_REPORT_EVIDENCE_SQL,
