@@ -99,6 +99,11 @@ def test_models_score_odd_rows(odd_documents):
     assert stats.na.drop().count() == 11
 
 
+def test_documents_stay_where_no_language_can_be_learned(spark, sf0001):
+    docs = table(spark, sf0001, "documents").withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, docs, sf0001).count() == docs.count()
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001, odd_documents):
     docs = table(spark, sf0001, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
