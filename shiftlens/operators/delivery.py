@@ -137,3 +137,28 @@ def bundle_blocklist(fact_publisher: DataFrame, campaigns: DataFrame, edit_log:
     return judged.withColumn("_os", F.lower("os")).join(blocks, ["_os", "app_id", "bundle"], "left").select(
         "os", "app_id", "bundle", "spend", "installs", "expected_spend", (F.col("spend") - F.col("expected_spend")).alias("excess_spend"), "last_blocked"
     )
+
+
+def new_creative_results(fact_creative: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Each creative that joined a running campaign in the current period, against the creatives that were there before.
+
+    `z` is the test statistic of two shares of impressions that led to installs being equal: beyond 2 either way, the difference is hardly chance.
+    Creatives and campaigns go by their exact texts; rows after the period are ignored, and undefined figures are NULL.
+    """
+    title, creative = F.col("campaign.title").alias("title"), F.col("creative.id").alias("creative_id")
+    rows = fact_creative.where(F.col("date_utc") <= F.lit(periods.curr_end)).where("campaign.title is not null and creative.id is not null")
+    counts = ("installs", "impressions")
+    shown = store_once(rows.groupBy(title, creative).agg(
+        F.min("date_utc").alias("first_date"), F.coalesce(exact_sum("gross_spend_usd"), F.lit(0.0)).alias("spend"), *(_sum_or_zero(c).alias(c) for c in counts)
+    ))
+    is_new = F.col("first_date") >= F.lit(periods.curr_start)
+    old = shown.where(~is_new).groupBy("title").agg(exact_sum("spend").alias("old_spend"), *(F.sum(c).alias(f"old_{c}") for c in counts))
+    a, m, b, n = (F.col(c).cast("double") for c in ("installs", "impressions", "old_installs", "old_impressions"))
+    share = F.try_divide(a + b, m + n)
+    variance = share * (1 - share) * (F.try_divide(F.lit(1.0), m) + F.try_divide(F.lit(1.0), n))
+    ipm, old_ipm = per_mille("installs", "impressions"), per_mille("old_installs", "old_impressions")
+    return shown.where(is_new).join(old, "title").select(
+        "title", "creative_id", "first_date", "spend", *counts, ratio("spend", "installs").alias("cpi"), ipm.alias("ipm"),
+        ratio("old_spend", "old_installs").alias("old_cpi"), old_ipm.alias("old_ipm"), pct_change(ipm, old_ipm).alias("ipm_lift_pct"),
+        F.when(variance > 0, (a / m - b / n) / F.sqrt(variance)).alias("z"),
+    )

@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.config import CHANGE_PCT, DIMS, SEGMENT, Periods
-from shiftlens.functions.exprs import exact_sum, pct_change, ratio
+from shiftlens.functions.exprs import exact_sum, join_segments, pct_change, ratio, round_half_away
 from shiftlens.operators.breakdown import member_dims
 from shiftlens.sources.sinks import store_once
 from shiftlens.sources.unify import clean_numeric
@@ -188,3 +188,53 @@ def edit_impact(edit_log: DataFrame, facts: dict[str, DataFrame], campaigns: Dat
         *(c.alias(f"segment_cpi_{w}") for w, c in cpi.items()), pct_change(cpi["after"], cpi["before"]).alias("segment_cpi_chg_pct"),
         F.coalesce(covered, F.lit(False)).alias("complete"),
     )
+
+
+def daily_budget_use(campaigns: DataFrame, edit_log: DataFrame) -> DataFrame:
+    """Per campaign and day, the spend, the daily budget in force and the share of it that was spent.
+
+    In force is what the last edit up to that day set (`set_at` tells when), or before the first edit the value that it replaced. Days and edits of a campaign
+    meet in one order of time, so each day finds its edits without a join. Unreadable and zero budgets are NULL; edits without region or app fit no campaign.
+    """
+    name = [*SEGMENT, "campaign_name"]
+    days = campaigns.where("campaign_name <> ''").groupBy(*name, "p_date").agg(exact_sum("spend").alias("spend"))
+    wanted = edit_log.where((F.col("field") == "daily_budget") & (F.col("entity_type") == "campaign") & F.col("region").isNotNull() & F.col("app_id").isNotNull())
+    changes = clean_edits(wanted).select(*SEGMENT, F.col("entity_name").alias("campaign_name"), F.to_date("edit_ts").alias("p_date"), F.struct(
+        "edit_ts", "edit_id", clean_numeric("old_value").alias("old"), clean_numeric("new_value").alias("new")
+    ).alias("edit"))
+    in_time = Window.partitionBy(*name).orderBy("p_date", F.col("edit").isNull(), "edit.edit_ts", "edit.edit_id")
+    earlier, later = in_time.rowsBetween(Window.unboundedPreceding, 0), in_time.rowsBetween(0, Window.unboundedFollowing)
+    both = days.withColumn("is_day", F.lit(True)).unionByName(changes, allowMissingColumns=True).select(
+        "*", F.last("edit", ignorenulls=True).over(earlier).alias("last"), F.first("edit", ignorenulls=True).over(later).alias("next")
+    )
+    budget = F.nullif(F.when(F.col("last").isNotNull(), F.col("last.new")).otherwise(F.col("next.old")), F.lit(0.0))
+    return both.where("is_day").select(*name, "p_date", "spend", budget.alias("budget"), F.col("last.edit_ts").alias("set_at"),
+                                       (100 * ratio("spend", budget)).alias("use_pct"))
+
+
+def move_onset(flags: DataFrame, rows: DataFrame, edit_log: DataFrame, periods: Periods = Periods(), days: int = 7) -> DataFrame:
+    """When each flagged move began: the day whose `days` days from it on differ most from those before, in the flag's direction, and the edits made then.
+
+    `rows` are unified region rows of the periods. Every day of a segment counts for the onsets near it, so the windows are sums over equal keys.
+    Edits count from the day before the onset on. Without a defined change all figures are NULL.
+    """
+    first, last = periods.first_day + dt.timedelta(days=days), periods.last_day - dt.timedelta(days=days - 1)
+    daily = rows.groupBy(*SEGMENT, "p_date").agg(exact_sum("spend").alias("spend"), exact_sum("dnu").alias("dnu"))
+    near = F.expr(f"transform(sequence({1 - days}, {days}), n -> struct(date_add(p_date, n) AS onset_date, n > 0 AS is_before))")
+    sides = join_segments(flags.select(*SEGMENT, "direction"), daily).select("*", F.inline(near)).where(F.col("onset_date").between(F.lit(first), F.lit(last)))
+    sums = sides.groupBy(*SEGMENT, "direction", "onset_date").agg(*(
+        F.coalesce(exact_sum(F.when(F.col("is_before") == before, F.col(m))), F.lit(0.0)).alias(f"{side}_{m}")
+        for side, before in (("before", True), ("after", False)) for m in ("spend", "dnu")
+    ))
+    value = {s: F.when(F.col("direction").startswith("cpi"), ratio(f"{s}_spend", f"{s}_dnu")).otherwise(F.col(f"{s}_dnu")) for s in ("before", "after")}
+    changes = sums.select(*SEGMENT, "onset_date", *(v.alias(f"{s}_value") for s, v in value.items()), F.col("direction").endswith("up").alias("is_up"))
+    changes = changes.withColumn("change_pct", pct_change("after_value", "before_value")).where("change_pct is not null")
+    size = round_half_away(F.when(F.col("is_up"), F.col("change_pct")).otherwise(-F.col("change_pct")), 6)
+    figures = ("onset_date", "before_value", "after_value", "change_pct")
+    onsets = changes.groupBy(*SEGMENT).agg(F.min_by(F.struct(*figures), F.struct(-size, "onset_date")).alias("onset"))
+    found = join_segments(flags.select(*SEGMENT, "direction"), onsets).select(*SEGMENT, "direction", *(F.col(f"onset.{c}").alias(c) for c in figures))
+    made = edit_log.select(*SEGMENT, "edit_id", F.explode(F.array(F.to_date("edit_ts"), F.date_add(F.to_date("edit_ts"), 1))).alias("onset_date"))
+    edits = made.withColumn("os", normalize_os(F.col("os"))).groupBy(*SEGMENT, "onset_date").agg(F.sort_array(F.collect_set("edit_id")).alias("edit_ids"))
+    return found.join(edits, [*SEGMENT, "onset_date"], "left").select(
+        *SEGMENT, "direction", *figures, F.coalesce("edit_ids", F.array().cast("array<bigint>")).alias("edit_ids")
+    )

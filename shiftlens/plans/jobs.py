@@ -557,6 +557,23 @@ def creative_fatigue(spark: SparkSession, source_dir: str, as_of: dt.date = DEFA
     return delivery.creative_fatigue(Report(spark, source_dir).src.fact_creative, as_of)
 
 
+def new_creative_results(spark: SparkSession, source_dir: str, periods: Periods = Periods()) -> DataFrame:
+    """Creatives newly added to running campaigns against those already there, to decide which tests to keep."""
+    return delivery.new_creative_results(Report(spark, source_dir).src.fact_creative, periods)
+
+
+def daily_budget_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of its budget each campaign spent per day, to tell a budget limit or cut from a cost problem."""
+    src = Report(spark, source_dir).src
+    return edits.daily_budget_use(unify_campaign_sources(src.android_campaign_daily, src.ios_campaign_daily), src.edit_log)
+
+
+def move_onset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day on which each flagged move began, and the account changes logged just then."""
+    r = _shared(spark, source_dir)
+    return edits.move_onset(r.flags, r.region_unified, r.src.edit_log, r.periods)
+
+
 def cost_mix_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every flag's change in cost per install, split by member into dearer traffic and a shifted mix."""
     return delivery.cost_mix_split(Report(spark, source_dir, top_n=None).member_totals)

@@ -1135,7 +1135,63 @@ SELECT j.os, j.app_id, bundle, spend, installs, expected_spend, spend - expected
 FROM judged j WHERE spend >= 30 AND spend >= 1.1 * expected_spend"""
 
 
+NEW_CREATIVE_RESULTS_SQL = f"""WITH shown AS (
+  SELECT struct_extract(campaign, 'title') AS title, struct_extract(creative, 'id') AS creative_id, min(date_utc) AS first_date,
+    COALESCE({xsum('gross_spend_usd')}, 0) AS spend, CAST(COALESCE(SUM(installs), 0) AS BIGINT) AS installs, CAST(COALESCE(SUM(impressions), 0) AS BIGINT) AS impressions
+  FROM fact_creative WHERE date_utc <= DATE '{CURR_END}' GROUP BY 1, 2 HAVING title IS NOT NULL AND creative_id IS NOT NULL
+),
+old AS (SELECT title, {xsum('spend')} AS s, SUM(installs) AS b, SUM(impressions) AS n FROM shown WHERE first_date < DATE '{CURR_START}' GROUP BY title),
+both_sides AS (SELECT *, {div('installs + b', 'impressions + n')} AS p FROM shown JOIN old USING (title) WHERE first_date >= DATE '{CURR_START}')
+SELECT title, creative_id, first_date, spend, installs, impressions, {div('spend', 'installs')} AS cpi, {div('installs', 'impressions')} * 1000 AS ipm,
+  {div('s', 'b')} AS old_cpi, {div('b', 'n')} * 1000 AS old_ipm, {chg(div('installs', 'impressions'), div('b', 'n'))} AS ipm_lift_pct,
+  CASE WHEN p > 0 AND p < 1 THEN ({div('installs', 'impressions')} - {div('b', 'n')}) / sqrt(p * (1 - p) * ({div('1', 'impressions')} + {div('1', 'n')})) END AS z
+FROM both_sides"""
+
+DAILY_BUDGET_USE_SQL = f"""WITH days AS (
+  SELECT region, os, app_id, campaign_name, p_date, {xsum('spend')} AS spend FROM (
+    SELECT region, 'Android' AS os, CAST(app_id AS VARCHAR) AS app_id, campaign_name, p_date, spend FROM android_campaign_daily
+    UNION ALL SELECT region, 'iOS', CAST(app_id AS VARCHAR), campaign_name, p_date, rebate_cost_daily_avg FROM ios_campaign_daily
+  ) WHERE campaign_name <> '' GROUP BY ALL
+),
+e AS (
+  SELECT DISTINCT ON (edit_id) region, lower(os) AS os, app_id, entity_name, edit_ts, edit_id, COALESCE({clean_num('old_value')}, 0) AS old_num,
+    COALESCE({clean_num('new_value')}, 0) AS new_num
+  FROM edit_log WHERE field = 'daily_budget' AND entity_type = 'campaign'
+),
+found AS (
+  SELECT d.*, max_by(new_num, (edit_ts, edit_id)) FILTER (WHERE CAST(edit_ts AS DATE) <= p_date) AS set_to, max(edit_ts) FILTER (WHERE CAST(edit_ts AS DATE) <= p_date) AS set_at,
+    min_by(old_num, (edit_ts, edit_id)) AS first_old
+  FROM days d LEFT JOIN e ON e.region = d.region AND e.os = lower(d.os) AND e.app_id = d.app_id AND entity_name = campaign_name
+  GROUP BY ALL
+)
+SELECT region, os, app_id, campaign_name, p_date, spend, NULLIF(CASE WHEN set_at IS NULL THEN first_old ELSE set_to END, 0) AS budget, set_at,
+  100 * {div('spend', 'budget')} AS use_pct
+FROM found"""
+
+MOVE_ONSET_SQL = f"""WITH {totals_ctes()},
+tried AS (
+  SELECT f.region, f.os, f.app_id, f.direction, CAST(d AS DATE) AS onset,
+    {', '.join(f"COALESCE({xsum(f'CASE WHEN p_date {when} d THEN r.{m} END')}, 0) AS {m[0]}{i}" for i, when in enumerate(('<', '>=')) for m in ('spend', 'dnu'))}
+  FROM flags f CROSS JOIN generate_series(TIMESTAMP '2026-06-21', TIMESTAMP '2026-07-05', INTERVAL 1 DAY) AS g(d)
+  JOIN region_u r ON r.region IS NOT DISTINCT FROM f.region AND r.os = f.os AND r.app_id IS NOT DISTINCT FROM f.app_id
+    AND p_date BETWEEN CAST(d AS DATE) - 7 AND CAST(d AS DATE) + 6
+  GROUP BY ALL
+),
+valued AS (SELECT *, {', '.join(f"CASE WHEN direction LIKE 'cpi%' THEN {div(f's{i}', f'd{i}')} ELSE d{i} END AS v{i}" for i in range(2))} FROM tried),
+best AS (
+  SELECT *, {chg('v1', 'v0')} AS change FROM valued WHERE change IS NOT NULL
+  QUALIFY 1 = row_number() OVER (PARTITION BY region, os, app_id ORDER BY {rnd('change', 6)} * CASE WHEN direction LIKE '%up' THEN -1 ELSE 1 END, onset)
+)
+SELECT f.region, f.os, f.app_id, f.direction, b.onset AS onset_date, b.v0 AS before_value, b.v1 AS after_value, b.change AS change_pct,
+  COALESCE((SELECT list(DISTINCT edit_id ORDER BY edit_id) FROM edit_log e WHERE e.region = f.region AND e.app_id = f.app_id AND lower(e.os) = lower(f.os)
+    AND CAST(edit_ts AS DATE) BETWEEN b.onset - 1 AND b.onset), []) AS edit_ids
+FROM flags f LEFT JOIN best b ON b.region IS NOT DISTINCT FROM f.region AND b.os = f.os AND b.app_id IS NOT DISTINCT FROM f.app_id"""
+
+
 ORACLE_SQL = {
+    "new_creative_results": NEW_CREATIVE_RESULTS_SQL,
+    "daily_budget_use": DAILY_BUDGET_USE_SQL,
+    "move_onset": MOVE_ONSET_SQL,
     "spend_reconciliation": SPEND_RECONCILIATION_SQL,
     "bundle_blocklist": BUNDLE_BLOCKLIST_SQL,
     "country_report_figures": COUNTRY_REPORT_FIGURES_SQL,

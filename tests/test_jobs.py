@@ -182,7 +182,7 @@ def test_edit_ingest_keeps_each_edit_once(spark, sf001):
 def test_jobs_run_on_odd_tables(spark, data_root, name):
     odd = f"{data_root}/../odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
     df = getattr(jobs, name)(spark, odd)
-    assert df.count() >= 0
+    assert df.count() > 0
 
 
 def test_coverage_watch_keeps_maxima_across_restarts(spark, sf001):
