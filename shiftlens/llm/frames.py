@@ -36,8 +36,8 @@ def crc_fold(doc_id: Column, folds: int) -> Column:
 
 
 def text_key() -> Column:
-    """Hash that names a document by its id and text."""
-    return F.xxhash64("doc_id", "text")
+    """128-bit hash that names a document by its id and text; a null id or text counts as empty."""
+    return F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))
 
 
 def bounded_sample(df: DataFrame, rows: int, seed: int = 11) -> DataFrame:
