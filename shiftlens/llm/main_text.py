@@ -2,8 +2,8 @@
 
 A page becomes blocks of text, each under its path of tags from the root. Per path, the mean text
 length and the mean punctuation of a block are aggregated, smoothed over the paths below the same
-parent, and multiplied. Paths above a share of the page's best value are content, and so is all else in
-the smallest element that holds them, except page furniture: menus, footers, adverts, comments and the like.
+parent, and multiplied. Paths above a share of the page's best value are content, and so are all else in
+the smallest element that holds them and the headings right before it, except page furniture: menus, footers, adverts, comments and the like.
 An element that is furniture by its name but wraps the page's body is not left out.
 """
 
@@ -24,19 +24,25 @@ from shiftlens.llm.frames import text_udf
 # Comments, elements whose content isn't text, and tags; quoted attribute values may hold '>'.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|math|select|object|canvas)\b[^>]*+(?<!/)>.*?(?:</\1\b[^>]*+>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|annotation|select|object|canvas)\b[^>]*+(?<!/)>.*?(?:</\1\b[^>]*+>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z|["'][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE,
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small source "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    # Formulas
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom mfenced menclose maction "
+    "msub msup msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd".split()
 )
 VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 # Elements that end an open paragraph, and those that end an open element of their own kind.
 ENDS_ITSELF = frozenset("p li dt dd option tr td th thead tbody tfoot".split())
 FURNITURE_TAGS = frozenset("nav footer aside form button dialog menu head fieldset".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements of running text. Their names are anchors or styles and say nothing of page furniture.
+TEXT_TAGS = HEADINGS | frozenset("p li dt dd tr td th blockquote pre figcaption caption".split())
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup"
     r"|side-?bar\w*|widgets?|related|recommend\w*|trending|nav\w*|menus?|breadcrumbs?|pagination|pager|toolbar|masthead|footer|site-?header|page-?header"
@@ -139,7 +145,7 @@ def _without_furniture(blocks: list[Block], furniture: dict[int, bool], bodies:
 def _is_furniture(name: str, attributes: str, path: list[tuple[int, str]]) -> bool:
     if name in FURNITURE_TAGS:
         return True
-    if name in ("html", "body", "main", "article"):
+    if name in ("html", "body", "main", "article") or name in TEXT_TAGS:
         return False
     if name == "header":  # an article's own header holds its title
         return not any(tag in ("article", "main") for _, tag in path)
@@ -151,7 +157,7 @@ def _is_named(names: re.Pattern[str], attributes: str | None) -> bool:
 
 
 def content_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks that the ratios of their tag paths mark as content, and the others in the same element."""
+    """The blocks that the ratios of their tag paths mark as content, the others in the same element, and its title."""
     length: dict[tuple[str, ...], list[int]] = defaultdict(list)
     marks: dict[tuple[str, ...], list[int]] = defaultdict(list)
     tags = [tuple(tag for _, tag in b.path) for b in blocks]
@@ -172,13 +178,27 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     chosen = [b for b, path in zip(blocks, tags) if fused[path] >= CONTENT_SHARE * most]
     if not chosen:
         return []
-    common = list(chosen[0].path[:-1])
-    for block in chosen:
-        while common and tuple(common) != block.path[:len(common)]:
-            common.pop()
-    if not common or common[-1][1] in ("html", "body"):
-        return chosen
-    return [b for b in blocks if b.path[:len(common)] == tuple(common)]
+    around = _common_element([b.path[:-1] for b in chosen]) or _common_element([b.path for b in chosen])
+    kept = [b for b in blocks if b.path[:len(around)] == around] if around else chosen
+    first = next(i for i, b in enumerate(blocks) if b is kept[0])
+    title = first
+    while title and _is_title(blocks[title - 1], kept[0]):
+        title -= 1
+    return blocks[title:first] + kept
+
+
+def _common_element(paths: list[tuple[tuple[int, str], ...]]) -> tuple[tuple[int, str], ...]:
+    """Path of the smallest element on all paths; empty if that is the whole page."""
+    common = paths[0]
+    for path in paths:
+        while common != path[:len(common)]:
+            common = common[:-1]
+    return common if common and common[-1][1] not in ("html", "body") else ()
+
+
+def _is_title(block: Block, content: Block) -> bool:
+    """Whether a block is a heading beside the content or beside an element around it."""
+    return bool(block.path) and block.path[-1][1] in HEADINGS and block.path[:-1] == content.path[:len(block.path) - 1]
 
 
 def extract_text(page: str | None) -> str:

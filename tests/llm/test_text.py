@@ -158,6 +158,20 @@ def test_page_text_has_the_article_alone(spark):
     ]
 
 
+def test_page_text_keeps_headings_formulas_and_short_lists():
+    line = "A long sentence, with some more words in it. " * 8
+    text = line.strip()
+    pages = {
+        f"<article><h2 id='search'>Search</h2><p>{line}</p><h2 id=related-work>Related work</h2><p>{line}</p><h2 id=comments>Comments</h2><p>{line}</p></article>":
+            f"Search\n{text}\nRelated work\n{text}\nComments\n{text}",
+        f"<article><p>{line}</p><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>": f"{text}\nSo x=2 holds.",
+        f"<nav>Home</nav><div>{line}<ul><li>one</li><li>two</li></ul></div><footer>Legal</footer>": f"{text}\none\ntwo",
+        f"<nav>Home</nav><h1>Title</h1><div><p>{line}</p><p>{line}</p></div><footer>Legal</footer>": f"Title\n{text}\n{text}",
+    }
+    for page, expected in pages.items():
+        assert main_text.extract_text(f"<html><body>{page}</body></html>") == expected
+
+
 def test_page_text_inside_a_wrapper_named_like_furniture():
     body = "<p>First one, rather long. It has two sentences.</p><p>Second one, longer. It has two sentences, and commas.</p>"
     text = "First one, rather long. It has two sentences.\nSecond one, longer. It has two sentences, and commas."
