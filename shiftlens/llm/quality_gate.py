@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from shiftlens.llm.frames import stored
 
 SPACE = r"[ \t-\r]+"
-# Ratios that rules bound from above, with the cutoffs to test, strictest first.
+# Ratios that rules bound from above, with the cutoffs to test, strictest first. A text without words has no ratios.
 RULES = {
-    "symbols_per_char": ("n_symbols / word_chars", (0.005, 0.01, 0.02, 0.05, 0.1, 0.2)),
-    "duplicate_lines": ("n_dup_lines / n_words", (0.002, 0.005, 0.01, 0.02, 0.05, 0.1)),
-    "repeated_words": ("n_repeat_words / n_words", (0.05, 0.1, 0.2, 0.3, 0.4)),
-    "chars_per_word": ("word_chars / n_words", (6.5, 7.0, 8.0, 10.0, 14.0, 20.0)),
+    "symbols_per_char": ("try_divide(n_symbols, word_chars)", (0.005, 0.01, 0.02, 0.05, 0.1, 0.2)),
+    "duplicate_lines": ("try_divide(n_dup_lines, n_words)", (0.002, 0.005, 0.01, 0.02, 0.05, 0.1)),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", (0.05, 0.1, 0.2, 0.3, 0.4)),
+    "chars_per_word": ("try_divide(word_chars, n_words)", (6.5, 7.0, 8.0, 10.0, 14.0, 20.0)),
 }
 # Strata of text length: a document belongs to the last one that starts at or below its number of words.
 STRATA = (0, 150, 400, 1000)

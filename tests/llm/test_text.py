@@ -138,6 +138,14 @@ def test_certified_rules_reject_junk_and_keep_good_documents(spark, frame):
     assert unlabelled.where("kept = base_failed").count() == 0
 
 
+def test_texts_without_words_fail_where_several_lengths_have_cutoffs(frame):
+    docs = frame([words(i, 100 + 100 * (i % 2)) for i in range(3000)] + ["", None, " \n "])
+    labels = docs.select("doc_id", F.lit(1).alias("quality")).where("doc_id < 3000")
+    kept = {r.doc_id: r.kept for r in quality_gate.gate_documents(docs, labels).collect()}
+    assert len(kept) == 3003 and sum(kept.values()) >= 0.95 * 3000
+    assert not any(kept[i] for i in (3000, 3001, 3002))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="page"><header><h2>Site name</h2></header>
 <nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="cookie-notice"><p>We use cookies, you know, for all things.</p></div>
 <script>if (a < b) document.write("<p>no</p>")</script><div id="content"><h1>Title</h1><p>First   line,<br>with <b>bold</b>ness &amp; more.
