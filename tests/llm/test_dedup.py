@@ -135,6 +135,31 @@ def test_changed_passage_is_found_where_other_documents_hold_its_parts(frame):
     assert {r.doc_id: len(r.text.split()) for r in passages.cut_passages(docs).collect()}[9] == 120
 
 
+def test_changed_passage_is_found_where_documents_between_hold_all_its_runs(frame):
+    whole = words(3, 90).split()
+    changed = [f"x{i}" if i % 15 == 14 else word for i, word in enumerate(whole)]
+    runs = [" ".join(whole[i:i + 14]) for i in range(0, 90, 15)]
+    between = [" ".join(f"{run} z{i} z{i + 1}" for run in order) for i, order in enumerate((runs[::-1], runs[1::2] + runs[::2]))]
+    texts = [" ".join(whole), *between, " ".join(changed), *between[::-1]]
+    docs = frame([f"{words(400 + i, 60)} {t} {words(500 + i, 60)}" for i, t in enumerate(texts)])
+    found = {(r.doc_id, r.partner_id) for r in passages.repeated_passages(docs).collect()}
+    assert {(0, 3), (3, 0)} <= found
+
+
+def test_all_holders_of_the_rarest_seed_of_a_passage_are_paired():
+    import numpy as np
+    levels = np.zeros(400, np.uint8)
+    levels[10:20] = 9  # a common line amid other text
+    levels[100:150], levels[120] = 3, 1
+    places, is_open = passages.rarest_seeds(levels, np.zeros((1, 400), bool), np.array([400]))
+    assert sorted(places) == list(range(100, 150)) and is_open.all()
+    asks = np.array([False, True, False, True])
+    pairs = passages.all_pairs(np.array([7, 7, 7, 8]), np.array([1, 3, 2, 4]), asks, ~asks & False)
+    assert sorted(map(tuple, pairs.to_numpy().tolist())) == [(3, 1), (3, 2)]
+    pairs = passages.all_pairs(np.array([7, 7, 7, 8]), np.array([1, 3, 2, 4]), asks & False, ~asks)
+    assert sorted(map(tuple, pairs.to_numpy().tolist())) == [(2, 1), (3, 1), (3, 2)]
+
+
 def test_documents_with_passages_equal_those_of_all_pairs(frame):
     rnd = random.Random(8)
     shared = [words(600 + i, 50 + 3 * i).split() for i in range(10)]
