@@ -146,6 +146,14 @@ def test_changed_passage_is_found_where_documents_between_hold_all_its_runs(fram
     assert {(0, 3), (3, 0)} <= found
 
 
+def test_a_passage_of_many_documents_is_not_reported_for_all_their_pairs(frame):
+    licence, line = words(3, 60), words(4, 12)  # the line is too far away to be in the passage
+    docs = frame([f"{words(400 + i, 60)} {licence} {words(500 + i, 40)} {line} {words(600 + i, 60)}" for i in range(16)])
+    rows = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.start_word, r.end_word) for r in rows} == {(i, 60, 120) for i in range(16)}
+    assert len(rows) == 2 * 15
+
+
 def test_all_holders_of_the_rarest_seed_of_a_passage_are_paired():
     import numpy as np
     levels = np.zeros(400, np.uint8)
